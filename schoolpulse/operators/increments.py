@@ -1,0 +1,22 @@
+"""Folding a batch's partial aggregates into stored ones."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Combine = Callable[[Column, Column], Column]
+
+
+def add(left: Column, right: Column) -> Column:
+    """Combine two partial sums as ``sum`` would: null only if both are."""
+    return F.coalesce(left + right, left, right)
+
+
+def with_stored_totals(
+    increments: DataFrame, stored: DataFrame, keys: Sequence[str], combine: Mapping[str, Combine]
+) -> DataFrame:
+    """The new rows for the keys that a batch touches. Both inputs have one row per key."""
+    before = stored.select(*keys, F.struct(*combine).alias("_before"))
+    totals = {name: merge(F.col(name), F.col("_before")[name]) for name, merge in combine.items()}
+    return increments.join(before, list(keys), "left").withColumns(totals).drop("_before")
