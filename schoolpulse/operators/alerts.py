@@ -99,7 +99,8 @@ def filter_alerts(
     alert_types: Sequence[str] = ALERT_TYPES,
 ) -> DataFrame:
     """The alerts of the chosen severities and types. An empty list matches nothing."""
-    return alerts.where(F.col("severity").isin(*severities) & F.col("alert_type").isin(*alert_types))
+    chosen = F.col("severity").isin(*severities) & F.col("alert_type").isin(*alert_types)
+    return alerts.where(chosen)
 
 
 def alert_feed(

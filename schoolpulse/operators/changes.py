@@ -41,12 +41,12 @@ def _usable(changes: DataFrame) -> DataFrame:
 def parse_contract_dates(changes: DataFrame) -> DataFrame:
     """Each edit's two dates as timestamps, and how many of them were text that is no date."""
     parsed = _parsed_dates()
-    bad_values = sum((F.isnotnull(name) & value.isNull()).cast("int") for name, value in parsed.items())
+    is_bad = (F.isnotnull(name) & value.isNull() for name, value in parsed.items())
     return changes.select(
         "change_id",
         "school_id",
         *(value.alias(name) for name, value in parsed.items()),
-        bad_values.alias("bad_values"),
+        sum(bad.cast("int") for bad in is_bad).alias("bad_values"),
     ).distinct()
 
 
@@ -58,8 +58,9 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
 
 def starting_master(schools: DataFrame) -> DataFrame:
     """Source schools as ``EDITED_MASTER`` rows that no edit has touched."""
+    never = F.lit(None)
     return schools.withColumnRenamed("id", "school_id").withColumns(
-        {"last_change_id": F.lit(None).cast("long"), "last_changed_at": F.lit(None).cast("timestamp")}
+        {"last_change_id": never.cast("long"), "last_changed_at": never.cast("timestamp")}
     )
 
 
@@ -70,7 +71,7 @@ def as_source_schools(master: DataFrame) -> DataFrame:
 
 def latest_edits(changes: DataFrame) -> DataFrame:
     """Each edited school as its winning edit leaves it: the latest, then the highest number."""
-    stamp = [F.col("changed_at").alias("last_changed_at"), F.col("change_id").alias("last_change_id")]
+    stamp = [F.col(name).alias(f"last_{name}") for name in ("changed_at", "change_id")]
     return (
         _usable(changes)
         .groupBy("school_id")
@@ -123,12 +124,13 @@ def contract_history(schools: DataFrame, changes: DataFrame) -> DataFrame:
             {"place": F.row_number().over(in_slot), "next_from": F.lead("valid_from").over(in_slot)}
         )
     )
+    version_no = F.col("earlier") + F.col("place") - F.col("continued")
     return (
         candidates.join(_link_slots(candidates), ["school_id", "slot"])
         .where(F.col("place") > F.col("continued"))
         .select(
             "school_id",
-            (F.col("earlier") + F.col("place") - F.col("continued")).cast("int").alias("version_no"),
+            version_no.cast("int").alias("version_no"),
             "terms.*",
             "valid_from",
             F.coalesce("next_from", "next_opening").alias("valid_to"),

@@ -18,6 +18,7 @@ from schoolpulse.operators.activity import totals_before
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.rules import DEFAULT_RULES, SCHOOL_TYPES, Rules
+from schoolpulse.session import materialize
 
 PAST_SNAPSHOTS = schemas.record(
     as_of=schemas.TIMESTAMP,
@@ -106,24 +107,33 @@ def renewal_rate_by_tier(
     Usage before a term's end is the total of the earlier whole days plus the records earlier on
     that day, so single records are only ever ordered within one day of one school.
     """
-    school_day = ["school_id", "day"]
+    user_day, school_day = ["user_id", "day"], ["school_id", "day"]
     terms = (
         outcomes.dropna(subset=["school_id", "term_end", "renewed"])
         .groupBy("school_id", utc_date("term_end").alias("day"), F.col("term_end").alias("at"))
         .agg(F.count("*").alias("terms"), F.count_if("renewed").alias("renewals"))
     )
-    term_days = terms.select(*school_day).distinct().join(schools, "school_id", "left_semi")
-    records = lookup_join(activity, eligible_users(users), ["user_id"]).withColumns(
-        {"day": utc_date("at"), "login": F.when(F.col("is_login"), F.col("at"))}
-    )
+    term_days = terms.select(*school_day).distinct().join(schools.select("school_id"), "school_id")
 
     totals = {"duration": F.sum, "login": F.max}
     summed = [aggregate(name).alias(name) for name, aggregate in totals.items()]
-    days = records.groupBy(*school_day).agg(*summed)
-    moments = records.groupBy(*school_day, "at").agg(*summed).join(term_days, school_day, "left_semi")
+    records = activity.withColumns(
+        {"day": utc_date("at"), "login": F.when(F.col("is_login"), F.col("at"))}
+    )
+    visits = materialize(
+        records.groupBy(*user_day)
+        .agg(*summed, F.count("*").alias("count"))
+        .join(eligible_users(users), "user_id")
+    )
+    days = materialize(visits.groupBy(*school_day).agg(*summed, F.count("*").alias("count")))
     earlier = totals_before(days, term_days, ["school_id"], "day", totals).withColumnsRenamed(
         {name: f"earlier_{name}" for name in totals}
     )
+
+    visitors = visits.select("user_id", *school_day)
+    last_visits = lookup_join(visitors, term_days, school_day, key_counts=days)
+    last_records = lookup_join(records, last_visits, user_day, key_counts=visits)
+    moments = last_records.groupBy(*school_day, "at").agg(*summed)
     usage = totals_before(moments, terms, school_day, "at", totals).join(earlier, school_day)
 
     last_login = F.coalesce("login", "earlier_login")
@@ -147,7 +157,9 @@ def contract_survival(schools: DataFrame, as_of: datetime) -> DataFrame:
     """
     clock, expiry = instant(as_of), F.col("expired_date")
     observed = schools.where(
-        F.col("school_type").isin(*SCHOOL_TYPES) & (F.col("active_date") <= clock) & expiry.isNotNull()
+        F.col("school_type").isin(*SCHOOL_TYPES)
+        & (F.col("active_date") <= clock)
+        & expiry.isNotNull()
     )
     tenure = elapsed_days("active_date", F.least(expiry, clock)).alias("tenure_days")
     by_type = Window.partitionBy("school_type")

@@ -78,4 +78,5 @@ def mart_rows(
 
 def build_mart(snapshots: Snapshots, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole mart as of the given clock."""
-    return mart_rows(cleaning.clean_schools(snapshots.school_master, rules), snapshots, as_of, rules)
+    schools = cleaning.clean_schools(snapshots.school_master, rules)
+    return mart_rows(schools, snapshots, as_of, rules)

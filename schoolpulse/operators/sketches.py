@@ -9,9 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from schoolpulse import schemas
 from schoolpulse.functions.timestamps import instant, month_text, utc_month
 from schoolpulse.operators import scoring
 from schoolpulse.operators.cubes import labelled_cube
@@ -23,10 +21,6 @@ HLL_PRECISION = 14
 # Quantiles lie within 1/2000 of the group's size from their true rank.
 QUANTILE_ACCURACY = 2000
 
-USER_SKETCHES = schemas.record(
-    activity_month=schemas.STRING, degree=schemas.STRING, records=schemas.LONG, users=T.BinaryType()
-)
-
 
 def _user_degrees(schools: DataFrame, users: DataFrame) -> DataFrame:
     degrees = schools.select("school_id", scoring.degree().alias("degree"))

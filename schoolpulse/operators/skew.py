@@ -31,23 +31,30 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    key_counts: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for a ``table`` with few rows per key.
 
-    A first pass over the key columns finds the hot keys, so ``rows`` should be cheap to read.
-    Their rows are dealt out over salts, and only their rows of ``table`` are copied per salt.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
+    The rows of hot keys are dealt out over salts, and only those keys' rows of ``table`` are
+    copied per salt. Finding them takes a pass over the key columns of ``rows``, unless the caller
+    has a rough ``count`` per distinct key in ``key_counts``. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``. The key columns must have the same types on both sides.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"The key columns {list(keys)} differ in type between the two sides.")
+    if key_counts is None:
+        key_counts = rows.groupBy(*keys).count()
+    # Matching on a hash keeps the broadcast small however long the keys are, and matches nulls.
     key_hash = F.xxhash64(*keys)
-    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_salts(rows)))
+    needed = F.least(F.ceil(F.max("count") / rows_per_salt), F.lit(_salts(rows)))
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
+        key_counts.where(F.col("count") > rows_per_salt)
+        .groupBy(key_hash.alias("_key"))
+        .agg(needed.alias("_salts"), F.max("count").alias("count"))
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
-        .select("_key", needed.alias("_salts"))
+        .drop("count")
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

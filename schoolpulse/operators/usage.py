@@ -48,8 +48,8 @@ def rolling_active_users(
         .join(eligible_users(users), "user_id")
     )
 
-    def step(on: Column, window: int, change: int) -> Column:
-        return F.struct(on.alias("on"), F.lit(window).alias("window"), F.lit(change).alias("change"))
+    def step(on: Column, window: int, by: int) -> Column:
+        return F.struct(on.alias("on"), F.lit(window).alias("window"), F.lit(by).alias("by"))
 
     def apart(gap: str, window: int) -> Column:
         return F.col(gap).isNull() | (F.col(gap) >= window)
@@ -62,7 +62,7 @@ def rolling_active_users(
 
     names = {length: f"users_{length}d" for length in lengths}
     changes = (
-        total(F.when(F.col("window") == length, F.col("change"))).alias(name)
+        total(F.when(F.col("window") == length, F.col("by"))).alias(name)
         for length, name in names.items()
     )
     so_far = Window.partitionBy("school_id").orderBy("activity_date")
@@ -190,7 +190,7 @@ def engagement_decline(
         .agg(F.bool_or(~is_recent).alias("earlier"), F.bool_or(is_recent).alias("recent"))
         .join(eligible_users(users), "user_id")
         .groupBy("school_id")
-        .agg(F.count_if("earlier").alias("earlier_users"), F.count_if("recent").alias("recent_users"))
+        .agg(*(F.count_if(when).alias(f"{when}_users") for when in ("earlier", "recent")))
     )
     earlier, recent = F.col("earlier_users"), F.col("recent_users")
     return (

@@ -14,6 +14,8 @@ from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.mart import mart_rows
 from schoolpulse.operators.rollups import study_per_user
 from schoolpulse.operators.snapshots import Snapshots
+from schoolpulse.plans import publish
+from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.rules import DEFAULT_RULES, Rules
 from schoolpulse.session import concurrently, materialize
 from schoolpulse.sources.tables import Batch, KeyedTable, Table
@@ -59,7 +61,9 @@ class StudyRollup:
         "last_batch": F.greatest,
     }
     _TOTALS = schemas.record(
-        **schemas.columns_of(schemas.STUDY_ROLLUP), last_batch=schemas.INT, timed_records=schemas.LONG
+        **schemas.columns_of(schemas.STUDY_ROLLUP),
+        last_batch=schemas.INT,
+        timed_records=schemas.LONG,
     )
     # Each known user, with what they added in the last batch in which they appeared.
     _CONTRIBUTIONS = schemas.record(
@@ -126,7 +130,8 @@ def refresh_mart(
         .drop("stored")
     )
     changed = outdated.where(F.isnotnull("now")).select("school_id", "now.*")
-    mart.upsert(mart_rows(changed, snapshots, as_of, rules), removed=outdated.where(F.isnull("now")))
+    removed = outdated.where(F.isnull("now"))
+    mart.upsert(mart_rows(changed, snapshots, as_of, rules), removed)
     return edits.mart_differences(old, mart.read())
 
 
@@ -145,3 +150,21 @@ class AlertState:
         if not state.where(F.col("last_seen") > instant(as_of)).isEmpty():
             raise ValueError(f"A run after {iso_text(as_of)} has been merged already.")
         self.table.replace(merge_alert_state(state, alerts, as_of), batch=run)
+
+
+def apply_edits(
+    changes: DataFrame, lake: Lake, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Carry the edits made since the last extraction through to everything that is published.
+
+    This is the cheap run between two daily ones: it reuses the lake's rollups and reads no
+    activity. It returns what became of each school in the mart.
+    """
+    snapshots = lake.snapshots()
+    master = edits.apply_changes(snapshots.school_master, changes)
+    actions = refresh_mart(outputs.mart, snapshots._replace(school_master=master), as_of, rules)
+    outputs.mart_csv.replace(outputs.mart.read())
+    publish.publish_alerts(outputs, as_of, rules)
+    publish.publish_digest(outputs, as_of, rules)
+    AlertState(outputs.spark, f"{outputs.folder}/alert_state").merge(outputs.alerts.read(), as_of)
+    return actions

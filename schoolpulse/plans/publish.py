@@ -23,15 +23,29 @@ class UnreadableDigest(RuntimeError):
     """The stored digest is missing, damaged or incomplete."""
 
 
-def publish_mart(snapshots: Snapshots, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Clean, combine and score the snapshots; store the mart and publish it as CSV."""
+def store_mart(
+    snapshots: Snapshots, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Clean, combine and score the snapshots, and store the mart for the jobs that follow."""
     outputs.mart.replace(build_mart(snapshots, as_of, rules))
+
+
+def publish_mart(
+    snapshots: Snapshots, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Store the mart and publish it as CSV."""
+    store_mart(snapshots, outputs, as_of, rules)
     outputs.mart_csv.replace(outputs.mart.read())
 
 
-def publish_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Raise alerts from the stored mart. Having none also replaces the previous ones."""
+def store_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
+    """Raise alerts from the stored mart, and store them for the jobs that follow."""
     outputs.alerts.replace(raise_alerts(outputs.mart.read(), as_of, rules))
+
+
+def publish_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
+    """Store the alerts and publish them as CSV. Having none also replaces the previous ones."""
+    store_alerts(outputs, as_of, rules)
     outputs.alerts_csv.replace(outputs.alerts.read())
 
 

@@ -52,12 +52,12 @@ class Outputs:
         self.alerts_csv = Table(spark, f"{folder}/alerts_csv", schemas.ALERTS, CSV)
         self.digest = Table(spark, f"{folder}/digest", digest_schema(rules), JSON)
         self.report = Table(spark, f"{folder}/cleaning_report", REPORT, JSON)
-        self.message = Table(spark, f"{folder}/message", schemas.record(message=schemas.STRING), TEXT)
+        self.message = Table(spark, f"{folder}/message", schemas.MESSAGE, TEXT)
         self._history_path = f"{folder}/run_history"
 
     def append_history(self, attempts: DataFrame) -> None:
-        """Add one extraction's attempts to the run history."""
-        CSV.writer(attempts).mode("append").save(self._history_path)
+        """Add one extraction's attempts to the run history, as one file."""
+        CSV.writer(attempts.hint("rebalance")).mode("append").save(self._history_path)
 
     def run_history(self) -> DataFrame:
         """Every attempt to store a snapshot, over all runs."""

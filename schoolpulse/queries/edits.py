@@ -9,6 +9,7 @@ from schoolpulse.operators.alerts import raise_alerts
 from schoolpulse.operators.mart import build_mart
 from schoolpulse.operators.snapshots import Snapshots
 from schoolpulse.plans.incremental import AlertState, SchoolMaster, refresh_mart
+from schoolpulse.plans.publish import store_mart
 from schoolpulse.queries.portfolio import CLOCK, FOLLOW_UP_CLOCK, Portfolio, stored
 from schoolpulse.queries.publishing import extracted
 from schoolpulse.session import scratch_folder
@@ -45,7 +46,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Store the mart, refresh it after the edits and report what became of each school."""
     snapshots, outputs = extracted(spark, folder)
-    outputs.mart.replace(build_mart(snapshots, as_of))
+    store_mart(snapshots, outputs, as_of)
     return refresh_mart(outputs.mart, _edited(snapshots, spark, folder), as_of)
 
 

@@ -38,16 +38,15 @@ def extracted(spark: SparkSession, folder: str) -> tuple[Snapshots, Outputs]:
     return lake.snapshots(), outputs
 
 
-def _published_mart(spark: SparkSession, folder: str, as_of: datetime) -> Outputs:
-    """Fresh outputs that hold the mart, built without keeping the snapshots."""
-    _, outputs = fresh_stores(spark)
-    publish.publish_mart(Snapshots.of_sources(FileSource(spark, folder).read), outputs, as_of)
-    return outputs
+def _unstored(spark: SparkSession, folder: str) -> tuple[Snapshots, Outputs]:
+    """Like ``extracted``, for reports that use the snapshots once and need not keep them."""
+    return Snapshots.of_sources(FileSource(spark, folder).read), fresh_stores(spark)[1]
 
 
-def _published_digest(spark: SparkSession, folder: str, as_of: datetime) -> Outputs:
-    outputs = _published_mart(spark, folder, as_of)
-    publish.publish_alerts(outputs, as_of)
+def _stored_digest(spark: SparkSession, folder: str, as_of: datetime) -> Outputs:
+    snapshots, outputs = _unstored(spark, folder)
+    publish.store_mart(snapshots, outputs, as_of)
+    publish.store_alerts(outputs, as_of)
     publish.publish_digest(outputs, as_of)
     return outputs
 
@@ -68,24 +67,27 @@ def school_mart(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> Da
 
 def published_mart_readback(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Publish the mart and return it as a dashboard reads it from the CSV files."""
-    return _published_mart(spark, folder, as_of).mart_csv.read()
+    snapshots, outputs = _unstored(spark, folder)
+    publish.publish_mart(snapshots, outputs, as_of)
+    return outputs.mart_csv.read()
 
 
 def school_alerts(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Raise the alerts of the stored mart, publish them and return them as stored."""
-    outputs = _published_mart(spark, folder, as_of)
+    snapshots, outputs = _unstored(spark, folder)
+    publish.store_mart(snapshots, outputs, as_of)
     publish.publish_alerts(outputs, as_of)
     return outputs.alerts.read().select(*schemas.ALERTS.names)
 
 
 def daily_digest(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Publish the digest and return the stored record, flattened."""
-    return flatten_digest(_published_digest(spark, folder, as_of).digest.read())
+    return flatten_digest(_stored_digest(spark, folder, as_of).digest.read())
 
 
 def daily_message(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Compose the chat message from the stored digest and return its text as stored."""
-    outputs = _published_digest(spark, folder, as_of)
+    outputs = _stored_digest(spark, folder, as_of)
     publish.publish_message(outputs)
     return outputs.message.read()
 
@@ -93,8 +95,8 @@ def daily_message(spark: SparkSession, folder: str, as_of: datetime = CLOCK) ->
 def cleaning_report(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Publish the cleaning report and return its counters."""
     snapshots, outputs = extracted(spark, folder)
-    publish.publish_mart(snapshots, outputs, as_of)
-    publish.publish_alerts(outputs, as_of)
+    publish.store_mart(snapshots, outputs, as_of)
+    publish.store_alerts(outputs, as_of)
     publish.publish_report(snapshots, outputs, as_of)
     return report_counters(outputs.report.read())
 
@@ -129,7 +131,11 @@ def dashboard_refresh(
     spark: SparkSession, folder: str, as_of: datetime = CLOCK, facets: Facets = DEFAULT_FACETS
 ) -> DataFrame:
     """Publish the mart, alerts and digest, and compute every chart's figures from the files."""
-    return refresh_dashboard(_published_digest(spark, folder, as_of), facets)
+    snapshots, outputs = _unstored(spark, folder)
+    publish.publish_mart(snapshots, outputs, as_of)
+    publish.publish_alerts(outputs, as_of)
+    publish.publish_digest(outputs, as_of)
+    return refresh_dashboard(outputs, facets)
 
 
 def school_search_export(

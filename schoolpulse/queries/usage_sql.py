@@ -102,7 +102,7 @@ SELECT school_id, degree, school_size, study_hours, count(*) OVER peers AS peer_
     percent_rank() OVER (peers ORDER BY study_hours) AS share_below
 FROM ({SCHOOL_MART}) WINDOW peers AS (PARTITION BY degree, school_size)"""
 
-HEAVY_ACCOUNTS = """
+APPROX_HEAVY_ACCOUNTS = """
 SELECT user_id, school_id, approx_records, total_records
 FROM (
     SELECT user_id, count(*) AS approx_records, (sum(count(*)) OVER ())::BIGINT AS total_records

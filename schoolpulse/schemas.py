@@ -166,6 +166,7 @@ ALERTS = record(
 )
 # Stored alerts also carry the two columns that order them.
 ORDERED_ALERTS = record(**columns_of(ALERTS), rule_rank=INT, active_date=TIMESTAMP)
+MESSAGE = record(message=STRING)
 RUN_HISTORY = record(
     run_time=STRING, table_name=STRING, row_count=LONG, status=STRING, error=STRING
 )

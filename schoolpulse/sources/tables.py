@@ -142,7 +142,9 @@ class KeyedTable(Table):
             **schemas.columns_of(schema), _sequence=schemas.INT, _present=schemas.BOOLEAN
         )
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: Batch = None) -> None:
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, batch: Batch = None
+    ) -> None:
         """Remove the keys in ``removed``, then insert or update ``rows``, all in one step.
 
         Keys must not be null. A ``batch`` that has been applied before is skipped.
@@ -226,7 +228,7 @@ class PartitionedTable(_Versioned):
             self.folder.make(f"{name}/part={partition}")
         self._save(self._writer(rows), name)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Others are not opened."""
         wanted = None if partitions is None else {f"part={name}" for name in partitions}
         current, replaced = [], set()

@@ -2,25 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import DAY, elapsed_micros, micros, time_slot, utc_date
 from schoolpulse.operators.activity import activity_log
 from schoolpulse.operators.increments import add, with_stored_totals
-from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.rollups import eligible_users
-from schoolpulse.sources.tables import KeyedTable
-from schoolpulse.streaming.job import StreamJob, in_months_of
+from schoolpulse.session import cached
+from schoolpulse.sources.tables import KeyedTable, PartitionedTable
+from schoolpulse.streaming.job import StreamJob, period, touched_periods
 
-_SLOT = ["user_id", "login_date", "slot"]
-_SLOT_COLUMNS = {
-    "user_id": schemas.LONG,
-    "login_date": schemas.DATE,
-    "slot": schemas.LONG,
-    "school_id": schemas.LONG,
-}
+_SLOT = ["user_id", "slot"]
 
 
 class LoginConversionStream(StreamJob):
@@ -28,87 +22,100 @@ class LoginConversionStream(StreamJob):
 
     Start it with the login stream and the study stream, in that order. Time is cut into slots as
     long as the window. A login converts if its own slot's last study record is not before it, or
-    the next slot's first comes soon enough. Each login thus meets one row, never every record of
-    its user, and either side may arrive first and however late.
+    the next slot's first comes soon enough, so no login is paired with its user's every record.
+
+    The job remembers each login, and each slot's first and last study record. It judges the slots
+    that a batch touches with and without that batch, and adds the difference to the stored days.
+    Either side may therefore arrive first, and however late.
     """
 
-    _SLOTS = schemas.record(
-        **_SLOT_COLUMNS, last_study=schemas.TIMESTAMP, next_study=schemas.TIMESTAMP
-    )
-    _LOGINS = schemas.record(
-        **_SLOT_COLUMNS, at=schemas.TIMESTAMP, converted=schemas.BOOLEAN, is_new=schemas.BOOLEAN
+    _SPANS = schemas.record(
+        user_id=schemas.LONG,
+        is_login=schemas.BOOLEAN,
+        first=schemas.TIMESTAMP,
+        last=schemas.TIMESTAMP,
     )
     _DAYS = schemas.record(
-        school_id=schemas.LONG, login_date=schemas.DATE, logins=schemas.LONG, converted=schemas.LONG
+        school_id=schemas.LONG,
+        login_date=schemas.DATE,
+        period=schemas.LONG,
+        logins=schemas.LONG,
+        converted=schemas.LONG,
     )
 
     def __init__(self, users: DataFrame, folder: str, window: timedelta = timedelta(minutes=30)):
-        if DAY % window:
-            raise ValueError("The window must divide a day evenly.")
+        if not timedelta(0) < window <= DAY:
+            raise ValueError("The window must be positive and at most a day long.")
         super().__init__(folder)
+        spark = users.sparkSession
         self.accounts = eligible_users(users)
         self.window = window
-
-        def table(name: str, schema, keys: list[str]) -> KeyedTable:
-            path = f"{folder}/{name}"
-            return KeyedTable(users.sparkSession, path, schema, keys, cluster_by="login_date")
-
-        self.slots = table("slots", self._SLOTS, _SLOT)
-        self.logins = table("logins", self._LOGINS, [*_SLOT, "at"])
-        self.days = table("days", self._DAYS, ["school_id", "login_date"])
+        partition = period(utc_date("first")).cast("string")
+        self.spans = PartitionedTable(spark, f"{folder}/spans", self._SPANS, partition)
+        keys = ["school_id", "login_date", "period"]
+        self.days = KeyedTable(spark, f"{folder}/days", self._DAYS, keys, cluster_by="period")
 
     def prepare(self, logins: DataFrame, study: DataFrame) -> DataFrame:
-        """One stream in which a study record appears under its own slot and the one before."""
-        slots_back = F.when(F.col("is_login"), F.array(F.lit(0))).otherwise(F.lit([0, 1]))
-        slot_start = F.timestamp_micros(F.col("slot") * micros(self.window))
+        return activity_log(logins, study).where(F.isnotnull("user_id")).drop("duration")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        at = F.col("at")
+        reach = (at - 2 * self.window, at, at + 2 * self.window)
+        periods = touched_periods(rows, *map(utc_date, reach))
+        with cached(self._spans_of(rows)) as arrived:
+            increments = self._increments(arrived, self.spans.read(periods))
+            stored = self.days.read_or_empty().where(F.col("period").isin(periods))
+            combine = {"logins": add, "converted": add}
+            changed = with_stored_totals(increments, stored, self.days.keys, combine)
+            # The days go first: their increments hold only while the spans lack this batch.
+            self.days.upsert(changed, batch=batch)
+            self.spans.append(arrived, batch)
+
+    def _spans_of(self, records: DataFrame) -> DataFrame:
+        """One row per distinct login, and one per user and slot with study."""
+        slot = time_slot("at", self.window)
+        span = F.when(F.col("is_login"), F.unix_micros("at")).otherwise(slot)
         return (
-            activity_log(logins, study)
-            .select("user_id", "at", "is_login", F.explode(slots_back).alias("back"))
-            .withColumn("slot", time_slot("at", self.window) - F.col("back"))
-            .withColumn("login_date", utc_date(slot_start))
+            records.groupBy("user_id", "is_login", span)
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .select(*self._SPANS.names)
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        affected = in_months_of(rows, "login_date")
-        self.slots.upsert(self._touched_slots(rows, affected), batch=batch)
-        slots = self.slots.upserted_by(batch)
-        self.logins.upsert(self._changed_logins(rows, slots, affected), batch=batch)
-        self.days.upsert(self._changed_days(self.logins.upserted_by(batch), affected), batch=batch)
-
-    def _touched_slots(self, rows: DataFrame, affected: Column) -> DataFrame:
-        at, back = F.when(~F.col("is_login"), F.col("at")), F.col("back")
-        increments = (
-            rows.groupBy(*_SLOT)
+    def _by_slot(self, spans: DataFrame, known: bool) -> DataFrame:
+        """Logins under their slot; study under its own and, with ``back`` 1, the one before."""
+        slots_back = F.when(F.col("is_login"), F.lit([0])).otherwise(F.lit([0, 1]))
+        return spans.withColumn("back", F.explode(slots_back)).withColumns(
+            {"slot": time_slot("first", self.window) - F.col("back"), "known": F.lit(known)}
+        )
+
+    def _converts(self, given: Column) -> Column:
+        """Whether a login row converts, by the study rows of its slot that meet ``given``."""
+        slot, back = Window.partitionBy(*_SLOT), F.when(given & ~F.col("is_login"), F.col("back"))
+        last_study = F.max(F.when(back == 0, F.col("last"))).over(slot)
+        next_study = F.min(F.when(back == 1, F.col("first"))).over(slot)
+        soon_enough = elapsed_micros("first", next_study) <= micros(self.window)
+        return ((last_study >= F.col("first")) | soon_enough).eqNullSafe(True)
+
+    def _increments(self, arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+        new = self._by_slot(arrived, known=False)
+        old = self._by_slot(remembered, known=True).join(new, _SLOT, "left_semi")
+        known = F.col("known")
+        return (
+            new.unionByName(old)
+            .withColumns({"now": self._converts(F.lit(True)), "before": self._converts(known)})
+            .where("is_login")
+            .groupBy(*_SLOT, "first", "now", "before")
+            .agg(F.bool_or(known).alias("known"))
+            .groupBy("user_id", utc_date("first").alias("login_date"))
             .agg(
-                F.max(F.when(back == 0, at)).alias("last_study"),
-                F.min(F.when(back == 1, at)).alias("next_study"),
+                F.count_if(~known).alias("logins"),
+                F.count_if(F.col("now") & ~(known & F.col("before"))).alias("converted"),
             )
+            .where(F.col("logins") + F.col("converted") > 0)
             .join(self.accounts, "user_id")
+            .groupBy("school_id", "login_date", period(F.col("login_date")).alias("period"))
+            .agg(F.sum("logins").alias("logins"), F.sum("converted").alias("converted"))
         )
-        combine = {"last_study": F.greatest, "next_study": F.least}
-        return with_stored_totals(increments, self.slots.read_or_empty().where(affected), _SLOT, combine)
-
-    def _changed_logins(self, rows: DataFrame, slots: DataFrame, affected: Column) -> DataFrame:
-        """The logins that this batch is the first to see, or the first to see converted."""
-        stored = self.logins.read_or_empty().where(affected).join(slots, _SLOT, "left_semi")
-        converts = (F.col("last_study") >= F.col("at")) | (
-            elapsed_micros("at", "next_study") <= micros(self.window)
-        )
-        return (
-            stacked(rows.where("is_login"), stored)
-            .groupBy(*self.logins.keys)
-            .agg(F.max("converted").alias("was_converted"))
-            .join(slots, _SLOT)
-            .withColumns({"converted": converts.eqNullSafe(True), "is_new": F.isnull("was_converted")})
-            .where(~F.col("converted").eqNullSafe(F.col("was_converted")))
-        )
-
-    def _changed_days(self, logins: DataFrame, affected: Column) -> DataFrame:
-        increments = logins.groupBy(*self.days.keys).agg(
-            F.count_if("is_new").alias("logins"), F.count_if("converted").alias("converted")
-        )
-        stored = self.days.read_or_empty().where(affected)
-        return with_stored_totals(increments, stored, self.days.keys, {"logins": add, "converted": add})
 
     def result(self) -> DataFrame:
-        return self.days.read_or_empty()
+        return self.days.read_or_empty().drop("period")

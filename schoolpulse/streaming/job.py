@@ -1,19 +1,21 @@
-"""What the streaming jobs share: the file source, the restartable sink and pruning by date."""
+"""What the streaming jobs share: the file source, the restartable sink and periods."""
 
 from abc import ABC, abstractmethod
-from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import DAY
+from schoolpulse.functions.arithmetic import floor_div
 
+# Dated state is laid out in periods this long, so that a batch reads only those that it touches.
+PERIOD_DAYS = 64
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that arrive under ``folder``, with the declared schema of ``table``."""
     return (
         spark.readStream.schema(schemas.SOURCES[table])
@@ -57,16 +59,12 @@ class StreamJob(ABC):
         """The stored result of all batches so far."""
 
 
-def in_months_of(rows: DataFrame, day: str) -> Column:
-    """A filter that keeps the months in which ``rows`` has a ``day``.
+def period(day: Column) -> Column:
+    """The number of the period that holds a date."""
+    return floor_div(F.unix_date(day), PERIOD_DAYS)
 
-    It is a list of date ranges, which Parquet statistics can answer, so a batch skips the stored
-    history that it cannot affect. Only the distinct months are collected.
-    """
-    ranges: list[list[date]] = []
-    for first, last in sorted(rows.select(F.trunc(day, "month"), F.last_day(day)).distinct().collect()):
-        if ranges and ranges[-1][1] + DAY == first:
-            ranges[-1][1] = last
-        else:
-            ranges.append([first, last])
-    return reduce(or_, (F.col(day).between(first, last) for first, last in ranges), F.lit(False))
+
+def touched_periods(rows: DataFrame, *days: Column) -> list[int]:
+    """The periods in which the given dates of ``rows`` fall. The calendar bounds their number."""
+    periods = rows.select(F.explode(F.array(*map(period, days)))).distinct()
+    return [number for (number,) in periods.collect()]

@@ -4,12 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import DAY, elapsed_days, instant, time_slot
+from schoolpulse.functions.timestamps import DAY, elapsed_days, instant, path_text, time_slot
 from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.rules import DEFAULT_RULES, Rules
+from schoolpulse.session import cached
 from schoolpulse.sources.tables import KeyedTable
 from schoolpulse.streaming.job import StreamJob
 
@@ -44,14 +46,11 @@ class LoginRollupStream(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             # State is committed only for partitions that are read to their end, which the upsert
             # does not promise: it skips a replayed batch, and a join may stop early.
             rows.count()
             self.rollup.upsert(self._changed_schools(rows), batch=batch)
-        finally:
-            rows.unpersist()
 
     def _changed_schools(self, active_users: DataFrame) -> DataFrame:
         increments = (
@@ -88,17 +87,27 @@ class SilenceStream(StreamJob):
         silent_days=schemas.LONG,
     )
 
-    def __init__(self, users: DataFrame, folder: str, as_of: datetime, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, users: DataFrame, folder: str, as_of: datetime, rules: Rules = DEFAULT_RULES
+    ):
         super().__init__(folder)
         spark = users.sparkSession
         self.accounts = eligible_users(users)
-        self.clock = instant(as_of)
+        self.as_of = as_of
         self.tolerated_days = rules.recent_login_days
-        self.periods = KeyedTable(spark, f"{folder}/periods", self._PERIODS, ["school_id", "period"])
+        self.periods = KeyedTable(
+            spark, f"{folder}/periods", self._PERIODS, ["school_id", "period"]
+        )
         self.silences = KeyedTable(
             spark, f"{folder}/silences", self._SILENCES, ["school_id", "silent_from"]
         )
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Measure all schools once per new clock: a silent one is in no batch to be updated by."""
+        silences = self._silences(self.periods.read_or_empty())
+        self.silences.replace(silences, batch=path_text(self.as_of))
+        return super().start(*streams, every=every)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.periods.upsert(self._changed_periods(rows), batch=batch)
         schools = self.periods.upserted_by(batch).select("school_id")
@@ -111,30 +120,23 @@ class SilenceStream(StreamJob):
     def _changed_periods(self, logins: DataFrame) -> DataFrame:
         period = time_slot("last_active", (self.tolerated_days + 1) * DAY).alias("period")
         increments = (
-            logins.where(F.col("last_active") <= self.clock)
+            logins.where(F.col("last_active") <= instant(self.as_of))
             .groupBy("user_id", period)
             .agg(F.min("last_active").alias("first"), F.max("last_active").alias("last"))
             .join(self.accounts, "user_id")
             .groupBy(*self.periods.keys)
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
-        combine = {"first": F.least, "last": F.greatest}
-        return with_stored_totals(increments, self.periods.read_or_empty(), self.periods.keys, combine)
+        stored, combine = self.periods.read_or_empty(), {"first": F.least, "last": F.greatest}
+        return with_stored_totals(increments, stored, self.periods.keys, combine)
 
     def _silences(self, periods: DataFrame) -> DataFrame:
         next_login = F.lead("first").over(Window.partitionBy("school_id").orderBy("period"))
         gaps = periods.select(
             "school_id", F.col("last").alias("silent_from"), next_login.alias("resumed_at")
         )
-        days = elapsed_days("silent_from", F.coalesce("resumed_at", self.clock))
-        return gaps.withColumn("silent_days", days).where(F.col("silent_days") > self.tolerated_days)
-
-    def catch_up_with_clock(self) -> None:
-        """Measure every school's silences against this job's clock.
-
-        Call it when resuming with a later clock: a silent school is in no batch to be updated by.
-        """
-        self.silences.replace(self._silences(self.periods.read_or_empty()))
+        days = elapsed_days("silent_from", F.coalesce("resumed_at", instant(self.as_of)))
+        return gaps.withColumn("silent_days", days).where(days > self.tolerated_days)
 
     def result(self) -> DataFrame:
         return self.silences.read_or_empty()

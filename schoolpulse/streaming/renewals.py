@@ -18,7 +18,7 @@ from schoolpulse.streaming.job import StreamJob
 
 
 class RenewalAlertStream(StreamJob):
-    """Merges edits into the master, then raises, updates or withdraws the edited schools' alerts."""
+    """Merges edits into the master, then raises, updates or withdraws those schools' alerts."""
 
     _ALERTS = schemas.record(
         school_id=schemas.LONG,
@@ -28,13 +28,16 @@ class RenewalAlertStream(StreamJob):
         last_change_id=schemas.LONG,
     )
 
-    def __init__(self, schools: DataFrame, folder: str, as_of: datetime, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, schools: DataFrame, folder: str, as_of: datetime, rules: Rules = DEFAULT_RULES
+    ):
         super().__init__(folder)
+        spark = schools.sparkSession
         self.schools = schools
         self.as_of = as_of
         self.rules = rules
-        self.master = SchoolMaster(schools.sparkSession, folder)
-        self.alerts = KeyedTable(schools.sparkSession, f"{folder}/alerts", self._ALERTS, ["school_id"])
+        self.master = SchoolMaster(spark, folder)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", self._ALERTS, ["school_id"])
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Store the starting master if there is none, and judge all schools once per new clock."""

@@ -12,11 +12,12 @@ from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import lookup_join
-from schoolpulse.session import concurrently
+from schoolpulse.session import cached, concurrently
 from schoolpulse.sources.tables import KeyedTable, PartitionedTable
-from schoolpulse.streaming.job import StreamJob, in_months_of
+from schoolpulse.streaming.job import StreamJob, period, touched_periods
 
 _RECORD = schemas.EXTRACTED_SOURCES["study_records"]
+_JUDGED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
 
 
 def _period(pattern: str) -> Column:
@@ -35,39 +36,41 @@ class StudyIngestStream(StreamJob):
         self.spark = users.sparkSession
         self.accounts = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
         self.clock = instant(as_of)
-        judged = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
-        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, _period("yyyy-MM"))
-        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", judged, _period("yyyy"))
+        by_month, by_year = _period("yyyy-MM"), _period("yyyy")
+        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, by_month)
+        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _JUDGED, by_year)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._unseen(self._judge(rows), rows).persist()
         valid = F.col("verdict") == "ok"
-        try:
+        with cached(self._judge(self._unseen(rows), rows)) as fresh:
             concurrently(
                 self.spark,
                 lambda: self.accepted.append(fresh.where(valid), batch),
                 lambda: self.quarantine.append(fresh.where(~valid), batch),
             )
-        finally:
-            fresh.unpersist()
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        tables = (self.accepted, self.quarantine)
+        touched = rows.agg(*(F.collect_set(table.partition) for table in tables)).first()
+        stored = stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
+        # Inside a struct, nulls equal each other.
+        record = F.struct(*_RECORD.names).alias("record")
+        arrived = rows.select(record).distinct()
+        # Narrowing the lake to the resent records first lets a small batch be broadcast to it.
+        resent = stored.select(record).join(arrived, "record", "left_semi")
+        return arrived.join(resent, "record", "left_anti").select("record.*")
+
+    def _judge(self, records: DataFrame, rows: DataFrame) -> DataFrame:
         verdict = (
             F.when(F.isnull("known"), "unknown_user")
             .when(F.isnull("created_at") | (F.col("created_at") > self.clock), "bad_time")
             .when(F.zeroifnull("duration") <= 0, "bad_duration")
             .otherwise("ok")
         )
-        matched = lookup_join(rows.select(*_RECORD.names), self.accounts, ["user_id"], "left")
+        per_user = rows.groupBy("user_id").count()
+        matched = lookup_join(records, self.accounts, ["user_id"], "left", key_counts=per_user)
         return matched.select(*_RECORD.names, verdict.alias("verdict"))
 
-    def _unseen(self, judged: DataFrame, rows: DataFrame) -> DataFrame:
-        tables = (self.accepted, self.quarantine)
-        touched = rows.agg(*(F.collect_set(table.partition) for table in tables)).first()
-        stored = stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in _RECORD.names]
-        return judged.distinct().alias("new").join(stored.alias("old"), same, "left_anti")
-
     def result(self) -> DataFrame:
         accepted = self.accepted.read().withColumn("verdict", F.lit("ok"))
         return accepted.unionByName(self.quarantine.read())
@@ -76,43 +79,44 @@ class StudyIngestStream(StreamJob):
 class DailyStudyStream(StreamJob):
     """Keeps study totals per school and UTC day, correcting past days as late records arrive."""
 
-    _FIGURES = ("records", "total_seconds", "late_records")
+    _COMBINE = {"records": add, "total_seconds": add, "late_records": add}
     _DAYS = schemas.record(
-        school_id=schemas.LONG, study_date=schemas.DATE, **dict.fromkeys(_FIGURES, schemas.LONG)
+        school_id=schemas.LONG,
+        study_date=schemas.DATE,
+        period=schemas.LONG,
+        **dict.fromkeys(_COMBINE, schemas.LONG),
     )
 
     def __init__(self, users: DataFrame, folder: str, late_after: timedelta = DAY):
         super().__init__(folder)
+        spark = users.sparkSession
         self.accounts = eligible_users(users)
         self.late_after = late_after
-        self.days = KeyedTable(
-            users.sparkSession,
-            f"{folder}/days",
-            self._DAYS,
-            ["school_id", "study_date"],
-            cluster_by="study_date",
-        )
+        keys = ["school_id", "study_date", "period"]
+        self.days = KeyedTable(spark, f"{folder}/days", self._DAYS, keys, cluster_by="period")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(F.isnotnull("created_at"))
-        return dated.withColumn("study_date", utc_date("created_at"))
+        late = elapsed_micros("created_at", "synced_at") > micros(self.late_after)
+        return stream.where(F.isnotnull("created_at")).select(
+            "user_id", "duration", utc_date("created_at").alias("study_date"), late.alias("late")
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        late = elapsed_micros("created_at", "synced_at") > micros(self.late_after)
+        day = F.col("study_date")
         increments = (
-            rows.groupBy("user_id", "study_date")
+            rows.groupBy("user_id", day)
             .agg(
                 F.count("*").alias("records"),
                 total("duration").alias("total_seconds"),
-                F.count_if(late).alias("late_records"),
+                F.count_if("late").alias("late_records"),
             )
             .join(self.accounts, "user_id")
-            .groupBy(*self.days.keys)
-            .agg(*(F.sum(figure).alias(figure) for figure in self._FIGURES))
+            .groupBy("school_id", day, period(day).alias("period"))
+            .agg(*(F.sum(figure).alias(figure) for figure in self._COMBINE))
         )
-        stored = self.days.read_or_empty().where(in_months_of(rows, "study_date"))
-        combine = dict.fromkeys(self._FIGURES, add)
-        self.days.upsert(with_stored_totals(increments, stored, self.days.keys, combine), batch=batch)
+        stored = self.days.read_or_empty().where(F.col("period").isin(touched_periods(rows, day)))
+        changed = with_stored_totals(increments, stored, self.days.keys, self._COMBINE)
+        self.days.upsert(changed, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.days.read_or_empty()
+        return self.days.read_or_empty().drop("period")
