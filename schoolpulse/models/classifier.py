@@ -25,8 +25,6 @@ QUALITY = schemas.record(
 REGULARISATION = 0.005
 # Hides the last bits, which depend on the order in which tasks add up their gradients.
 PROBABILITY_DECIMALS = 6
-# Declares both outcomes, so that a history with only one of them can still be fitted.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def _vector(features: Sequence[str]) -> Column:
@@ -50,8 +48,7 @@ def train(
             array_to_vector(F.lit([0.0] * len(features))).alias("features"),
             F.col("id").cast("double").alias("label"),
         )
-    estimator = LogisticRegression(regParam=REGULARISATION, family="binomial")
-    estimator.fit(rows.withMetadata("label", _TWO_CLASSES)).save(path)
+    LogisticRegression(regParam=REGULARISATION, family="binomial").fit(rows).save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -3,7 +3,8 @@
 A school's level is a discounted average of its recent weeks, with holiday weeks counted for the
 fraction of a normal week that they were across the portfolio. Study comes in bursts, so a typical
 week lies below the average, and a constant is taken off. The discount and the constant are those
-that would have forecast the last known weeks with the least absolute error.
+that would have forecast the last known weeks with the least absolute error. The forecast is
+thus of a school's typical week, and summed over schools it understates the portfolio's total.
 
 Weeks are numbered from the cutoff, so week -1 is the last that is known.
 """

@@ -17,6 +17,7 @@ from schoolpulse.functions.text import relabel
 from schoolpulse.functions.timestamps import instant, utc_date
 from schoolpulse.models import classifier
 from schoolpulse.operators.activity import school_days, totals_before
+from schoolpulse.operators.ordering import number_rows
 from schoolpulse.operators.rollups import school_users
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.rules import DEFAULT_RULES, DEGREE_LABELS, Rules
@@ -181,3 +182,16 @@ def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int
             relabel(found.factor, EXPLANATIONS, "No factor is below average").alias("explanation"),
         )
     )
+
+
+def worklist(predicted: DataFrame, mart: DataFrame) -> DataFrame:
+    """The contracts that end soon, numbered by the users expected to be lost with them."""
+    chances = predicted.select("school_id", "renew_probability")
+    at_risk = (1 - F.col("renew_probability")) * F.col("users_ever_login")
+    due = (
+        mart.where("renewal_risk_flag")
+        .select("school_id", "school_name", "days_to_expire", "churn_risk", "users_ever_login")
+        .join(chances, "school_id")
+        .withColumn("users_at_risk", F.round(at_risk, 2))
+    )
+    return number_rows(due, [-F.col("users_at_risk"), "days_to_expire", "school_id"])

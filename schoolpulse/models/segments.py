@@ -44,7 +44,8 @@ def usage_segments(mart: DataFrame, segments: int = 5) -> DataFrame:
         .agg(F.array(*map(F.avg, scaled)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
-    starts = (partial(_fit, cells, segments, seed) for seed in SEEDS)
+    centres = min(segments, cells.count())
+    starts = (partial(_fit, cells, centres, seed) for seed in SEEDS)
     model = min(concurrently(mart.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
 
     usage = [users + hours - idle for users, hours, idle in model.clusterCenters()]
@@ -54,8 +55,10 @@ def usage_segments(mart: DataFrame, segments: int = 5) -> DataFrame:
     return assigned.select(*schools.columns, segment.alias("segment"))
 
 
-def _fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=1e-3).fit(cells)
+def _fit(cells: DataFrame, centres: int, seed: int) -> KMeansModel:
+    # The fit fails if seeding draws fewer cells than centres, so it gets one step per centre.
+    search = KMeans(k=centres, initSteps=centres, seed=seed, maxIter=60, tol=1e-3)
+    return search.setWeightCol("weight").fit(cells)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

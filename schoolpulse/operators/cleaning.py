@@ -5,6 +5,7 @@ report both use that mapping, so they cannot disagree. A row counts under the fi
 meets, and a condition that is null because a value is missing drops nothing.
 """
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
@@ -69,12 +70,33 @@ def _without(rows: DataFrame, drops: Conditions) -> DataFrame:
     return rows.where(~reduce(or_, (F.coalesce(drop, F.lit(False)) for drop in drops.values())))
 
 
+def _first_reason(drops: Conditions) -> Column:
+    return first_match((condition, name) for name, condition in drops.items())
+
+
 def kept_schools(schools: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The master without deleted schools, test accounts and contracts of under a day."""
     kept = _without(schools, _school_drops(rules))
     return kept.withColumnsRenamed({"id": "school_id", "name": "school_name"})
 
 
+def dropped_schools(schools: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The schools that cleaning drops, with the ``reason``.
+
+    Keywords match inside words, so "Industrial" is dropped for "trial". ``doubtful`` marks the
+    schools that are lost only that way and may well be real customers.
+    """
+    drops = _school_drops(rules)
+    keywords = "|".join(re.escape(keyword.lower()) for keyword in rules.test_keywords)
+    strict = {**drops, "nama_dummy": F.lower("name").rlike(rf"(?<!\p{{L}})({keywords})(?!\p{{L}})")}
+    return schools.select(
+        F.col("id").alias("school_id"),
+        F.col("name").alias("school_name"),
+        _first_reason(drops).alias("reason"),
+        _first_reason(strict).isNull().alias("doubtful"),
+    ).where(F.isnotnull("reason"))
+
+
 def clean_schools(schools: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The kept schools, flagged where another kept school has the same national number."""
     counted = with_group_totals(
@@ -118,7 +140,6 @@ def clean_study_rollup(rollup: DataFrame) -> DataFrame:
 def _count_rows(
     table: str, rows: DataFrame, drops: Conditions, fixes: Conditions | None = None
 ) -> DataFrame:
-    reason = first_match((condition, name) for name, condition in drops.items())
     kept = F.col("reason").isNull()
 
     def counters(conditions: Conditions) -> Column:
@@ -131,7 +152,7 @@ def _count_rows(
         counters({name: kept & fix for name, fix in (fixes or {}).items()}).alias("fixed"),
         F.count_if(kept).alias("clean"),
     )
-    tagged = rows.withColumn("reason", reason)
+    tagged = rows.withColumn("reason", _first_reason(drops))
     return tagged.agg(F.lit(table).alias("table_name"), counts.alias("counts"))
 
 

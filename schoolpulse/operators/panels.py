@@ -6,7 +6,7 @@ result of ``condense``, so that a whole dashboard costs one scan of the mart.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.arithmetic import percent, total
@@ -128,6 +128,22 @@ def acquisition_by_type(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return _count_by(_charted_cohorts(mart, rules), "acquisition_year", "school_type")
 
 
+def acquisition_growth(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each cohort as a multiple of the year before's, and the percentage of it that has expired.
+
+    ``growth`` is null after a year in which no school of the type was acquired.
+    """
+    schools, expired = _schools(mart), _schools(mart, ~scoring.is_active())
+    year_before = Window.partitionBy("school_type").orderBy("acquisition_year").rangeBetween(-1, -1)
+    cohorts = (
+        mart.where(F.col("school_type").isNotNull())
+        .groupBy("acquisition_year", "school_type")
+        .agg(schools.alias("n"), percent(expired, schools).alias("churn_pct"))
+        .withColumn("growth", F.col("n") / F.sum("n").over(year_before))
+    )
+    return _charted_cohorts(cohorts, rules)
+
+
 def churn_rate_by_type(mart: DataFrame) -> DataFrame:
     """The percentage of expired contracts per business type."""
     schools, expired = _schools(mart), _schools(mart, ~scoring.is_active())

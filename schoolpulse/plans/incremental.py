@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import instant, iso_text, path_text
+from schoolpulse.functions.timestamps import iso_text, path_text
 from schoolpulse.operators import changes as edits
 from schoolpulse.operators.alerts import ALERT_STATE, merge_alert_state
 from schoolpulse.operators.cleaning import clean_schools
@@ -146,10 +146,9 @@ class AlertState:
         run = path_text(as_of)
         if self.table.has_batch(run):
             return
-        state = self.table.read_or_empty()
-        if not state.where(F.col("last_seen") > instant(as_of)).isEmpty():
+        if run < (self.table.last_batch() or run):
             raise ValueError(f"A run after {iso_text(as_of)} has been merged already.")
-        self.table.replace(merge_alert_state(state, alerts, as_of), batch=run)
+        self.table.replace(merge_alert_state(self.table.read_or_empty(), alerts, as_of), batch=run)
 
 
 def apply_edits(

@@ -5,12 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolpulse.operators import alerts, messages
+from schoolpulse.operators import alerts, digest, messages
 from schoolpulse.queries.portfolio import CLOCK, Portfolio
 from schoolpulse.rules import ALERT_TYPES
 from schoolpulse.session import materialize
 
 
+def alerts_by_severity(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """The number of alerts of each of the three severities, 0 included."""
+    counts = Portfolio(spark, folder, as_of).alerts().agg(digest.severity_section())
+    return counts.select("alerts_count.*").unpivot([], None, "severity", "n")
+
+
 def top_alerts(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """The ten alerts of the digest, marked where the daily message shows them too."""
     return alerts.top_alerts(Portfolio(spark, folder, as_of).alerts())

@@ -33,6 +33,11 @@ def _escaped(text: str) -> str:
 
 SCHOOL_ALERTS = f"SELECT * EXCLUDE (position) FROM ({numbered_alerts()})"
 
+ALERTS_BY_SEVERITY = f"""
+SELECT severity, count(school_id) AS n
+FROM (VALUES ('CRITICAL'), ('HIGH'), ('MEDIUM')) levels (severity)
+LEFT JOIN ({SCHOOL_ALERTS}) USING (severity) GROUP BY ALL"""
+
 TOP_ALERTS = f"""
 SELECT position, position <= 5 AS in_message, * EXCLUDE (position)
 FROM ({numbered_alerts()}) WHERE position <= 10"""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse import schemas
-from schoolpulse.operators import audits, duplicates, rollups
+from schoolpulse.operators import audits, cleaning, duplicates, rollups
 from schoolpulse.queries.portfolio import CLOCK, Portfolio
 from schoolpulse.sources.files import FileSource
 
@@ -16,6 +16,11 @@ def source_quality_audit(spark: SparkSession, folder: str, as_of: datetime = CLO
     return audits.source_quality(*map(read, schemas.EXTRACTED_SOURCES), as_of)
 
 
+def dropped_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """The schools that cleaning drops and why, marked where a keyword was only part of a word."""
+    return cleaning.dropped_schools(Portfolio(spark, folder)["schools"])
+
+
 def false_ghost_audit(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Schools whose login history one future date voids, and the tier they would otherwise have."""
     tables = Portfolio(spark, folder, as_of)

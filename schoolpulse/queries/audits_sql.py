@@ -1,6 +1,14 @@
 """The reports of ``audits`` as DuckDB SQL."""
 
-from schoolpulse.queries.schools_sql import CLEAN_SCHOOLS, CLOCK, ELIGIBLE_USERS, SCHOOL_MART, days
+from schoolpulse.queries.schools_sql import (
+    CLEAN_SCHOOLS,
+    CLOCK,
+    ELIGIBLE_USERS,
+    SCHOOL_MART,
+    TEST_KEYWORDS,
+    days,
+    drop_reasons,
+)
 
 
 def _checks(table: str, source: str | None = None, **conditions: str) -> str:
@@ -47,6 +55,12 @@ SOURCE_QUALITY_AUDIT = " UNION ALL ".join(
     ]
 )
 
+DROPPED_SCHOOLS = rf"""
+SELECT id AS school_id, name AS school_name, reason,
+    reason = 'nama_dummy' AND ({days("active_date", "expired_date")} <= 0) IS NOT TRUE
+        AND NOT regexp_matches(lower(name), '(^|\PL)({TEST_KEYWORDS})(\PL|$)') AS doubtful
+FROM ({drop_reasons()}) WHERE reason IS NOT NULL"""
+
 FALSE_GHOST_AUDIT = f"""
 WITH logins AS (
     SELECT *, (last_active > {CLOCK}) IS TRUE AS future

@@ -23,6 +23,12 @@ def _shown_contracts(spark: SparkSession, folder: str, as_of: datetime = CLOCK)
     return contracts.where(F.col("school_type").isin(*DEFAULT_FACETS.school_types))
 
 
+def portfolio_summary(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Schools and users in the whole portfolio, whatever the facets."""
+    schools = Portfolio(spark, folder, as_of).scored_with_users()
+    return schools.agg(digest.summary_section()).select("summary.*")
+
+
 def headline_kpis(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """The six headline figures."""
     return panels.headline_kpis(_shown_schools(spark, folder, as_of))
@@ -63,6 +69,11 @@ def acquisition_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return panels.acquisition_by_type(_shown_contracts(spark, folder))
 
 
+def acquisition_growth(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """How fast each type's acquisition grows per year, and how much of each cohort has expired."""
+    return panels.acquisition_growth(_shown_contracts(spark, folder, as_of))
+
+
 def churn_rate_by_type(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """The share of expired contracts among private and among state schools."""
     return panels.churn_rate_by_type(_shown_contracts(spark, folder, as_of))

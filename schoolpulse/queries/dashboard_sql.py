@@ -5,6 +5,14 @@ from schoolpulse.queries.schools_sql import SCHOOL_MART
 
 SHOWN_SCHOOLS = f"SELECT * FROM ({SCHOOL_MART}) WHERE school_type IN ('B2B', 'B2G')"
 
+PORTFOLIO_SUMMARY = f"""
+SELECT count(*) AS total_schools, count(*) FILTER (contract_status = 'aktif') AS aktif,
+    count(*) FILTER (contract_status = 'expired') AS expired,
+    count(*) FILTER (is_ghost_school) AS ghost_schools,
+    coalesce(sum(total_real_users), 0)::BIGINT AS total_real_users,
+    coalesce(sum(users_ever_login), 0)::BIGINT AS users_ever_login
+FROM ({SCHOOL_MART})"""
+
 HEADLINE_KPIS = f"""
 SELECT count(*) FILTER (contract_status = 'aktif') AS active_schools,
     count(*) FILTER (contract_status = 'expired') AS expired_schools,
@@ -47,6 +55,16 @@ ACQUISITION_BY_TYPE = f"""
 SELECT acquisition_year, school_type, count(*) AS n
 FROM ({SHOWN_SCHOOLS}) WHERE acquisition_year >= 2021 GROUP BY ALL"""
 
+ACQUISITION_GROWTH = f"""
+WITH cohorts AS (
+    SELECT acquisition_year, school_type, count(*) AS n,
+        round_even(1000 * count(*) FILTER (contract_status = 'expired') / n, 0) / 10 AS churn_pct
+    FROM ({SHOWN_SCHOOLS}) GROUP BY acquisition_year, school_type)
+SELECT later.*, later.n / earlier.n AS growth
+FROM cohorts later LEFT JOIN cohorts earlier ON earlier.school_type = later.school_type
+    AND earlier.acquisition_year = later.acquisition_year - 1
+WHERE later.acquisition_year >= 2021"""
+
 CHURN_RATE_BY_TYPE = f"""
 SELECT school_type, count(*) AS total_schools,
     count(*) FILTER (contract_status = 'expired') AS expired_schools,

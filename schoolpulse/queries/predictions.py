@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,23 @@ def renewal_model(spark: SparkSession, folder: str, cutoff: datetime = RENEWAL_C
     return held_out.select("outcome_id", "school_id", "term_end", "renew_probability")
 
 
+def _present_outlook(tables: Portfolio) -> tuple[LogisticRegressionModel, DataFrame]:
+    """A model of all past outcomes, and the kept schools described as if their term ended now."""
+    now = tables.kept_schools().select("school_id", instant(tables.as_of).alias("term_end"))
+    terms = _described(stacked(tables["renewal_outcomes"], now), tables)
+    model = renewal.train(terms, tables.as_of, scratch_folder(terms.sparkSession, "renewal-model"))
+    return model, terms.where(F.isnull("outcome_id"))
+
+
 def churn_explanations(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Per kept school, the three factors that most lower its predicted chance of renewal.
+    """Per kept school, the three factors that most lower its predicted chance of renewal."""
+    return renewal.explain(*_present_outlook(Portfolio(spark, folder, as_of)))
 
-    The model learns from all past outcomes, and judges each school as if its term ended now.
-    """
+
+def renewal_worklist(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Whom to call first: the contracts that end soon, by the users expected to be lost."""
     tables = Portfolio(spark, folder, as_of)
-    now = tables.kept_schools().select("school_id", instant(as_of).alias("term_end"))
-    terms = _described(stacked(tables["renewal_outcomes"], now), tables)
-    model = renewal.train(terms, as_of, scratch_folder(spark, "renewal-model"))
-    return renewal.explain(model, terms.where(F.isnull("outcome_id")))
+    return renewal.worklist(renewal.predict(*_present_outlook(tables)), tables.scored())
 
 
 def user_dropout_model(

@@ -4,6 +4,9 @@ CLOCK = "TIMESTAMPTZ '2026-03-01 12:00:00+00'"
 FOLLOW_UP_CLOCK = "TIMESTAMPTZ '2026-04-01 12:00:00+00'"
 STAMP = "'2026-03-01T12:00:00+00:00'"
 
+# Parts of a name that mark a test account.
+TEST_KEYWORDS = "testing|dummy|uji coba|trial|percobaan|test school"
+
 
 def days(start: str, end: str) -> str:
     """Whole 24-hour periods between two instants, rounded down."""
@@ -20,8 +23,7 @@ def drop_reasons(schools: str = "schools") -> str:
     return f"""
     SELECT *, CASE
         WHEN is_delete IS NOT FALSE THEN 'deleted'
-        WHEN regexp_matches(lower(name), 'testing|dummy|uji coba|trial|percobaan|test school')
-            THEN 'nama_dummy'
+        WHEN regexp_matches(lower(name), '{TEST_KEYWORDS}') THEN 'nama_dummy'
         WHEN expired_date < active_date THEN 'kontrak_terbalik'
         WHEN {days("active_date", "expired_date")} = 0 THEN 'durasi_zero'
     END AS reason

@@ -58,6 +58,10 @@ class _Versioned:
         """Whether a completed write has applied the batch."""
         return batch is not None and self._version_of(batch) is not None
 
+    def last_batch(self) -> str | None:
+        """The name of the batch that was applied last, if any."""
+        return next(filter(None, (version.batch for version in self._complete_versions())), None)
+
     def _attempts(self) -> list[_Version]:
         """Every write that was begun, newest first."""
         names = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.folder.names())))

@@ -35,7 +35,12 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running at an interval like ``5 minutes``."""
+        """Process what has arrived and stop, or keep running at an interval like ``15 minutes``.
+
+        A job that was given a clock keeps it while it runs. Start such a job anew with each new
+        clock instead of leaving it running.
+        """
+        self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -46,6 +51,9 @@ class StreamJob(ABC):
             .start()
         )
 
+    def set_up(self) -> None:
+        """Batch work to do before the stream starts or resumes."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches ``apply`` receives."""
         return stream

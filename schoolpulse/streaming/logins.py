@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import DAY, elapsed_days, instant, path_text, time_slot
@@ -102,11 +101,10 @@ class SilenceStream(StreamJob):
             spark, f"{folder}/silences", self._SILENCES, ["school_id", "silent_from"]
         )
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def set_up(self) -> None:
         """Measure all schools once per new clock: a silent one is in no batch to be updated by."""
         silences = self._silences(self.periods.read_or_empty())
         self.silences.replace(silences, batch=path_text(self.as_of))
-        return super().start(*streams, every=every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.periods.upsert(self._changed_periods(rows), batch=batch)

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import path_text
@@ -39,11 +38,10 @@ class RenewalAlertStream(StreamJob):
         self.master = SchoolMaster(spark, folder)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self._ALERTS, ["school_id"])
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def set_up(self) -> None:
         """Store the starting master if there is none, and judge all schools once per new clock."""
         self.master.start_from(self.schools)
         self.alerts.replace(self._alerts_of(self.master.table.read()), batch=path_text(self.as_of))
-        return super().start(*streams, every=every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.master.merge(rows, batch)

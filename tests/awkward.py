@@ -27,7 +27,7 @@ NAMES = (
     "SMK Industrial",
     "Uji  Coba",
     'SMP "Élan", Pusat\\',
-    "SMP élan",
+    "SMP e\u0301lan",
     "Yayasan\r\nSD Negeri (Pusat) *_!",
     "🌱" * 40,
     "a" * 63,

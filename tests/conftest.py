@@ -6,6 +6,7 @@ import pytest
 
 from schoolpulse import build_session
 from tests import awkward
+from tests.plans import CLUSTER_SETTINGS
 from tests.rows import write_sources
 
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -28,15 +31,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan as for large tables: no automatic broadcasts and no merging of small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    """Plan as for large tables during one test."""
+    for name, value in CLUSTER_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in CLUSTER_SETTINGS:
         spark.conf.unset(name)
 
 

@@ -3,6 +3,12 @@
 from contextlib import redirect_stdout
 from io import StringIO
 
+# Plan as for large tables: no automatic broadcasts and no merging of small partitions.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def plan_text(rows):
     """The formatted physical plan of a DataFrame."""

@@ -45,7 +45,7 @@ def user(user_id, school_id, **values):
 def edit(change_id, school_id, changed_at, **values):
     """An edit that leaves a school with an ordinary contract, unless ``values`` say otherwise."""
     row = school(school_id, active_date="2024-01-01", expired_date="2030-01-01")
-    return {**row, "change_id": change_id, "school_id": school_id, "changed_at": changed_at, **values}
+    return row | {"change_id": change_id, "school_id": school_id, "changed_at": changed_at} | values
 
 
 def _arrow(schema, rows):

@@ -86,7 +86,7 @@ def test_markdown_escaping_leaves_backslashes_and_spaces(spark):
 @pytest.mark.parametrize(
     ("search", "expected"),
     [
-        ("élan", {"SMP ÉLAN": True, "SMP élan": False, None: None}),
+        ("élan", {"SMP ÉLAN": True, "SMP e\u0301lan": False, None: None}),
         ("^sd", {"SD 1": True, " SD 1": False, "x\nSD 1": False}),
         ("a.b", {"a\rb": True, "a\nb": False}),
         ("", {"anything": True, None: True}),

@@ -85,8 +85,8 @@ def test_mart_figures(mart):
 
 
 def test_mart_scores(mart):
-    columns = "contract_status days_to_expire engagement_tier is_ghost_school churn_risk school_size"
-    assert tuples(mart, "school_id", *columns.split()) == [
+    columns = "contract_status days_to_expire engagement_tier is_ghost_school churn_risk"
+    assert tuples(mart, "school_id", *columns.split(), "school_size") == [
         (1, "aktif", 365, "High", False, "Low", "Large (500+)"),
         (2, "aktif", 30, "Low", False, "High", "Medium (100-499)"),
         (3, "aktif", 31, "Medium", False, "Medium", "Small (10-99)"),

@@ -173,6 +173,19 @@ def test_explanations_name_the_planted_causes(spark, tmp_path):
         assert factors[key] == (causes or [None])
 
 
+def test_worklist_puts_the_largest_expected_loss_first(spark, tmp_path):
+    days_left = {1: 10, 2: 90, 3: 5, 4: 91, 5: -1}
+    folder = write_sources(
+        tmp_path,
+        schools=[school(key, expired_date=CLOCK + days * DAY) for key, days in days_left.items()],
+        app_users=[user(key, 2) for key in range(3)],
+        login_records=[(key, CLOCK) for key in range(3)],
+    )
+    worklist = predictions.renewal_worklist(spark, folder)
+    expected = [(1, 2, 1.5), (2, 3, 0.0), (3, 1, 0.0)]
+    assert tuples(worklist, "position", "school_id", "users_at_risk") == expected
+
+
 def test_anomalies_are_the_planted_days_and_not_weekends_or_holidays(spark, tmp_path):
     """All schools rest at weekends and for one week; school 3 always works on Saturdays."""
     chance, first_day = random.Random(8), at("2025-09-01")

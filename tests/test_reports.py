@@ -1,6 +1,7 @@
 """Every report against its SQL, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,7 +17,7 @@ from schoolpulse.queries import (
     usage_sql,
 )
 from tests.comparison import assert_same_rows, run_sql
-from tests.plans import plan_text
+from tests.plans import CLUSTER_SETTINGS, plan_text
 
 SQL_MODULES = (
     alerts_sql,
@@ -42,6 +43,7 @@ WITHOUT_SQL = {
     "daily_message",
     "extract_to_lake",
     "renewal_model",
+    "renewal_worklist",
     "school_usage_segments",
     "study_volume_forecast",
     "usage_anomaly_alerts",
@@ -49,30 +51,45 @@ WITHOUT_SQL = {
 }
 
 
-def test_every_report_is_checked_somewhere():
-    assert REPORTS.keys() - SQL.keys() == WITHOUT_SQL
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folder(request, tables):
+    return request.getfixturevalue(f"{tables}_folder")
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_report_matches_sql_on_sample_tables(spark, sample_folder, name):
-    expected = run_sql(SQL[name], sample_folder)
-    assert expected.num_rows > 0
-    assert_same_rows(REPORTS[name](spark, sample_folder), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark, tables, folder):
+    """The selected reports' plans and results. Each leaves most cores idle, so they overlap."""
+    session = spark.newSession()
+    if tables == "awkward":
+        for setting in CLUSTER_SETTINGS.items():
+            session.conf.set(*setting)
 
+    def run(name):
+        result = REPORTS[name](session, folder)
+        return plan_text(result), result.toArrow()
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", SQL)
-def test_report_matches_sql_on_awkward_tables(spark, awkward_folder, name):
-    result, expected = REPORTS[name](spark, awkward_folder), run_sql(SQL[name], awkward_folder)
-    assert expected.num_rows > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))
-    assert_same_rows(result, expected)
+    selected = (test for test in request.session.items if "runs" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_report_is_checked_somewhere():
+    assert REPORTS.keys() - SQL.keys() == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_copes_with_empty_tables(spark, empty_folder, name):
-    result = REPORTS[name](spark, empty_folder)
+def test_report(runs, tables, folder, name):
+    plan, result = runs[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     if name in SQL:
-        assert_same_rows(result, run_sql(SQL[name], empty_folder))
-    else:
-        assert result.count() == {"daily_message": 1, "extract_to_lake": 4}.get(name, 0)
+        assert_same_rows(result, run_sql(SQL[name], folder))
+        assert result.num_rows > 0 or tables == "empty"
+    elif tables == "empty":
+        assert result.num_rows == {"daily_message": 1, "extract_to_lake": 4}.get(name, 0)
