@@ -1,8 +1,5 @@
 """Looking at what Spark will do."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 # Plan as for large tables: no automatic broadcasts and no merging of small partitions.
 CLUSTER_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -11,7 +8,6 @@ CLUSTER_SETTINGS = {
 
 
 def plan_text(rows):
-    """The formatted physical plan of a DataFrame."""
-    with redirect_stdout(StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    """The formatted physical plan. ``explain`` only prints it, which threads cannot capture."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
