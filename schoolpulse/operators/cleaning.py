@@ -39,6 +39,7 @@ REPORT = schemas.record(
 
 
 def _school_drops(rules: Rules) -> Conditions:
+    """The published counters for: deleted, test name, reversed contract, contract under a day."""
     name = F.lower("name")
     keyword_hits = (name.contains(keyword.lower()) for keyword in rules.test_keywords)
     term = elapsed_micros("active_date", "expired_date")

@@ -102,52 +102,67 @@ def renewal_rate_by_tier(
     outcomes: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per month, how often schools renewed, by the tier that they had when their term ended.
-
-    Usage before a term's end is the total of the earlier whole days plus the records earlier on
-    that day, so single records are only ever ordered within one day of one school.
-    """
-    user_day, school_day = ["user_id", "day"], ["school_id", "day"]
+    """Per month, how often schools renewed, by the tier that they had when their term ended."""
     terms = (
         outcomes.dropna(subset=["school_id", "term_end", "renewed"])
         .groupBy("school_id", utc_date("term_end").alias("day"), F.col("term_end").alias("at"))
         .agg(F.count("*").alias("terms"), F.count_if("renewed").alias("renewals"))
     )
-    term_days = terms.select(*school_day).distinct().join(schools.select("school_id"), "school_id")
+    return (
+        _with_tier_before(terms, schools, users, activity, rules)
+        .groupBy(month_text("day").alias("term_month"), "engagement_tier")
+        .agg(F.sum("terms").alias("terms"), F.sum("renewals").alias("renewals"))
+        .withColumn("renewal_rate", F.col("renewals") / F.col("terms"))
+    )
+
+
+def _with_tier_before(
+    marks: DataFrame, schools: DataFrame, users: DataFrame, activity: DataFrame, rules: Rules
+) -> DataFrame:
+    """The kept schools' marks (``school_id, day, at``) with the tier just before each.
 
+    Usage before a mark is the total of the earlier whole days plus the records earlier on that
+    day. Single records are fetched only for the days on which they can change the tier, and are
+    only ever ordered within one day of one school.
+    """
+    user_day, school_day = ["user_id", "day"], ["school_id", "day"]
     totals = {"duration": F.sum, "login": F.max}
     summed = [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    daily = [*summed, F.sum("negative").alias("negative"), F.count("*").alias("count")]
+
     records = activity.withColumns(
         {"day": utc_date("at"), "login": F.when(F.col("is_login"), F.col("at"))}
-    )
+    ).drop("is_login")
     visits = materialize(
-        records.groupBy(*user_day)
-        .agg(*summed, F.count("*").alias("count"))
+        records.withColumn("negative", F.least("duration", F.lit(0)))
+        .groupBy(*user_day)
+        .agg(*daily)
         .join(eligible_users(users), "user_id")
     )
-    days = materialize(visits.groupBy(*school_day).agg(*summed, F.count("*").alias("count")))
-    earlier = totals_before(days, term_days, ["school_id"], "day", totals).withColumnsRenamed(
-        {name: f"earlier_{name}" for name in totals}
+    days = materialize(visits.groupBy(*school_day).agg(*daily))
+    mark_days = marks.select(*school_day).distinct().join(schools.select("school_id"), "school_id")
+    earlier = materialize(
+        totals_before(days, mark_days, ["school_id"], "day", totals).select(
+            *school_day,
+            F.zeroifnull("duration").alias("earlier_duration"),
+            F.col("login").alias("earlier_login"),
+        )
     )
 
-    visitors = visits.select("user_id", *school_day)
-    last_visits = lookup_join(visitors, term_days, school_day, key_counts=days)
-    last_records = lookup_join(records, last_visits, user_day, key_counts=visits)
-    moments = last_records.groupBy(*school_day, "at").agg(*summed)
-    usage = totals_before(moments, terms, school_day, "at", totals).join(earlier, school_day)
-
-    last_login = F.coalesce("login", "earlier_login")
-    tier = scoring.engagement_tier(
-        F.zeroifnull("duration") + F.zeroifnull("earlier_duration"),
-        last_login.isNotNull(),
-        elapsed_days(last_login, "at"),
-        rules,
-    )
-    return (
-        usage.groupBy(month_text("day").alias("term_month"), tier.alias("engagement_tier"))
-        .agg(F.sum("terms").alias("terms"), F.sum("renewals").alias("renewals"))
-        .withColumn("renewal_rate", F.col("renewals") / F.col("terms"))
+    # A school stays High all day if even all of that day's negative durations cannot undo it.
+    stays_high = F.col("earlier_duration") + F.col("negative") > 0
+    open_days = earlier.join(days, school_day).where(~stays_high)
+    open_visits = lookup_join(
+        visits.select("user_id", *school_day), open_days, school_day, "left_semi", key_counts=days
     )
+    open_records = lookup_join(records, open_visits, user_day, key_counts=visits)
+    moments = open_records.groupBy(*school_day, "at").agg(*summed)
+    usage = totals_before(moments, marks, school_day, "at", totals).join(earlier, school_day)
+
+    seconds = F.zeroifnull("duration") + F.col("earlier_duration")
+    login = F.coalesce("login", "earlier_login")
+    tier = scoring.engagement_tier(seconds, login.isNotNull(), elapsed_days(login, "at"), rules)
+    return usage.select(*marks.columns, tier.alias("engagement_tier"))
 
 
 def contract_survival(schools: DataFrame, as_of: datetime) -> DataFrame:

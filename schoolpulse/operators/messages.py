@@ -10,7 +10,7 @@ from schoolpulse.operators.alerts import ALERT_KEY
 from schoolpulse.operators.digest import window_name
 from schoolpulse.rules import DEFAULT_RULES, SEVERITIES, Rules
 
-# What a dashboard card shows for each severity and alert type.
+# What a dashboard card shows for each severity, alert type and contract end.
 SEVERITY_ICONS = {"CRITICAL": "🔴", "HIGH": "🟠", "MEDIUM": "🟡"}
 OTHER_SEVERITY_ICON = "⚪"
 TYPE_LABELS = {
@@ -19,6 +19,9 @@ TYPE_LABELS = {
     "GHOST_SCHOOL": "👻 Ghost School",
     "CHURN_CRITICAL": "💀 Churn Critical",
 }
+EXPIRES_IN = "Expire {days} hari lagi"
+EXPIRED_AGO = "Expired {days} hari lalu"
+NO_EXPIRY = "—"
 
 # The chat Markdown of one alert, of the daily message and of the notice that replaces it.
 ALERT_ENTRY = r"""*{name}* \({degree}, {school_type}\)
@@ -85,9 +88,9 @@ def display_labels(alerts: DataFrame) -> DataFrame:
     """The icon, type label, expiry wording and user count on every alert's card."""
     days, alert_type = F.col("days_to_expire"), F.col("alert_type")
     expiry = (
-        F.when(days >= 0, _fill("Expire {days} hari lagi", days=days))
-        .when(days < 0, _fill("Expired {days} hari lalu", days=-days))
-        .otherwise("—")
+        F.when(days >= 0, _fill(EXPIRES_IN, days=days))
+        .when(days < 0, _fill(EXPIRED_AGO, days=-days))
+        .otherwise(NO_EXPIRY)
     )
     return alerts.select(
         *ALERT_KEY,

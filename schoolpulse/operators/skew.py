@@ -16,6 +16,9 @@ from schoolpulse.session import shuffle_partitions
 
 ROWS_PER_SALT = 20_000
 
+# Bounds what is kept per key. A third of a table then comes to under 0.02% of it per salt.
+MAX_SALTS = 2048
+
 # Bounds the broadcast list of hot keys. A key that misses the list has less than one in this
 # many of all rows, and is joined without salt.
 MAX_HOT_KEYS = 10_000
@@ -23,7 +26,7 @@ MAX_HOT_KEYS = 10_000
 
 def _salts(rows: DataFrame) -> int:
     """Several salts per task, so that hashing them to tasks evens out."""
-    return 4 * shuffle_partitions(rows.sparkSession)
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
 
 
 def lookup_join(

@@ -1,7 +1,8 @@
 """Ready-made reports: each takes a session and a folder of source tables and returns a DataFrame.
 
 They bind the operators and jobs to the source tables and to default dates. Reports that store
-something do so in a fresh folder under ``spark.checkpoint.dir``.
+something do so in ``into``, where they take it, or in a fresh folder under
+``spark.checkpoint.dir``, whose name is logged.
 
 Beside most modules lies a ``*_sql`` module that states the same results as plain DuckDB SQL,
 written for clarity rather than scale. The tests compare the two.

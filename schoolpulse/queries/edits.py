@@ -25,20 +25,20 @@ def parse_contract_dates(spark: SparkSession, folder: str) -> DataFrame:
     return changes.parse_contract_dates(Portfolio(spark, folder)["school_changes"])
 
 
-def school_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def school_master_upsert(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """Store the master, merge the edits into it and return it as stored."""
     tables = Portfolio(spark, folder)
-    master = SchoolMaster(spark, scratch_folder(spark, "master"))
+    master = SchoolMaster(spark, into or scratch_folder(spark, "master"))
     master.start_from(tables["schools"])
     master.merge(tables["school_changes"])
     return master.table.read().drop("last_changed_at")
 
 
-def school_contract_history(spark: SparkSession, folder: str) -> DataFrame:
+def school_contract_history(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     """Store every version of each school's contract terms and return the stored history."""
     tables = Portfolio(spark, folder)
     history = changes.contract_history(tables["schools"], tables["school_changes"])
-    return stored(history, "contract-history")
+    return stored(history, into or scratch_folder(spark, "contract-history"))
 
 
 def incremental_mart_refresh(

@@ -8,7 +8,6 @@ from schoolpulse.operators import cleaning, rollups, scoring
 from schoolpulse.operators.activity import activity_log
 from schoolpulse.operators.alerts import raise_alerts
 from schoolpulse.operators.mart import with_activity, with_user_summary
-from schoolpulse.session import scratch_folder
 from schoolpulse.sources.files import FileSource
 from schoolpulse.sources.tables import Table
 
@@ -18,9 +17,9 @@ CLOCK = datetime(2026, 3, 1, 12, tzinfo=UTC)
 FOLLOW_UP_CLOCK = datetime(2026, 4, 1, 12, tzinfo=UTC)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as a table in a fresh folder, and read them from there."""
-    table = Table(rows.sparkSession, scratch_folder(rows.sparkSession, purpose), rows.schema)
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the table at ``path``, and read them from there."""
+    table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
 

@@ -23,16 +23,18 @@ def _described(terms: DataFrame, tables: Portfolio) -> DataFrame:
     return materialize(renewal.term_features(terms, schools, users, tables.all_activity()))
 
 
-def renewal_model(spark: SparkSession, folder: str, cutoff: datetime = RENEWAL_CUTOFF) -> DataFrame:
+def renewal_model(
+    spark: SparkSession, folder: str, cutoff: datetime = RENEWAL_CUTOFF, into: str | None = None
+) -> DataFrame:
     """Learn renewal from the terms before ``cutoff``, and predict those from it on.
 
-    The model and its quality on the predicted terms are stored.
+    The model and its quality on the predicted terms are stored in the new folder ``into``.
     """
-    tables = Portfolio(spark, folder)
+    tables, into = Portfolio(spark, folder), into or scratch_folder(spark, "renewal")
     outcomes = _described(tables["renewal_outcomes"].where(F.isnotnull("term_end")), tables)
-    model = renewal.train(outcomes, cutoff, scratch_folder(spark, "renewal-model"))
+    model = renewal.train(outcomes, cutoff, f"{into}/model")
     held_out = renewal.predict(model, outcomes.where(F.col("term_end") >= instant(cutoff)))
-    stored(classifier.quality(held_out, "renew_probability", "renewed"), "renewal-quality")
+    stored(classifier.quality(held_out, "renew_probability", "renewed"), f"{into}/quality")
     return held_out.select("outcome_id", "school_id", "term_end", "renew_probability")
 
 
@@ -56,24 +58,26 @@ def renewal_worklist(spark: SparkSession, folder: str, as_of: datetime = CLOCK)
 
 
 def user_dropout_model(
-    spark: SparkSession, folder: str, cutoff: date = DROPOUT_CUTOFF
+    spark: SparkSession, folder: str, cutoff: date = DROPOUT_CUTOFF, into: str | None = None
 ) -> DataFrame:
     """For the users active in the eight weeks before ``cutoff``, the chance that they then stop.
 
-    The model and its quality on the eight weeks from the cutoff are stored.
+    The model and its quality on the following eight weeks are stored in the new folder ``into``.
     """
-    tables = Portfolio(spark, folder)
+    tables, into = Portfolio(spark, folder), into or scratch_folder(spark, "dropout")
     users = materialize(dropout.user_features(tables["app_users"], tables.all_activity(), cutoff))
-    model = dropout.train(users, cutoff, scratch_folder(spark, "dropout-model"))
+    model = dropout.train(users, cutoff, f"{into}/model")
     held_out = dropout.predict(model, users, cutoff)
-    stored(classifier.quality(held_out, "dropout_probability", "dropped_out"), "dropout-quality")
+    stored(classifier.quality(held_out, "dropout_probability", "dropped_out"), f"{into}/quality")
     return held_out.select("user_id", "school_id", "active_days", "dropout_probability")
 
 
-def school_usage_segments(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+def school_usage_segments(
+    spark: SparkSession, folder: str, as_of: datetime = CLOCK, into: str | None = None
+) -> DataFrame:
     """Every school's learned usage segment. Each segment's size and mean features are stored."""
     segmented = segments.usage_segments(Portfolio(spark, folder, as_of).scored())
-    stored(segments.segment_profiles(segmented), "segment-profiles")
+    stored(segments.segment_profiles(segmented), into or scratch_folder(spark, "segments"))
     return segmented
 
 

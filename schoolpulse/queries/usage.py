@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse.operators import peers, sketches, usage
 from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
+from schoolpulse.session import scratch_folder
 
 
 def rolling_active_users(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
@@ -57,12 +58,15 @@ def peer_benchmark(spark: SparkSession, folder: str, as_of: datetime = CLOCK) ->
     return peers.peer_benchmark(Portfolio(spark, folder, as_of).scored())
 
 
-def approx_active_users(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, folder: str, as_of: datetime = CLOCK, into: str | None = None
+) -> DataFrame:
     """Store a sketch of the active users per month and level, and estimate all totals from them."""
     tables = Portfolio(spark, folder, as_of)
     schools, users = tables.kept_schools(), tables["app_users"]
     monthly = sketches.active_user_sketches(schools, users, tables.activity())
-    return sketches.active_user_estimates(stored(monthly, "user-sketches"))
+    into = into or scratch_folder(spark, "user-sketches")
+    return sketches.active_user_estimates(stored(monthly, into))
 
 
 def approx_duration_quantiles(

@@ -1,5 +1,6 @@
 """Spark session set-up and the services that jobs need from a running session."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 # What a failed read or write raises, depending on whether PySpark knows the JVM's exception.
@@ -74,7 +77,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Working in %s", path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import DAY, elapsed_micros, micros, time_slot, utc_date
+from schoolpulse.functions.timestamps import elapsed_micros, micros, time_slot, utc_date
 from schoolpulse.operators.activity import activity_log
 from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.rollups import eligible_users
@@ -44,8 +44,6 @@ class LoginConversionStream(StreamJob):
     )
 
     def __init__(self, users: DataFrame, folder: str, window: timedelta = timedelta(minutes=30)):
-        if not timedelta(0) < window <= DAY:
-            raise ValueError("The window must be positive and at most a day long.")
         super().__init__(folder)
         spark = users.sparkSession
         self.accounts = eligible_users(users)
@@ -59,9 +57,7 @@ class LoginConversionStream(StreamJob):
         return activity_log(logins, study).where(F.isnotnull("user_id")).drop("duration")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        at = F.col("at")
-        reach = (at - 2 * self.window, at, at + 2 * self.window)
-        periods = touched_periods(rows, *map(utc_date, reach))
+        periods = touched_periods(rows, utc_date("at"), (2 * self.window).days + 1)
         with cached(self._spans_of(rows)) as arrived:
             increments = self._increments(arrived, self.spans.read(periods))
             stored = self.days.read_or_empty().where(F.col("period").isin(periods))

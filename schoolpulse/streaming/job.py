@@ -72,7 +72,11 @@ def period(day: Column) -> Column:
     return floor_div(F.unix_date(day), PERIOD_DAYS)
 
 
-def touched_periods(rows: DataFrame, *days: Column) -> list[int]:
-    """The periods in which the given dates of ``rows`` fall. The calendar bounds their number."""
-    periods = rows.select(F.explode(F.array(*map(period, days)))).distinct()
-    return [number for (number,) in periods.collect()]
+def touched_periods(rows: DataFrame, day: Column, margin_days: int = 0) -> list[int]:
+    """The periods that hold, or come within a margin of, a date of ``rows``.
+
+    Only the distinct dates are collected, and the calendar bounds their number.
+    """
+    days = rows.select(F.unix_date(day)).distinct().collect()
+    shifts = range(-margin_days, margin_days + 1)
+    return sorted({(number + shift) // PERIOD_DAYS for (number,) in days for shift in shifts})

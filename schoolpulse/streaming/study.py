@@ -51,14 +51,15 @@ class StudyIngestStream(StreamJob):
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         tables = (self.accepted, self.quarantine)
-        touched = rows.agg(*(F.collect_set(table.partition) for table in tables)).first()
+        days = rows.groupBy(utc_date("created_at")).agg(F.min("created_at").alias("created_at"))
+        touched = days.agg(*(F.collect_set(table.partition) for table in tables)).first()
         stored = stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
-        # Inside a struct, nulls equal each other.
-        record = F.struct(*_RECORD.names).alias("record")
-        arrived = rows.select(record).distinct()
+        # Inside a struct, nulls equal each other. The hash in front makes it quick to sort by.
+        key = {"hash": F.xxhash64(*_RECORD.names), "record": F.struct(*_RECORD.names)}
+        arrived = rows.withColumns(key).select(*key).distinct()
         # Narrowing the lake to the resent records first lets a small batch be broadcast to it.
-        resent = stored.select(record).join(arrived, "record", "left_semi")
-        return arrived.join(resent, "record", "left_anti").select("record.*")
+        resent = stored.withColumns(key).join(arrived, list(key), "left_semi")
+        return arrived.join(resent, list(key), "left_anti").select("record.*")
 
     def _judge(self, records: DataFrame, rows: DataFrame) -> DataFrame:
         verdict = (

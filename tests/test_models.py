@@ -11,7 +11,6 @@ from schoolpulse.queries import predictions
 from schoolpulse.queries.portfolio import CLOCK
 from schoolpulse.queries.schools_sql import SCHOOL_MART, utc
 from schoolpulse.queries.usage_sql import DATED_ACTIVITY
-from schoolpulse.session import shared_folder
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import DAY, HOUR, at, dicts, school, tuples, user, write_sources
@@ -27,13 +26,13 @@ def pandas(rows):
     return rows.toArrow().to_pandas()
 
 
-def stored_areas(spark, model):
-    reports = spark.read.parquet(f"{shared_folder(spark)}/{model}-quality-*/*")
-    return [area for (area,) in reports.select("area_under_roc").collect()]
+def stored_area(folder):
+    [report] = folder.glob("quality/*/*.parquet")
+    return pd.read_parquet(report).area_under_roc.item()
 
 
-def test_renewal_is_predicted_on_held_out_terms(spark, large_folder):
-    predicted = pandas(predictions.renewal_model(spark, large_folder))
+def test_renewal_is_predicted_on_held_out_terms(spark, large_folder, tmp_path):
+    predicted = pandas(predictions.renewal_model(spark, large_folder, into=tmp_path))
     outcomes = pd.read_parquet(f"{large_folder}/renewal_outcomes.parquet")
     held_out = outcomes[outcomes.term_end >= predictions.RENEWAL_CUTOFF]
     assert sorted(predicted.outcome_id) == sorted(held_out.outcome_id)
@@ -42,10 +41,10 @@ def test_renewal_is_predicted_on_held_out_terms(spark, large_folder):
     labelled = predicted.merge(held_out[["outcome_id", "renewed"]].dropna())
     area = area_under_roc(labelled.renewed, labelled.renew_probability)
     assert area > 0.7
-    assert pytest.approx(area, abs=0.005) in stored_areas(spark, "renewal")
+    assert stored_area(tmp_path) == pytest.approx(area, abs=0.005)
 
 
-def test_dropout_is_predicted_on_the_held_out_period(spark, large_folder):
+def test_dropout_is_predicted_on_the_held_out_period(spark, large_folder, tmp_path):
     truth = run_sql(
         f"""SELECT user_id, school_id,
             (count(DISTINCT ahead) FILTER (ahead BETWEEN -56 AND -1))::INT AS active_days,
@@ -54,13 +53,13 @@ def test_dropout_is_predicted_on_the_held_out_period(spark, large_folder):
         WHERE is_login GROUP BY ALL HAVING active_days > 0""",
         large_folder,
     )
-    predicted = predictions.user_dropout_model(spark, large_folder)
+    predicted = predictions.user_dropout_model(spark, large_folder, into=tmp_path)
     assert_same_rows(predicted.drop("dropout_probability"), truth.drop_columns("dropped_out"))
 
     labelled = pandas(predicted).merge(truth.to_pandas())
     area = area_under_roc(labelled.dropped_out, labelled.dropout_probability)
     assert area > 0.68
-    assert pytest.approx(area, abs=0.005) in stored_areas(spark, "dropout")
+    assert stored_area(tmp_path) == pytest.approx(area, abs=0.005)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_folder):

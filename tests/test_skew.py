@@ -1,7 +1,5 @@
 """The skew-proof helpers give what the plain operation gives, and do spread a hot key."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +9,6 @@ from schoolpulse.operators.ordering import first_rows, number_rows
 from schoolpulse.operators.skew import lookup_join, with_group_totals
 from schoolpulse.queries import dashboard_sql
 from schoolpulse.queries.portfolio import Portfolio
-from schoolpulse.session import scratch_folder, shared_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import tuples
 
@@ -75,15 +72,3 @@ def test_selections_too_large_to_broadcast_give_the_same_hits(spark, awkward_fol
     saved = tables["saved_filters"]
     hits = selections.saved_search_hits(tables.scored(), saved, max_broadcast_bytes=0)
     assert_same_rows(hits, run_sql(dashboard_sql.SAVED_SEARCH_HITS, awkward_folder))
-
-
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
-    assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -85,7 +85,7 @@ def test_partitions_are_appended_to_and_replaced_one_by_one(spark, tmp_path, pai
 
 def test_csv_returns_awkward_text_and_instants_unchanged(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "é", "🌱", "NULL", "\ufeff"]
+    pieces = [*'",\\\n\r\t\0 #é🌱\N{BYTE ORDER MARK}', '""', "\r\n", "NULL"]
     choose = random.Random(2)
     texts = ["".join(choose.choices(pieces, k=choose.randint(1, 6))) for _ in range(600)]
     texts += [*pieces, None, "text", "007", "x" * 200_000]
