@@ -18,7 +18,7 @@ from schoolpulse.plans.backfill import SnapshotArchive, monthly_clocks
 from schoolpulse.plans.daily import STAGES, StageFailed, run_daily
 from schoolpulse.plans.dashboard import export_search, refresh_dashboard
 from schoolpulse.plans.extract import ExtractionFailed, Source, extract
-from schoolpulse.plans.incremental import apply_edits
+from schoolpulse.plans.incremental import AlertState, apply_edits
 from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.queries import (
     alerts,
@@ -123,6 +123,13 @@ def _edits(spark: SparkSession, args: Arguments) -> None:
     actions.groupBy("action").count().show()
 
 
+def _track_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Compare the stored alerts with those of earlier runs: new, still open or resolved."""
+    state = AlertState(spark, args.into)
+    state.merge(Outputs(spark, args.outputs).alerts.read(), _clock(args))
+    state.table.read().groupBy("state").count().show()
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the figures of all charts from the published files."""
     _deliver(refresh_dashboard(Outputs(spark, args.outputs), _facets(args)), args)
@@ -178,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--allow-stale", action="store_true", help="go on if a snapshot fails")
     extraction = command("extract", _extract, "lake", "outputs")
     editing = command("edits", _edits, "sources", "lake", "outputs")
+    tracking = command("track-alerts", _track_alerts, "outputs", "into")
     charts = command("dashboard", _dashboard, "outputs")
     search = command("search", _search, "outputs", "into")
     search.add_argument("text", help="regular expression; empty for all schools")
@@ -192,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--sources", help=_FOLDERS["sources"])
         source.add_argument("--database", help="JSON file with the JDBC url and other settings")
-    for options in (daily, editing, backfill, stream, report):
+    for options in (daily, editing, tracking, backfill, stream, report):
         options.add_argument("--as-of", type=_instant, help="ISO time with a zone; default: now")
     for options in (charts, search):
         for facet in fields(Facets):

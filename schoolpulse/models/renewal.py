@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.arithmetic import total
-from schoolpulse.functions.text import relabel
+from schoolpulse.functions.text import first_match, relabel
 from schoolpulse.functions.timestamps import instant, utc_date
 from schoolpulse.models import classifier
 from schoolpulse.operators.activity import school_days, totals_before
 from schoolpulse.operators.ordering import number_rows
 from schoolpulse.operators.rollups import school_users
 from schoolpulse.operators.skew import lookup_join
-from schoolpulse.rules import DEFAULT_RULES, DEGREE_LABELS, Rules
+from schoolpulse.rules import DEFAULT_RULES, DEGREE_LABELS, OTHER_DEGREE, Rules
 
 # The model's features, grouped into the factors that an account manager is told about.
 FACTORS = {
@@ -33,15 +33,6 @@ FACTORS = {
     "education_level": tuple(f"degree_{degree_id}" for degree_id in DEGREE_LABELS),
 }
 FEATURES = tuple(feature for features in FACTORS.values() for feature in features)
-EXPLANATIONS = {
-    "login_recency": "The time since its last login counts against it",
-    "login_volume": "The number and regularity of its logins count against it",
-    "study": "How much and how recently its users studied counts against it",
-    "accounts": "Schools with its number and mix of accounts renew less often",
-    "tenure": "Customers of its age renew less often",
-    "school_type": "Schools of its business type renew less often",
-    "education_level": "Schools of its education level renew less often",
-}
 
 MONTH_DAYS, QUARTER_DAYS = 30, 90
 LONGEST_IDLE_DAYS, LONGEST_TENURE_DAYS = 365, 3650
@@ -151,8 +142,8 @@ def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int
 
     ``log_odds_effect`` is what a factor adds compared with the average school in ``terms``. The
     model is linear, so the effects of all factors add up exactly. ``probability_if_average`` is
-    the chance with that one factor brought to the average. A school against which nothing counts
-    has one row without a factor.
+    the chance with that one factor brought to the average, and ``evidence`` says in words where
+    the school stands. A school against which nothing counts has one row without a factor.
     """
     weights = dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True))
     average = terms.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in FEATURES)).first()
@@ -167,11 +158,7 @@ def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int
     if_average = chance / (chance + (1 - chance) * F.exp(found.effect))
     return (
         predict(model, terms)
-        .select(
-            "school_id",
-            chance,
-            F.posexplode_outer(F.slice(harmful, 1, factors_shown)).alias("index", "found"),
-        )
+        .select("*", F.posexplode_outer(F.slice(harmful, 1, factors_shown)).alias("index", "found"))
         .select(
             "school_id",
             chance,
@@ -179,11 +166,47 @@ def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int
             found.factor.alias("factor"),
             found.effect.alias("log_odds_effect"),
             F.round(if_average, classifier.PROBABILITY_DECIMALS).alias("probability_if_average"),
-            relabel(found.factor, EXPLANATIONS, "No factor is below average").alias("explanation"),
+            relabel(found.factor, _evidence()).alias("evidence"),
         )
     )
 
 
+def _evidence() -> dict[str, Column]:
+    """Each factor's features, turned back into words."""
+
+    def count(feature: str) -> Column:
+        return F.rint(F.expm1(feature)).cast("long")
+
+    def last(event: str, idleness: str) -> Column:
+        recent = F.format_string(f"Last {event} %d day(s) ago", count(idleness))
+        long_ago = count(idleness) == LONGEST_IDLE_DAYS
+        return F.when(long_ago, f"No {event} in the last year").otherwise(recent)
+
+    types = [(F.col("is_state") > 0, "State school"), (F.col("is_private") > 0, "Private school")]
+    levels = ((F.col(f"degree_{key}") > 0, label) for key, label in DEGREE_LABELS.items())
+    return {
+        "login_recency": last("login", "login_idleness"),
+        "login_volume": F.format_string(
+            f"%d of its %d logins fell in the last {QUARTER_DAYS} days, on %d day(s)",
+            *map(count, ("quarter_logins", "lifetime_logins", "quarter_days")),
+        ),
+        "study": F.format_string(
+            f"%s; %d in the last {QUARTER_DAYS} days",
+            last("study record", "study_idleness"),
+            count("quarter_lessons"),
+        ),
+        "accounts": F.format_string(
+            "%d account(s), %.0f%% placeholders and %.0f%% teachers",
+            count("accounts"),
+            F.col("dummy_share") * 100,
+            F.col("teacher_share") * 100,
+        ),
+        "tenure": F.format_string("Customer for %d day(s)", count("tenure")),
+        "school_type": first_match(types, "Business type unknown"),
+        "education_level": F.concat(F.lit("Level "), first_match(levels, OTHER_DEGREE)),
+    }
+
+
 def worklist(predicted: DataFrame, mart: DataFrame) -> DataFrame:
     """The contracts that end soon, numbered by the users expected to be lost with them."""
     chances = predicted.select("school_id", "renew_probability")

@@ -46,22 +46,19 @@ def lookup_join(
     """
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"The key columns {list(keys)} differ in type between the two sides.")
-    if key_counts is None:
-        key_counts = rows.groupBy(*keys).count()
     # Matching on a hash keeps the broadcast small however long the keys are, and matches nulls.
-    key_hash = F.xxhash64(*keys)
-    needed = F.least(F.ceil(F.max("count") / rows_per_salt), F.lit(_salts(rows)))
-    hot_keys = F.broadcast(
-        key_counts.where(F.col("count") > rows_per_salt)
-        .groupBy(key_hash.alias("_key"))
-        .agg(needed.alias("_salts"), F.max("count").alias("count"))
-        .orderBy(F.desc("count"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .drop("count")
-    )
+    key_hash, count = F.xxhash64(*keys).alias("_key"), F.col("count")
+    if key_counts is None:
+        counts = rows.groupBy(key_hash).count().where(count > rows_per_salt)
+    else:
+        frequent = key_counts.where(count > rows_per_salt)
+        counts = frequent.groupBy(key_hash).agg(F.sum(count).alias("count"))
+    needed = F.least(F.ceil(count / rows_per_salt), F.lit(_salts(rows))).alias("_salts")
+    hottest = counts.orderBy(count.desc(), "_key").limit(MAX_HOT_KEYS)
+    hot_keys = F.broadcast(hottest.select("_key", needed))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
+        marked = side.select("*", key_hash).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -154,7 +154,7 @@ class AlertState:
 def apply_edits(
     changes: DataFrame, lake: Lake, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Carry the edits made since the last extraction through to everything that is published.
+    """Carry the edits made since the last extraction through to the mart, alerts and digest.
 
     This is the cheap run between two daily ones: it reuses the lake's rollups and reads no
     activity. It returns what became of each school in the mart.
@@ -165,5 +165,4 @@ def apply_edits(
     outputs.mart_csv.replace(outputs.mart.read())
     publish.publish_alerts(outputs, as_of, rules)
     publish.publish_digest(outputs, as_of, rules)
-    AlertState(outputs.spark, f"{outputs.folder}/alert_state").merge(outputs.alerts.read(), as_of)
     return actions

@@ -22,7 +22,7 @@ class FileFormat:
         return rows.write.format(self.name).options(**self.options)
 
     def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        """The rows under ``paths``, typed by ``schema``; no rows for no paths."""
+        """The rows under ``paths``, typed by ``schema``."""
         return spark.read.format(self.name).options(**self.options).schema(schema).load(list(paths))
 
 
@@ -37,6 +37,8 @@ CSV = FileFormat(
         "multiLine": True,
         "lineSep": "\n",
         "escape": '"',
+        # Left at its default, the NUL character takes this role and is lost from quoted values.
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from schoolpulse import schemas
+from schoolpulse.session import literal_rows
 from schoolpulse.sources.folders import Folder
 from schoolpulse.sources.formats import PARQUET, FileFormat
 
@@ -90,6 +91,8 @@ class _Versioned:
 
     def _scan(self, names: Iterable[str], schema: StructType | None = None) -> DataFrame:
         paths = [self.folder / name for name in names]
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
         return self.file_format.read(self.spark, schema or self.schema, paths)
 
     def _missing(self) -> MissingTable:
@@ -178,12 +181,12 @@ class KeyedTable(Table):
         if not changed:
             return super().read()
         changes = self._scan(changed, self._change_schema)
-        values = [name for name in self.schema.names if name not in self.keys]
-        last_change = F.max_by(F.struct("_present", *values), F.struct("_sequence", "_present"))
+        values = [name for name in (*self.schema.names, "_present") if name not in self.keys]
+        # Within one upsert, a row outlasts the removal of its key.
+        order = 2 * F.col("_sequence") + F.col("_present").cast("int")
         current = (
             changes.groupBy(*self.keys)
-            .agg(last_change.alias("last"))
-            .select(*self.keys, "last.*")
+            .agg(*(F.max_by(name, order).alias(name) for name in values))
             .where("_present")
             .drop("_present")
         )
@@ -232,6 +235,10 @@ class PartitionedTable(_Versioned):
             self.folder.make(f"{name}/part={partition}")
         self._save(self._writer(rows), name)
 
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        self.replace_partitions(self.read(partitions), partitions)
+
     def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Others are not opened."""
         wanted = None if partitions is None else {f"part={name}" for name in partitions}

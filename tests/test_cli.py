@@ -44,8 +44,13 @@ def test_a_day_with_a_run_a_search_and_edits(spark, tmp_path, run, capsys):
     assert header == ",".join(SEARCH_COLUMNS)
     assert hit.startswith("SD Satu,")
 
+    state = f"--into={tmp_path}/state"
+    assert run("track-alerts", AS_OF, state, folders="outputs") == 0
     assert run("edits", AS_OF, folders="sources lake outputs") == 0
     assert tuples(outputs.alerts_csv.read(), "alert_type") == [("GHOST_SCHOOL",)]
+    assert run("track-alerts", "--as-of=2026-03-02T00:00Z", state, folders="outputs") == 0
+    assert "resolved" in capsys.readouterr().out
+
     assert run("dashboard", folders="outputs") == 0
     assert "headline_kpis" in capsys.readouterr().out
 

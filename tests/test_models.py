@@ -162,9 +162,14 @@ def test_explanations_name_the_planted_causes(spark, tmp_path):
         ],
     )
     factors = {key: [] for key in keys}
+    evidence = {
+        "school_type": "State school",
+        "accounts": "1 account(s), 100% placeholders and 0% teachers",
+    }
     for row in dicts(predictions.churn_explanations(spark, folder).orderBy("position")):
         factors[row["school_id"]].append(row["factor"])
         if row["factor"]:
+            assert row["evidence"] == evidence[row["factor"]]
             assert row["log_odds_effect"] < 0
             assert row["probability_if_average"] > row["renew_probability"]
     for key in keys:

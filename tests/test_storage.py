@@ -82,6 +82,10 @@ def test_partitions_are_appended_to_and_replaced_one_by_one(spark, tmp_path, pai
     assert tuples(table.read()) == [(1, "a"), (4, "b"), (5, "b")]
     assert all("part=b" in path for path in table.read(["b", "z"]).inputFiles())
 
+    table.compact(["b"])
+    assert tuples(table.read()) == [(1, "a"), (4, "b"), (5, "b")]
+    assert len(table.read(["b"]).inputFiles()) == 1
+
 
 def test_csv_returns_awkward_text_and_instants_unchanged(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
