@@ -38,14 +38,9 @@ def publish_mart(
     outputs.mart_csv.replace(outputs.mart.read())
 
 
-def store_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Raise alerts from the stored mart, and store them for the jobs that follow."""
-    outputs.alerts.replace(raise_alerts(outputs.mart.read(), as_of, rules))
-
-
 def publish_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Store the alerts and publish them as CSV. Having none also replaces the previous ones."""
-    store_alerts(outputs, as_of, rules)
+    """Raise the stored mart's alerts and publish them as CSV, also when there are none."""
+    outputs.alerts.replace(raise_alerts(outputs.mart.read(), as_of, rules))
     outputs.alerts_csv.replace(outputs.alerts.read())
 
 

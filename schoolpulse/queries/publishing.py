@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from schoolpulse import schemas
 from schoolpulse.functions.arithmetic import total
-from schoolpulse.operators.cleaning import report_counters
-from schoolpulse.operators.digest import flatten_digest
+from schoolpulse.operators import cleaning
+from schoolpulse.operators.alerts import raise_alerts
+from schoolpulse.operators.digest import build_digest, flatten_digest
+from schoolpulse.operators.mart import build_mart
 from schoolpulse.operators.messages import listed_alerts
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.selections import DEFAULT_FACETS, Facets
@@ -19,11 +21,27 @@ from schoolpulse.plans.dashboard import export_search, refresh_dashboard
 from schoolpulse.plans.extract import extract
 from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.queries.portfolio import CLOCK, Portfolio
-from schoolpulse.session import scratch_folder
+from schoolpulse.session import materialize, scratch_folder
 from schoolpulse.sources.files import FileSource
 
 DEFAULT_SEARCH = "^sd negeri|élan"
 
+_DIGESTED = (
+    "school_id",
+    "school_name",
+    "degree",
+    "school_type",
+    "has_package",
+    "active_date",
+    "contract_status",
+    "days_to_expire",
+    "total_real_users",
+    "users_ever_login",
+    "engagement_tier",
+    "is_ghost_school",
+    "churn_risk",
+)
+
 
 def fresh_stores(spark: SparkSession) -> tuple[Lake, Outputs]:
     """An empty lake and output folder in the cluster's shared folder."""
@@ -44,10 +62,10 @@ def _unstored(spark: SparkSession, folder: str) -> tuple[Snapshots, Outputs]:
 
 
 def _stored_digest(spark: SparkSession, folder: str, as_of: datetime) -> Outputs:
-    snapshots, outputs = _unstored(spark, folder)
-    publish.store_mart(snapshots, outputs, as_of)
-    publish.store_alerts(outputs, as_of)
-    publish.publish_digest(outputs, as_of)
+    """Fresh outputs that hold just the digest, made from only the mart columns that it needs."""
+    _, outputs = fresh_stores(spark)
+    schools = materialize(Portfolio(spark, folder, as_of).scored_with_users().select(*_DIGESTED))
+    outputs.digest.replace(build_digest(schools, raise_alerts(schools, as_of), as_of))
     return outputs
 
 
@@ -95,10 +113,10 @@ def daily_message(spark: SparkSession, folder: str, as_of: datetime = CLOCK) ->
 def cleaning_report(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Publish the cleaning report and return its counters."""
     snapshots, outputs = extracted(spark, folder)
-    publish.store_mart(snapshots, outputs, as_of)
-    publish.store_alerts(outputs, as_of)
-    publish.publish_report(snapshots, outputs, as_of)
-    return report_counters(outputs.report.read())
+    mart = build_mart(snapshots, as_of)
+    report = cleaning.cleaning_report(snapshots, mart, raise_alerts(mart, as_of), as_of)
+    outputs.report.replace(report)
+    return cleaning.report_counters(outputs.report.read())
 
 
 def daily_run(

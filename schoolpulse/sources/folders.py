@@ -1,5 +1,7 @@
 """Listing and marking folders on any file system that Spark can write to."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,7 +23,11 @@ class Folder:
         folder = self._hadoop_path(self / inside) if inside else self._root
         if not self._files.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+        entries = self._files.listStatus(folder)
+        # Joined inside the JVM, because fetching each entry is slow once there are thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def holds(self, name: str) -> bool:
         """Whether the relative path exists."""

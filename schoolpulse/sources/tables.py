@@ -2,7 +2,7 @@
 
 Spark's ``overwrite`` mode clears its target before it computes anything, so a failure loses the
 previous contents. Here every write goes to a new numbered subfolder, such as ``00000007-whole``,
-and counts once Spark has put ``_SUCCESS`` in it. A write may name the batch that it applies. The
+and counts once it holds a ``_SUCCESS`` marker. A write may name the batch that it applies. The
 name is part of the subfolder's, so the rows and the record of their batch appear together.
 
 Nothing is deleted: readers of an older version finish undisturbed, and expiring old versions is
@@ -12,6 +12,7 @@ left to the storage's retention policy. Each table expects one writer at a time.
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ class _Version:
     batch: str | None
 
 
+def _newest_first(names: Iterable[str]) -> list[_Version]:
+    matches = filter(None, map(_VERSION_NAME.fullmatch, sorted(names, reverse=True)))
+    return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
+
+
 class _Versioned:
     """A folder of numbered writes."""
 
@@ -65,8 +71,7 @@ class _Versioned:
 
     def _attempts(self) -> list[_Version]:
         """Every write that was begun, newest first."""
-        names = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.folder.names())))
-        return [_Version(name[0], int(name[1]), name[2], name[3]) for name in names]
+        return _newest_first(self.folder.names())
 
     def _is_complete(self, version: _Version) -> bool:
         return self.folder.holds(f"{version.name}/_SUCCESS")
@@ -216,7 +221,9 @@ class KeyedTable(Table):
 class PartitionedTable(_Versioned):
     """A table that is appended to, replaced and read by partition.
 
-    ``partition`` computes a row's partition as non-null text that is safe in a file name.
+    ``partition`` computes a row's partition as non-null text that is safe in a file name. Rows lie
+    under ``rows/part=<partition>/version=<write>``, so reading a partition lists only the writes
+    that touched it. The numbered subfolders hold just the markers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
@@ -226,14 +233,11 @@ class PartitionedTable(_Versioned):
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows``, unless ``batch`` has been applied before."""
         if not self.has_batch(batch):
-            self._save(self._writer(rows), self._next_name(_CHANGES, batch))
+            self._write(rows, self._next_name(_CHANGES, batch))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows`` the contents of ``partitions``, even of those that get no row."""
-        name = self._next_name(_WHOLE, None)
-        for partition in partitions:
-            self.folder.make(f"{name}/part={partition}")
-        self._save(self._writer(rows), name)
+        self._write(rows, self._next_name(_WHOLE, None), partitions)
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Rewrite partitions that many appends have left in small files."""
@@ -241,18 +245,25 @@ class PartitionedTable(_Versioned):
 
     def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Others are not opened."""
-        wanted = None if partitions is None else {f"part={name}" for name in partitions}
-        current, replaced = [], set()
-        for version in self._complete_versions():
-            held = {name for name in self.folder.names(version.name) if name.startswith("part=")}
-            if wanted is not None:
-                held &= wanted
-            current += [f"{version.name}/{name}" for name in sorted(held - replaced)]
-            if version.kind == _WHOLE:
-                replaced |= held
+        stored = {name for name in self.folder.names("rows") if name.startswith("part=")}
+        if partitions is not None:
+            stored &= {f"part={partition}" for partition in partitions}
+        is_complete, current = cache(self._is_complete), []
+        for partition in sorted(stored):
+            names = self.folder.names(f"rows/{partition}")
+            writes = _newest_first(name.removeprefix("version=") for name in names)
+            for version in filter(is_complete, writes):
+                current.append(f"rows/{partition}/version={version.name}")
+                if version.kind == _WHOLE:
+                    break
         return self._scan(current)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
+    def _write(self, rows: DataFrame, name: str, partitions: Iterable[str] = ()) -> None:
+        self.folder.make(name)
+        for partition in partitions:
+            self.folder.make(f"rows/part={partition}/version={name}")
         placed = rows.select(*self.schema.names, self.partition.alias("part"))
-        return self.file_format.writer(placed.hint("rebalance", "part")).partitionBy("part")
+        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
+        balanced = placed.hint("rebalance", "part").withColumn("version", F.lit(name))
+        self._save(self.file_format.writer(balanced).partitionBy("part", "version"), "rows")
+        self.folder.make(f"{name}/_SUCCESS")

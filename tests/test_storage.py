@@ -4,6 +4,7 @@ import csv
 import random
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -87,6 +88,22 @@ def test_partitions_are_appended_to_and_replaced_one_by_one(spark, tmp_path, pai
     assert len(table.read(["b"]).inputFiles()) == 1
 
 
+def test_partitions_written_without_their_marker_stay_invisible(spark, tmp_path, pairs):
+    table = PartitionedTable(spark, tmp_path, PAIRS, F.col("value"))
+    make = table.folder.make
+
+    def die_before_marking(name):
+        if name.endswith("_SUCCESS"):
+            raise OSError("power cut")
+        make(name)
+
+    with patch.object(table.folder, "make", die_before_marking), pytest.raises(OSError):
+        table.append(pairs((1, "a")), batch=0)
+    assert table.read().isEmpty()
+    table.append(pairs((1, "a")), batch=0)
+    assert tuples(table.read()) == [(1, "a")]
+
+
 def test_csv_returns_awkward_text_and_instants_unchanged(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     pieces = [*'",\\\n\r\t\0 #é🌱\N{BYTE ORDER MARK}', '""', "\r\n", "NULL"]
