@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.operators.skew import with_group_totals
-from schoolpulse.session import materialize
+from schoolpulse.session import scratch_folder
+from schoolpulse.sources.tables import Table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node ids. A root has no row of its own.
     """
-    ends = links.columns
+    spark, ends = links.sparkSession, links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    # A written table has a true size. A checkpoint inherits its plan's estimate, which the joins
+    # raise to a power in every pass until planning takes longer than the work.
+    graph = Table(spark, scratch_folder(spark, "components"), edges.schema)
+    graph.replace(edges.where(F.col("node") != F.col("other")).distinct())
+    while not _are_stars(edges := graph.read()):
+        graph.replace(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "root")
 
 
