@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole 64-bit range."""
+    """Integer division that rounds down, without a floating-point quotient's errors."""
     step = F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, step), step)
 

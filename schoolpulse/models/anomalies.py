@@ -21,7 +21,7 @@ from schoolpulse.operators.activity import school_days
 from schoolpulse.session import materialize
 
 BASELINE_DAYS = 28
-# A school that is new, or back from a long silence, is judged once it has this much baseline.
+# A school that is new, or back from a long silence, is assessed once it has this much baseline.
 MIN_BASELINE_DAYS = 22
 # A day is a holiday if the portfolio's usage is under this share of the same weekday's median
 # over the surrounding weeks.
@@ -41,7 +41,7 @@ class Sensitivity:
     min_score: float = 3.5
     # Times more, or less, than the expected usage.
     min_ratio: float = 2.0
-    # Users, either seen or expected. Schools that never see this many on a day are not judged.
+    # Users, either seen or expected. Schools that never see this many on a day are not assessed.
     min_users: int = 5
 
 
@@ -123,7 +123,7 @@ def _with_expectation(days: DataFrame) -> DataFrame:
         {"typical": share * F.col("portfolio_users"), "followed_for": followed_for}
     ).where((F.col("followed_for") >= MIN_BASELINE_DAYS) & (F.col("typical") > 0))
 
-    # Each day is left out of the rhythm that it is judged by.
+    # Each day is left out of the rhythm that it is assessed by.
     same_kind = Window.partitionBy("school_id", "day_kind")
     seen, usual = (
         F.sum(name).over(same_kind) - F.col(name) + RHYTHM_PRIOR_USERS

@@ -10,12 +10,12 @@ from schoolpulse.functions.timestamps import iso_text, path_text
 from schoolpulse.operators import changes as edits
 from schoolpulse.operators.alerts import ALERT_STATE, merge_alert_state
 from schoolpulse.operators.cleaning import clean_schools
-from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.mart import mart_rows
 from schoolpulse.operators.rollups import study_per_user
 from schoolpulse.operators.snapshots import Snapshots
 from schoolpulse.plans import publish
 from schoolpulse.plans.stores import Lake, Outputs
+from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.rules import DEFAULT_RULES, Rules
 from schoolpulse.session import concurrently, materialize
 from schoolpulse.sources.tables import Batch, KeyedTable, Table
@@ -61,18 +61,21 @@ class StudyRollup:
         "last_batch": F.greatest,
     }
     _TOTALS = schemas.record(
-        **schemas.columns_of(schemas.STUDY_ROLLUP),
-        last_batch=schemas.INT,
+        school_id=schemas.LONG,
+        users_with_study=schemas.LONG,
+        total_duration_seconds=schemas.LONG,
         timed_records=schemas.LONG,
+        last_study_date=schemas.TIMESTAMP,
+        last_batch=schemas.INT,
     )
-    # Each known user, with what they added in the last batch in which they appeared.
+    # Each known user, with the number of batches they were in and what they added in the last.
     _CONTRIBUTIONS = schemas.record(
         user_id=schemas.LONG,
         school_id=schemas.LONG,
+        batches=schemas.INT,
         seconds=schemas.LONG,
         timed_records=schemas.LONG,
         latest=schemas.TIMESTAMP,
-        is_new=schemas.BOOLEAN,
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,31 +86,27 @@ class StudyRollup:
         """Add a batch, and say whether it was new. After a stop, deliver the batch again."""
         if self.totals.has_batch(batch):
             return False
-        known = self.users.read_or_empty().select("user_id", F.lit(False).alias("is_new"))
-        contributions = study_per_user(users, records).join(known, "user_id", "left")
-        self.users.upsert(contributions.fillna({"is_new": True}), batch=batch)
-
+        contributions = study_per_user(users, records).withColumn("batches", F.lit(1))
+        accumulate(self.users, contributions, {"batches": add}, batch)
         increments = (
             self.users.upserted_by(batch)
             .groupBy("school_id")
             .agg(
-                F.count_if("is_new").alias("users_with_study"),
+                F.count_if(F.col("batches") == 1).alias("users_with_study"),
                 F.sum("seconds").alias("total_duration_seconds"),
                 F.sum("timed_records").alias("timed_records"),
                 F.max("latest").alias("last_study_date"),
                 F.lit(batch).alias("last_batch"),
             )
         )
-        totals = with_stored_totals(
-            increments, self.totals.read_or_empty(), ["school_id"], self._COMBINE
-        )
-        mean = F.try_divide("total_duration_seconds", "timed_records")
-        self.totals.upsert(totals.withColumn("avg_duration_seconds", mean), batch=batch)
+        accumulate(self.totals, increments, self._COMBINE, batch)
         return True
 
     def read(self) -> DataFrame:
         """The rollup, with the highest batch that contributed to each school."""
-        return self.totals.read().drop("timed_records")
+        mean = F.try_divide("total_duration_seconds", "timed_records")
+        rollup = self.totals.read().withColumn("avg_duration_seconds", mean)
+        return rollup.select(*schemas.STUDY_ROLLUP.names, "last_batch")
 
 
 def refresh_mart(

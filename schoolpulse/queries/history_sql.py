@@ -39,7 +39,7 @@ moves AS (
 SELECT *, n / sum(n) OVER (PARTITION BY as_of, from_risk) AS share FROM moves"""
 
 RENEWAL_RATE_BY_TIER = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT strftime({utc("term_end")}, '%Y-%m') AS term_month, renewed,
         CASE WHEN sum(duration) > 0 THEN 'High'
             WHEN {days("max(moment) FILTER (is_login)", "term_end")} < 91 THEN 'Medium'
@@ -51,7 +51,7 @@ WITH judged AS (
     GROUP BY outcome_id, term_end, renewed)
 SELECT term_month, engagement_tier, count(*) AS terms, count(*) FILTER (renewed) AS renewals,
     renewals / terms AS renewal_rate
-FROM judged GROUP BY term_month, engagement_tier"""
+FROM assessed GROUP BY term_month, engagement_tier"""
 
 CONTRACT_SURVIVAL = f"""
 WITH tenures AS (

@@ -12,7 +12,7 @@ from schoolpulse.sources.files import FileSource
 from schoolpulse.sources.tables import Table
 
 # The instant that reports describe unless they are given another, and the one a month later at
-# which edits to the master are judged.
+# which edits to the master are assessed.
 CLOCK = datetime(2026, 3, 1, 12, tzinfo=UTC)
 FOLLOW_UP_CLOCK = datetime(2026, 4, 1, 12, tzinfo=UTC)
 

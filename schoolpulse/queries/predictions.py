@@ -12,7 +12,7 @@ from schoolpulse.operators.ordering import stacked
 from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
 from schoolpulse.session import materialize, scratch_folder
 
-# By default, what follows these dates is held out, so that the models can be judged against it.
+# By default, what follows these dates is held out, so that the models can be assessed against it.
 RENEWAL_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 DROPOUT_CUTOFF = date(2026, 1, 1)
 FORECAST_CUTOFF = date(2026, 1, 26)

@@ -133,8 +133,8 @@ class KeyedTable(Table):
     """A table with one row per key that also takes inserts, updates and removals.
 
     An upsert writes only the changed rows, which readers lay over the last whole version. After
-    ``max_changes`` upserts the table is written whole again, to keep reading cheap. Rows are
-    stored in the order of the key column ``cluster_by``, if given, so filters on it skip data.
+    ``max_changes`` upserts the table is written whole again, to keep reading cheap. ``cluster_by``
+    names a key column with few values; rows are stored in its order, so filters on it skip data.
     """
 
     def __init__(

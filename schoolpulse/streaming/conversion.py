@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import elapsed_micros, micros, time_slot, utc_date
 from schoolpulse.operators.activity import activity_log
-from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.rollups import eligible_users
+from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.session import cached
 from schoolpulse.sources.tables import KeyedTable, PartitionedTable
-from schoolpulse.streaming.job import StreamJob, period, touched_periods
+from schoolpulse.streaming.job import StreamJob, period
 
 _SLOT = ["user_id", "slot"]
 
@@ -24,7 +24,7 @@ class LoginConversionStream(StreamJob):
     long as the window. A login converts if its own slot's last study record is not before it, or
     the next slot's first comes soon enough, so no login is paired with its user's every record.
 
-    The job remembers each login, and each slot's first and last study record. It judges the slots
+    The job remembers each login, and each slot's first and last study record. It assesses the slots
     that a batch touches with and without that batch, and adds the difference to the stored days.
     Either side may therefore arrive first, and however late.
     """
@@ -57,16 +57,19 @@ class LoginConversionStream(StreamJob):
         return activity_log(logins, study).where(F.isnotnull("user_id")).drop("duration")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        periods = touched_periods(rows, utc_date("at"), (2 * self.window).days + 1)
         with cached(self._spans_of(rows)) as arrived:
-            increments = self._increments(arrived, self.spans.read(periods))
-            stored = self.days.read_or_empty().where(F.col("period").isin(periods))
-            combine = {"logins": add, "converted": add}
-            changed = with_stored_totals(increments, stored, self.days.keys, combine)
+            increments = self._increments(arrived, self.spans.read(self._periods_near(arrived)))
             # The days go first: their increments hold only while the spans lack this batch.
-            self.days.upsert(changed, batch=batch)
+            accumulate(self.days, increments, {"logins": add, "converted": add}, batch)
             self.spans.append(arrived, batch)
 
+    def _periods_near(self, spans: DataFrame) -> list[int]:
+        """The periods that can hold a partner of a span. The calendar bounds their number."""
+        day, margin = F.col("day"), (2 * self.window).days + 1
+        days = spans.select(utc_date("first").alias("day")).distinct()
+        near = days.select(F.explode(F.sequence(day - margin, day + margin)).alias("day"))
+        return near.agg(F.collect_set(period(day))).first()[0]
+
     def _spans_of(self, records: DataFrame) -> DataFrame:
         """One row per distinct login, and one per user and slot with study."""
         slot = time_slot("at", self.window)
@@ -95,6 +98,8 @@ class LoginConversionStream(StreamJob):
     def _increments(self, arrived: DataFrame, remembered: DataFrame) -> DataFrame:
         new = self._by_slot(arrived, known=False)
         old = self._by_slot(remembered, known=True).join(new, _SLOT, "left_semi")
+        # Narrowed by the batch, whose size Spark knows, so that a small one shuffles few accounts.
+        accounts = self.accounts.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
         known = F.col("known")
         return (
             new.unionByName(old)
@@ -108,7 +113,7 @@ class LoginConversionStream(StreamJob):
                 F.count_if(F.col("now") & ~(known & F.col("before"))).alias("converted"),
             )
             .where(F.col("logins") + F.col("converted") > 0)
-            .join(self.accounts, "user_id")
+            .join(accounts, "user_id")
             .groupBy("school_id", "login_date", period(F.col("login_date")).alias("period"))
             .agg(F.sum("logins").alias("logins"), F.sum("converted").alias("converted"))
         )

@@ -70,13 +70,3 @@ class StreamJob(ABC):
 def period(day: Column) -> Column:
     """The number of the period that holds a date."""
     return floor_div(F.unix_date(day), PERIOD_DAYS)
-
-
-def touched_periods(rows: DataFrame, day: Column, margin_days: int = 0) -> list[int]:
-    """The periods that hold, or come within a margin of, a date of ``rows``.
-
-    Only the distinct dates are collected, and the calendar bounds their number.
-    """
-    days = rows.select(F.unix_date(day)).distinct().collect()
-    shifts = range(-margin_days, margin_days + 1)
-    return sorted({(number + shift) // PERIOD_DAYS for (number,) in days for shift in shifts})

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import DAY, elapsed_days, instant, path_text, time_slot
-from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.rollups import eligible_users
+from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.rules import DEFAULT_RULES, Rules
 from schoolpulse.session import cached
 from schoolpulse.sources.tables import KeyedTable
@@ -49,10 +49,10 @@ class LoginRollupStream(StreamJob):
             # State is committed only for partitions that are read to their end, which the upsert
             # does not promise: it skips a replayed batch, and a join may stop early.
             rows.count()
-            self.rollup.upsert(self._changed_schools(rows), batch=batch)
+            accumulate(self.rollup, self._increments(rows), self._COMBINE, batch)
 
-    def _changed_schools(self, active_users: DataFrame) -> DataFrame:
-        increments = (
+    def _increments(self, active_users: DataFrame) -> DataFrame:
+        return (
             active_users.join(self.accounts, "user_id")
             .groupBy("school_id")
             .agg(
@@ -61,8 +61,6 @@ class LoginRollupStream(StreamJob):
                 F.min("earliest").alias("school_first_active"),
             )
         )
-        stored = self.rollup.read_or_empty()
-        return with_stored_totals(increments, stored, self.rollup.keys, self._COMBINE)
 
     def result(self) -> DataFrame:
         return self.rollup.read_or_empty()
@@ -76,6 +74,7 @@ class SilenceStream(StreamJob):
     lets a late login shorten, split or remove one that was reported before.
     """
 
+    _COMBINE = {"first": F.least, "last": F.greatest}
     _PERIODS = schemas.record(
         school_id=schemas.LONG, period=schemas.LONG, first=schemas.TIMESTAMP, last=schemas.TIMESTAMP
     )
@@ -107,7 +106,7 @@ class SilenceStream(StreamJob):
         self.silences.replace(silences, batch=path_text(self.as_of))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.periods.upsert(self._changed_periods(rows), batch=batch)
+        accumulate(self.periods, self._increments(rows), self._COMBINE, batch)
         schools = self.periods.upserted_by(batch).select("school_id")
         self.silences.upsert(
             self._silences(self.periods.read().join(schools, "school_id", "left_semi")),
@@ -115,9 +114,9 @@ class SilenceStream(StreamJob):
             batch=batch,
         )
 
-    def _changed_periods(self, logins: DataFrame) -> DataFrame:
+    def _increments(self, logins: DataFrame) -> DataFrame:
         period = time_slot("last_active", (self.tolerated_days + 1) * DAY).alias("period")
-        increments = (
+        return (
             logins.where(F.col("last_active") <= instant(self.as_of))
             .groupBy("user_id", period)
             .agg(F.min("last_active").alias("first"), F.max("last_active").alias("last"))
@@ -125,8 +124,6 @@ class SilenceStream(StreamJob):
             .groupBy(*self.periods.keys)
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
-        stored, combine = self.periods.read_or_empty(), {"first": F.least, "last": F.greatest}
-        return with_stored_totals(increments, stored, self.periods.keys, combine)
 
     def _silences(self, periods: DataFrame) -> DataFrame:
         next_login = F.lead("first").over(Window.partitionBy("school_id").orderBy("period"))

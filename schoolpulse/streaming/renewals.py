@@ -39,7 +39,7 @@ class RenewalAlertStream(StreamJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self._ALERTS, ["school_id"])
 
     def set_up(self) -> None:
-        """Store the starting master if there is none, and judge all schools once per new clock."""
+        """Store the starting master if there is none, and assess all schools once per new clock."""
         self.master.start_from(self.schools)
         self.alerts.replace(self._alerts_of(self.master.table.read()), batch=path_text(self.as_of))
 

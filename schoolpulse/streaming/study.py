@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from schoolpulse import schemas
 from schoolpulse.functions.arithmetic import total
 from schoolpulse.functions.timestamps import DAY, elapsed_micros, instant, micros, utc_date
-from schoolpulse.operators.increments import add, with_stored_totals
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import lookup_join
+from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.session import cached, concurrently
 from schoolpulse.sources.tables import KeyedTable, PartitionedTable
-from schoolpulse.streaming.job import StreamJob, period, touched_periods
+from schoolpulse.streaming.job import StreamJob, period
 
 _RECORD = schemas.EXTRACTED_SOURCES["study_records"]
-_JUDGED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
+_REJECTED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
 
 
 def _period(pattern: str) -> Column:
@@ -38,11 +38,11 @@ class StudyIngestStream(StreamJob):
         self.clock = instant(as_of)
         by_month, by_year = _period("yyyy-MM"), _period("yyyy")
         self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, by_month)
-        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _JUDGED, by_year)
+        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, by_year)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         valid = F.col("verdict") == "ok"
-        with cached(self._judge(self._unseen(rows), rows)) as fresh:
+        with cached(self._with_verdict(self._unseen(rows), rows)) as fresh:
             concurrently(
                 self.spark,
                 lambda: self.accepted.append(fresh.where(valid), batch),
@@ -61,7 +61,7 @@ class StudyIngestStream(StreamJob):
         resent = stored.withColumns(key).join(arrived, list(key), "left_semi")
         return arrived.join(resent, list(key), "left_anti").select("record.*")
 
-    def _judge(self, records: DataFrame, rows: DataFrame) -> DataFrame:
+    def _with_verdict(self, records: DataFrame, rows: DataFrame) -> DataFrame:
         verdict = (
             F.when(F.isnull("known"), "unknown_user")
             .when(F.isnull("created_at") | (F.col("created_at") > self.clock), "bad_time")
@@ -69,7 +69,8 @@ class StudyIngestStream(StreamJob):
             .otherwise("ok")
         )
         per_user = rows.groupBy("user_id").count()
-        matched = lookup_join(records, self.accounts, ["user_id"], "left", key_counts=per_user)
+        accounts = self.accounts.join(per_user, "user_id", "left_semi")
+        matched = lookup_join(records, accounts, ["user_id"], "left", key_counts=per_user)
         return matched.select(*_RECORD.names, verdict.alias("verdict"))
 
     def result(self) -> DataFrame:
@@ -115,9 +116,7 @@ class DailyStudyStream(StreamJob):
             .groupBy("school_id", day, period(day).alias("period"))
             .agg(*(F.sum(figure).alias(figure) for figure in self._COMBINE))
         )
-        stored = self.days.read_or_empty().where(F.col("period").isin(touched_periods(rows, day)))
-        changed = with_stored_totals(increments, stored, self.days.keys, self._COMBINE)
-        self.days.upsert(changed, batch=batch)
+        accumulate(self.days, increments, self._COMBINE, batch)
 
     def result(self) -> DataFrame:
         return self.days.read_or_empty().drop("period")

@@ -46,7 +46,7 @@ def sample_folder():
 
 @pytest.fixture(scope="session")
 def large_folder():
-    """Several thousand schools: enough to judge models and estimates."""
+    """Several thousand schools: enough to assess models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -8,6 +8,7 @@ from schoolpulse import schemas
 from schoolpulse.operators import changes
 from schoolpulse.operators.mart import build_mart
 from schoolpulse.operators.rollups import study_rollup
+from schoolpulse.plans import totals
 from schoolpulse.plans.backfill import SnapshotArchive, monthly_clocks
 from schoolpulse.plans.incremental import AlertState, SchoolMaster, StudyRollup, refresh_mart
 from schoolpulse.queries.edits_sql import SCHOOL_MASTER_UPSERT
@@ -54,7 +55,9 @@ def test_history_ignores_edits_that_change_no_term(spark):
     ]
 
 
-def test_study_rollup_survives_a_stop_between_its_two_tables(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, totals.MAX_BROADCAST_KEYS])
+def test_study_rollup_survives_a_stop_between_tables(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(totals, "MAX_BROADCAST_KEYS", broadcast_keys)
     rows = awkward.tables()
     users, records = frame(spark, schemas.APP_USERS, rows["app_users"]), rows["study_records"]
     first, second = (frame(spark, schemas.STUDY_RECORDS, records[start::2]) for start in (0, 1))

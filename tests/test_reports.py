@@ -35,7 +35,7 @@ SQL = {
     for module in SQL_MODULES
     if hasattr(module, name.upper())
 }
-# Their results are estimates, free text or stamped with the time; other tests judge them.
+# Their results are estimates, free text or stamped with the time; other tests assess them.
 WITHOUT_SQL = {
     "approx_active_users",
     "approx_duration_quantiles",
