@@ -16,7 +16,7 @@ from schoolpulse.functions.timestamps import in_utc
 from schoolpulse.operators.selections import Facets
 from schoolpulse.plans.backfill import SnapshotArchive, monthly_clocks
 from schoolpulse.plans.daily import STAGES, StageFailed, run_daily
-from schoolpulse.plans.dashboard import export_search, refresh_dashboard
+from schoolpulse.plans.dashboard import InvalidSearch, export_search, refresh_dashboard
 from schoolpulse.plans.extract import ExtractionFailed, Source, extract
 from schoolpulse.plans.incremental import AlertState, apply_edits
 from schoolpulse.plans.stores import Lake, Outputs
@@ -73,7 +73,14 @@ _FOLDERS = {
     "arrivals": "folder in which files arrive, one subfolder per table",
     "into": "folder in which this job keeps what it writes",
 }
-_JOB_ERRORS = (StageFailed, ExtractionFailed, DatabaseUnreachable, MissingTable, SchemaMismatch)
+_JOB_ERRORS = (
+    DatabaseUnreachable,
+    ExtractionFailed,
+    InvalidSearch,
+    MissingTable,
+    SchemaMismatch,
+    StageFailed,
+)
 
 
 def _clock(args: Arguments) -> datetime:

@@ -22,10 +22,12 @@ from schoolpulse.operators.rollups import school_users
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.rules import DEFAULT_RULES, DEGREE_LABELS, OTHER_DEGREE, Rules
 
-# The model's features, grouped into the factors that an account manager is told about.
+_LOGIN_COUNTS = ("month_logins", "quarter_logins", "quarter_days", "lifetime_logins")
+
+# The model's features, grouped into the factors that an account manager is told about. Features
+# that move together share a factor: apart, their weights offset each other and would mislead.
 FACTORS = {
-    "login_recency": ("login_idleness",),
-    "login_volume": ("month_logins", "quarter_logins", "quarter_days", "lifetime_logins"),
+    "logins": ("login_idleness", *_LOGIN_COUNTS),
     "study": ("study_idleness", "quarter_lessons"),
     "accounts": ("accounts", "dummy_share", "teacher_share"),
     "tenure": ("tenure",),
@@ -108,12 +110,12 @@ def _usage_before(term_days: DataFrame, days: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     def idleness(last: str) -> Column:
-        return F.log1p(F.least(F.datediff("term_day", last), F.lit(LONGEST_IDLE_DAYS)))
+        return F.log1p(F.least(F.datediff("term_day", last) - 1, F.lit(LONGEST_IDLE_DAYS)))
 
     tenure = F.greatest(F.datediff("term_day", utc_date("active_date")), F.lit(0))
     return {
         "login_idleness": idleness("last_login"),
-        **{count: F.log1p(count) for count in FACTORS["login_volume"]},
+        **{count: F.log1p(count) for count in _LOGIN_COUNTS},
         "study_idleness": idleness("last_lesson"),
         "quarter_lessons": F.log1p("quarter_lessons"),
         "accounts": F.log1p("users"),
@@ -185,10 +187,11 @@ def _evidence() -> dict[str, Column]:
     types = [(F.col("is_state") > 0, "State school"), (F.col("is_private") > 0, "Private school")]
     levels = ((F.col(f"degree_{key}") > 0, label) for key, label in DEGREE_LABELS.items())
     return {
-        "login_recency": last("login", "login_idleness"),
-        "login_volume": F.format_string(
-            f"%d of its %d logins fell in the last {QUARTER_DAYS} days, on %d day(s)",
-            *map(count, ("quarter_logins", "lifetime_logins", "quarter_days")),
+        "logins": F.format_string(
+            f"%s; %d in the last {QUARTER_DAYS} days, %d in all",
+            last("login", "login_idleness"),
+            count("quarter_logins"),
+            count("lifetime_logins"),
         ),
         "study": F.format_string(
             f"%s; %d in the last {QUARTER_DAYS} days",

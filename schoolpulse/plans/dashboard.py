@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolpulse.functions.text import search_pattern
 from schoolpulse.operators import panels
 from schoolpulse.operators.alerts import filter_alerts
 from schoolpulse.operators.digest import renewal_windows
@@ -15,6 +16,10 @@ from schoolpulse.sources.formats import CSV
 from schoolpulse.sources.tables import Table
 
 
+class InvalidSearch(ValueError):
+    """The search text is not a regular expression."""
+
+
 def refresh_dashboard(
     outputs: Outputs, facets: Facets = DEFAULT_FACETS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -48,6 +53,9 @@ def export_search(
     mart: DataFrame, search_text: str | None, path: str, facets: Facets = DEFAULT_FACETS
 ) -> DataFrame:
     """Write the schools that a search finds to ``path`` as CSV, without ids, and return them."""
+    spark = mart.sparkSession
+    if spark.range(1).select(search_pattern(F.lit(search_text or ""))).first()[0] is None:
+        raise InvalidSearch(f"{search_text!r} is not a valid regular expression.")
     hits = materialize(search_schools(apply_facets(mart, facets), search_text))
-    Table(mart.sparkSession, path, hits.drop("school_id").schema, CSV).replace(hits)
+    Table(spark, path, hits.drop("school_id").schema, CSV).replace(hits)
     return hits

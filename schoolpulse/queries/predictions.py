@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.functions.timestamps import instant
+from schoolpulse.functions.timestamps import DAY, instant
 from schoolpulse.models import anomalies, classifier, dropout, forecast, renewal, segments
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
@@ -18,9 +18,9 @@ DROPOUT_CUTOFF = date(2026, 1, 1)
 FORECAST_CUTOFF = date(2026, 1, 26)
 
 
-def _described(terms: DataFrame, tables: Portfolio) -> DataFrame:
+def _described(terms: DataFrame, tables: Portfolio, activity: DataFrame) -> DataFrame:
     schools, users = tables["schools"], tables["app_users"]
-    return materialize(renewal.term_features(terms, schools, users, tables.all_activity()))
+    return materialize(renewal.term_features(terms, schools, users, activity))
 
 
 def renewal_model(
@@ -31,7 +31,8 @@ def renewal_model(
     The model and its quality on the predicted terms are stored in the new folder ``into``.
     """
     tables, into = Portfolio(spark, folder), into or scratch_folder(spark, "renewal")
-    outcomes = _described(tables["renewal_outcomes"].where(F.isnotnull("term_end")), tables)
+    dated = tables["renewal_outcomes"].where(F.isnotnull("term_end"))
+    outcomes = _described(dated, tables, tables.all_activity())
     model = renewal.train(outcomes, cutoff, f"{into}/model")
     held_out = renewal.predict(model, outcomes.where(F.col("term_end") >= instant(cutoff)))
     stored(classifier.quality(held_out, "renew_probability", "renewed"), f"{into}/quality")
@@ -40,8 +41,9 @@ def renewal_model(
 
 def _present_outlook(tables: Portfolio) -> tuple[LogisticRegressionModel, DataFrame]:
     """A model of all past outcomes, and the kept schools described as if their term ended now."""
-    now = tables.kept_schools().select("school_id", instant(tables.as_of).alias("term_end"))
-    terms = _described(stacked(tables["renewal_outcomes"], now), tables)
+    # Features cover the days before a term's last, so ending tomorrow lets today's usage count.
+    now = tables.kept_schools().select("school_id", instant(tables.as_of + DAY).alias("term_end"))
+    terms = _described(stacked(tables["renewal_outcomes"], now), tables, tables.activity())
     model = renewal.train(terms, tables.as_of, scratch_folder(terms.sparkSession, "renewal-model"))
     return model, terms.where(F.isnull("outcome_id"))
 

@@ -38,6 +38,7 @@ def test_a_day_with_a_run_a_search_and_edits(spark, tmp_path, run, capsys):
         ("RENEWAL_URGENT", "2026-03-01T12:00:00+00:00"),
     ]
 
+    assert run("search", "(pusat", folders="outputs into") == 1
     assert run("search", "^sd", "--tiers", "Medium", folders="outputs into") == 0
     [export] = (tmp_path / "into").glob("*/*.csv")
     header, hit = export.read_text().replace('"', "").splitlines()

@@ -177,6 +177,15 @@ def test_explanations_name_the_planted_causes(spark, tmp_path):
         assert factors[key] == (causes or [None])
 
 
+def test_busy_schools_are_not_blamed_for_their_logins(spark, large_folder):
+    explained = pandas(predictions.churn_explanations(spark, large_folder))
+    mart = run_sql(SCHOOL_MART, large_folder).to_pandas()
+    assert set(explained.school_id) == set(mart.school_id)
+    blamed = mart.school_id.isin(explained[explained.factor == "logins"].school_id)
+    assert not blamed[mart.days_since_last_active <= 7].any()
+    assert blamed[mart.days_since_last_active > 365].mean() > 0.95
+
+
 def test_worklist_puts_the_largest_expected_loss_first(spark, tmp_path):
     days_left = {1: 10, 2: 90, 3: 5, 4: 91, 5: -1}
     folder = write_sources(
