@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path stands for."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, inside: str | None = None) -> list[str]:
         """The sorted names in this folder or in one of its subfolders."""
         folder = self._hadoop_path(self / inside) if inside else self._root
