@@ -62,13 +62,13 @@ def remove_spans(docs: DataFrame, findings: DataFrame, separators: str) -> DataF
     """
     spans, text, untouched = F.col("spans"), F.col("text"), F.col("spans").isNull()
     cut = without_spans(F.col("row.text"), spans, separators)
-    # A generator keeps the filter from being pushed down, which would cut every text twice.
-    rows = with_findings(docs, findings).select("row", spans, F.explode(F.array(cut)).alias("text"))
+    rows = with_findings(docs, findings).select("row", spans, cut.alias("text"))
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
-    return rows.where(untouched | text.rlike(f"[^{separators}]")).select(F.inline(F.array(row)))
+    remaining = rows.where(untouched | text.rlike(f"[^{separators}]"))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
