@@ -44,12 +44,17 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
-    margin: float = 1.2
+    fence: float = 2.5
+    margin: float = 1.05
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Every row's ``measure_documents``, under a model of ``docs`` themselves, and its verdict.
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
+) -> DataFrame:
+    """Every row's ``measure_documents`` and its verdict.
+
+    Without a ``model``, one is trained on ``docs`` themselves. It then also learns any junk that is
+    common in them, so a model of trusted text rejects more.
 
     ``base_failed`` marks too few words or too many repeated ones. The distinct texts that pass set
     their language's ``min_perplexity`` and ``max_perplexity``, and are ``kept`` if they lie within
@@ -58,7 +63,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = measure_documents(docs, train_language_model(docs)).withColumn(
+    measured = measure_documents(docs, model or train_language_model(docs)).withColumn(
         "base_failed", (n_words < rules.min_words) | repetitive
     )
     bands = stored(perplexity_bands(measured.where(~F.col("base_failed")), rules))
