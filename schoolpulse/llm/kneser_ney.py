@@ -1,13 +1,13 @@
 """An interpolated, modified Kneser-Ney language model per language, counted by Spark.
 
 The estimate is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). N-grams run over UTF-8 bytes, so no language needs a tokenizer or spaces between
-its words, and nothing is out of vocabulary. Every n-gram of every text is counted; none is pruned.
+Modeling" (1998). N-grams run over UTF-8 bytes, so no word is out of vocabulary, and a misspelt or
+garbled one costs what its letters cost. Every n-gram of every text is counted; none is pruned.
 
 An n-gram is a long: a set bit that marks its length, then its bytes. The model is a table of
-shards, each with a sorted array of hashes and an array of weights. An n-gram's hash leads to its
-discounted probability, and the hash of a context's complement to the weight of the next lower
-order. N-grams are sharded by the two bytes before their last, so one shard answers a whole back-off.
+shards, each with a sorted array of hashes. An n-gram's hash leads to its adjusted count, and the
+hash of a context's complement to the total count after it and the mass that discounting frees.
+N-grams are sharded by the two bytes before their last, so one shard answers a whole back-off.
 """
 
 from collections.abc import Iterator
@@ -45,6 +45,7 @@ _START = b"\xff"
 # For counts of 1, 2 and more, where the counts of counts allow no estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MAX_PENDING_COUNTS = 1_500_000
+_ARRAYS = ("hashes", "counts", "freed")
 
 
 def language() -> Column:
@@ -54,24 +55,23 @@ def language() -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored tables: highest-order ``counts``, the ``shards``, and their number per language."""
+    """Stored tables: highest-order ``counts``, the ``shards``, and their number per language.
+
+    Set ``leave_one_out`` to score the training texts themselves. Each n-gram is then judged as if
+    that occurrence had not been counted; otherwise noise, being unique, would predict itself.
+    """
 
     counts: DataFrame
     shards: DataFrame
     languages: DataFrame
+    leave_one_out: bool = False
 
     def log_probabilities(self, ngrams: DataFrame) -> DataFrame:
         """``log_p`` of the last byte after the others, for distinct rows of ``lang, ngram``."""
+        leave_one_out = self.leave_one_out
 
         def look_up(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-            ngram, lang = wanted["ngram"].to_numpy(), "".join(wanted["lang"][:1].to_pylist())
-            arrays = [pc.list_flatten(shard[name]).to_numpy() for name in ("hashes", "weights")]
-            probability = np.full(len(ngram), 1 / 256)
-            for order in range(1, ORDER + 1):
-                suffix = ngram % 256**order + 256**order
-                own = _find(*arrays, _hashes(lang, suffix), missing=0)
-                back_off = _find(*arrays, _hashes(lang, ~(suffix >> 8)), missing=1)
-                probability = own + back_off * probability
+            probability = _interpolate(shard, wanted["ngram"].to_numpy(), leave_one_out)
             return wanted.select(["lang", "ngram"]).append_column("log_p", [np.log(probability)])
 
         routed = attach(ngrams, self.languages, "lang", "left").select("lang", "ngram", _shard())
@@ -108,7 +108,8 @@ def train_language_model(
     counts = stored(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
     adjusted = counts.withColumn("order", F.lit(ORDER)).unionByName(stored(_continuations(counts)))
     languages = stored(_discounts(adjusted, ngrams_per_shard))
-    return LanguageModel(counts, stored(_shards(attach(adjusted, languages, "lang"))), languages)
+    shards = attach(_shards(attach(adjusted, languages, "lang")), languages, "lang")
+    return LanguageModel(counts, stored(shards), languages)
 
 
 def score_frequent(
@@ -128,6 +129,26 @@ def score_frequent(
     return sums, rare
 
 
+def _interpolate(
+    shard: pa.Table, ngrams: np.ndarray, left_out: np.ndarray | bool, order: int = ORDER
+) -> np.ndarray:
+    """Probabilities from the last ``order`` bytes. A language without a shard has uniform ones."""
+    if not order or not len(shard):
+        return np.full(len(ngrams), 1 / 256)
+    hashes, counts, freed = (shard[name][0].values.to_numpy() for name in _ARRAYS)
+    discounts = np.array([0, *dict(shard["discounts"][0].as_py())[order]])
+    lang, suffix = shard["lang"][0].as_py(), ngrams % 256**order + 256**order
+    seen = _find(hashes, counts, _hashes(lang, suffix), missing=0)
+    total, mass = _find(hashes, np.stack([counts, freed]), _hashes(lang, ~(suffix >> 8)), missing=0)
+
+    count = np.maximum(seen - left_out, 0)
+    discount = discounts[np.minimum(count, 3)]
+    total, mass = total - seen + count, mass - discounts[np.minimum(seen, 3)] + discount
+    # The shorter n-gram loses a predecessor only if this one is gone altogether.
+    lower = _interpolate(shard, ngrams, (seen > 0) & (count == 0), order - 1)
+    return np.where(total > 0, (count - discount + mass * lower) / np.maximum(total, 1), lower)
+
+
 def _ngrams_by_language(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Each language with its rows, the n-gram ending at each of their bytes, and their bounds."""
     names, padding = batch["lang"].dictionary_encode(), _START * (ORDER - 1)
@@ -214,25 +235,26 @@ def _shards(adjusted: DataFrame) -> DataFrame:
         F.explode(homes).alias("shard"),
     )
     siblings = Window.partitionBy("lang", "shard", context)
-    total = F.sum(count).over(siblings)
-    weighted = placed.repartition("lang", "shard").withColumns(
+    totalled = placed.repartition("lang", "shard").withColumns(
         {
-            "own": (count - discount) / total,
-            "back_off": F.sum(discount).over(siblings) / total,
+            "total": F.sum(count).over(siblings),
+            "freed": F.sum(discount).over(siblings),
             "speaks_for_context": F.col("ngram") == F.min("ngram").over(siblings),
         }
     )
 
-    def entry(value: Column, weight: str) -> Column:
-        return F.struct(F.xxhash64("lang", value).alias("hashes"), F.col(weight).alias("weights"))
+    def entry(key: Column, *figures: Column) -> Column:
+        values = zip((F.xxhash64("lang", key), *figures), _ARRAYS, strict=True)
+        return F.struct(*(value.alias(name) for value, name in values))
 
-    of_context = F.when(F.col("speaks_for_context"), entry(F.bitwise_not(context), "back_off"))
-    entries = F.explode(F.array(entry(F.col("ngram"), "own"), of_context))
+    of_ngram = entry(F.col("ngram"), count, discount)
+    of_context = entry(F.bitwise_not(context), F.col("total"), F.col("freed"))
+    entries = F.explode(F.array(of_ngram, F.when(F.col("speaks_for_context"), of_context)))
     return (
-        weighted.select("lang", "shard", entries.alias("entry"))
+        totalled.select("lang", "shard", entries.alias("entry"))
         .groupBy("lang", "shard")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select("lang", "shard", "entries.hashes", "entries.weights")
+        .select("lang", "shard", *(f"entries.{name}" for name in _ARRAYS))
     )
 
 
@@ -251,4 +273,4 @@ def _find(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: f
     if not len(hashes):
         return np.full(len(wanted), missing, float)
     places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[places] == wanted, values[places], missing)
+    return np.where(hashes[places] == wanted, values[..., places], missing)

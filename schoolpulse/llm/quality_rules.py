@@ -5,10 +5,9 @@ so each language has an upper and a lower bound.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +25,11 @@ from schoolpulse.llm.text_statistics import SYMBOLS, TextStatistics
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Quartiles are exact on a grid of so many steps per unit of log perplexity.
-_GRID = 1000
+_GRID = 200
 
 _MEASURES = (
     "doc_id long, lang string, wording struct<lang: string, low: long, high: int>, "
-    f"{' long, '.join(COUNTS)} long, n_bytes long, frequent_log_p double, rare array<long>"
+    f"{' long, '.join(COUNTS)} long, frequent_log_p double, rare array<long>"
 )
 
 
@@ -53,21 +52,22 @@ def judge_quality(
 ) -> DataFrame:
     """Every row's ``measure_documents`` and its verdict.
 
-    Without a ``model``, one is trained on ``docs`` themselves. It then also learns any junk that is
-    common in them, so a model of trusted text rejects more.
+    Without a ``model``, one is trained on ``docs`` themselves and scores them leaving one out. It
+    also learns any junk that is common in them, so a model of trusted text rejects more.
 
     ``base_failed`` marks too few words or too many repeated ones. The distinct texts that pass set
-    their language's ``min_perplexity`` and ``max_perplexity``, and are ``kept`` if they lie within
-    them or on them. A null or empty text fails. Each row is judged, whatever its id; other columns
+    their language's ``lower_bound`` and ``upper_bound``, and are ``kept`` if they lie between them
+    or on them. A null or empty text fails. Each row is judged, whatever its id; other columns
     are ignored, and no rows give no rows.
     """
+    model = model or replace(train_language_model(docs), leave_one_out=True)
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = measure_documents(docs, model or train_language_model(docs)).withColumn(
+    measured = measure_documents(docs, model).withColumn(
         "base_failed", (n_words < rules.min_words) | repetitive
     )
     bands = stored(perplexity_bands(measured.where(~F.col("base_failed")), rules))
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    in_band = F.col("log_perplexity").between(F.col("lower_bound"), F.col("upper_bound"))
     kept = ~F.col("base_failed") & F.coalesce(in_band, F.lit(False))
     return attach(measured, bands, "lang", "left").withColumn("kept", kept)
 
@@ -75,7 +75,7 @@ def judge_quality(
 def measure_documents(
     docs: DataFrame, model: LanguageModel, max_broadcast: int = MAX_BROADCAST_NGRAMS
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``COUNTS`` and ``perplexity`` per byte, null without text.
+    """Each row's ``doc_id``, ``lang``, ``COUNTS`` and ``log_perplexity`` per word, if it has any.
 
     Texts stay where they are. Their frequent n-grams are scored from a broadcast of at most
     ``max_broadcast``, and the others are sent to the model's shards; the result is the same.
@@ -91,7 +91,6 @@ def measure_documents(
             statistics.count(SYMBOLS),
             statistics.duplicate_lines(),
             statistics.repeated_words(),
-            pc.binary_length(batch["text"]),
             *score_frequent(batch, frequent.value),
         )
 
@@ -106,29 +105,23 @@ def measure_documents(
         rest = model.score_rare(unfinished.dropDuplicates(["wording"]), "wording")
         measured = attach(measured, stored(rest), "wording", "left")
         log_p += F.coalesce("log_p", F.lit(0))
-    perplexity = F.exp(F.try_divide(-log_p, "n_bytes")).alias("perplexity")
-    return measured.select("doc_id", "lang", *COUNTS, perplexity)
+    log_perplexity = F.try_divide(-log_p, "n_words").alias("log_perplexity")
+    return measured.select("doc_id", "lang", *COUNTS, log_perplexity)
 
 
 def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's ``min_perplexity`` and ``max_perplexity``. Copies of a text count once."""
+    """Each language's ``lower_bound`` and ``upper_bound``. Copies of a text count once."""
     step, texts = F.col("step"), F.col("count")
     histogram = (
-        measured.select("lang", "perplexity")
+        measured.select("lang", "log_perplexity")
         .dropna()
         .distinct()
-        .groupBy("lang", F.round(F.log("perplexity") * _GRID).alias("step"))
+        .groupBy("lang", F.round(F.col("log_perplexity") * _GRID).alias("step"))
         .count()
     )
     of_language = Window.partitionBy("lang")
     share = F.sum(texts).over(of_language.orderBy(step)) / F.sum(texts).over(of_language)
     lower, upper = (F.min(F.when(F.col("share") >= q, step / _GRID)) for q in (0.25, 0.75))
     reach = F.greatest(rules.fence * (upper - lower), F.lit(math.log(rules.margin)))
-    return (
-        histogram.withColumn("share", share)
-        .groupBy("lang")
-        .agg(
-            F.exp(lower - reach).alias("min_perplexity"),
-            F.exp(upper + reach).alias("max_perplexity"),
-        )
-    )
+    bounds = (lower - reach).alias("lower_bound"), (upper + reach).alias("upper_bound")
+    return histogram.withColumn("share", share).groupBy("lang").agg(*bounds)

@@ -102,7 +102,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and perplexity, and whether the quality rules keep it."""
     judged = judge_quality(read_table(spark, folder, "documents"))
-    band = ("perplexity", "min_perplexity", "max_perplexity")
+    band = ("log_perplexity", "lower_bound", "upper_bound")
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", *band)
 
 
