@@ -10,6 +10,13 @@ from tests.plans import CLUSTER_SETTINGS
 from tests.rows import write_sources
 
 
+def data_folder(scale):
+    """The sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A small session in a zone far from UTC, so that any reliance on the zone shows."""
@@ -22,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,13 +49,13 @@ def like_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_folder():
     """Several hundred schools."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder():
     """Several thousand schools: enough to assess models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
