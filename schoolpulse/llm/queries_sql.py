@@ -13,7 +13,8 @@ def conversation_digests(turns: str = "conversations") -> str:
     placed AS (
         SELECT *, row_number() OVER (ORDER BY turn NULLS LAST, role, text) AS place FROM filled),
     marked AS (
-        SELECT *, CASE WHEN role = lag(role) OVER (PARTITION BY conv_id, turn // 1024 ORDER BY place)
+        SELECT *, CASE
+            WHEN role = lag(role) OVER (PARTITION BY conv_id, turn // 1024 ORDER BY place)
             THEN length('<|im_sep|>')
             ELSE length('<|im_start|><|im_end|>') + 2 + {_escaped_length("role")}
                 + length(replace(role, chr(10), '<|newline|>')) - length(role) END AS marker_chars
@@ -49,7 +50,8 @@ WITH worded AS (
         list_filter(string_split(concat(text), chr(10)),
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
-single AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+single AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
 windows AS (
     SELECT doc_id, place,
         word || ' ' || lead(word) OVER onwards || ' ' || lead(word, 2) OVER onwards AS phrase
@@ -79,7 +81,8 @@ WITH worded AS (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents),
 items AS (
     SELECT item_id::VARCHAR AS item, {_FOLDED_WORDS} AS words, least(len(words), 10) AS size
     FROM benchmark WHERE size > 0),
-single AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM worded),
+single AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM worded),
 following AS (
     SELECT *, list(word) OVER (
         PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words

@@ -21,7 +21,8 @@ def prose(seed, words=80):
     """Invented words of a few syllables each. Different seeds share no long run of them."""
     choose = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "pé", "du"]
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words))
+    drawn = (choose.choices(syllables, k=choose.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows():
@@ -56,6 +57,16 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
+def edited(text, edits):
+    """Character by character: insertions go before a place, and covered places are left out."""
+    inserted, deleted = [""] * (len(text) + 1), set()
+    for start, end, replacement in sorted(set(edits)):
+        inserted[min(max(start, 0), len(text))] += replacement
+        deleted.update(range(start, end))
+    kept = ["" if place in deleted else char for place, char in enumerate(text)]
+    return "".join(map(str.__add__, inserted, [*kept, ""]))
+
+
 def run_sql(sql, **tables):
     """The result of DuckDB SQL over DataFrames."""
     with duckdb.connect() as connection:

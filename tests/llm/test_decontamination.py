@@ -23,11 +23,13 @@ def test_the_index_finds_what_scanning_finds(alphabet, size):
     choose = random.Random(size)
     text = [choose.randint(1, alphabet) for _ in range(size)]
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda i: ended[i:])
+    in_order = sorted(range(size + 1), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
 
     cut_out = [text[choose.randrange(size) :][: choose.randint(1, 10)] for _ in text[:30]]
     phrases = [*cut_out, *(choose.choices(ended, k=3) for _ in range(30))]
-    found = FMIndex.of(np.array(text)).find(np.concatenate(phrases), offsets(list(map(len, phrases))))
+    bounds = offsets([len(phrase) for phrase in phrases])
+    found = FMIndex.of(np.array(text)).find(np.concatenate(phrases), bounds)
     assert sorted(zip(*found)) == [
         (number, place)
         for number, phrase in enumerate(phrases)

@@ -20,7 +20,7 @@ from tests.rows import dicts, tuples
 def test_segments_give_the_ids_of_whole_texts(spark):
     choose = random.Random(1)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    pieces = [*spaces, *"  \n\n.,!?'\"(s1é🌱\0​᠎", "'ll", "the", "<|endoftext|>", "<|"]
+    pieces = [*spaces, *"  \n\n.,!?'\"(s1é🌱\0\u200b\u180e", "'ll", "the", "<|endoftext|>", "<|"]
     texts = ["".join(choose.choices(pieces, k=choose.randint(0, 14))) for _ in range(4000)]
     encoder, whole = Encoder(share_tokenizer(spark)), tokenizer()
     for batch in ([], [""], texts, texts[::-1]):

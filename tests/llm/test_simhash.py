@@ -76,4 +76,5 @@ def test_one_row_of_each_group_stays(spark, nothing_broadcast):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [key for (key,) in tuples(kept, "doc_id")] == [1, 901, 904, 905, 906, 909, 909, None, None]
+    ids = [key for (key,) in tuples(kept, "doc_id")]
+    assert ids == [1, 901, 904, 905, 906, 909, 909, None, None]

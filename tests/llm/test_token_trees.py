@@ -4,22 +4,12 @@ import random
 
 from schoolpulse.llm.frames import stored
 from schoolpulse.llm.token_trees import apply_edits, build_trees, token_count
-from tests.llm.corpus import documents, odd_rows, prose, table, tokenizer
+from tests.llm.corpus import documents, edited, odd_rows, prose, table, tokenizer
 from tests.rows import dicts, tuples
 
 EDITS = "doc_id long, start long, end long, replacement string"
 
 
-def edited(text, edits):
-    """Character by character: insertions go before a place, and covered places are left out."""
-    inserted, deleted = [""] * (len(text) + 1), set()
-    for start, end, replacement in sorted(set(edits)):
-        inserted[min(max(start, 0), len(text))] += replacement
-        deleted.update(range(start, end))
-    kept = ["" if place in deleted else char for place, char in enumerate(text)]
-    return "".join(map(str.__add__, inserted, [*kept, ""]))
-
-
 def test_counts_and_sums_stay_exact_through_several_generations_of_edits(spark):
     choose, whole = random.Random(3), tokenizer()
     pieces = [*"   \n.,'sé🌱1\N{NO-BREAK SPACE}", "the", "ing", "'ll", "<|endoftext|>"]
