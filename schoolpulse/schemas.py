@@ -69,6 +69,8 @@ SAVED_FILTERS = record(
     tiers=T.ArrayType(STRING),
     search_text=STRING,
 )
+CLASS_ATTENDANCE = record(user_id=LONG, joined_at=TIMESTAMP)
+HOLIDAYS = record(holiday_id=LONG, name=STRING, holiday_date=DATE)
 
 SOURCES = {
     "schools": SCHOOLS,
@@ -79,6 +81,8 @@ SOURCES = {
     "roster_reports": ROSTER_REPORTS,
     "renewal_outcomes": RENEWAL_OUTCOMES,
     "saved_filters": SAVED_FILTERS,
+    "class_attendance": CLASS_ATTENDANCE,
+    "holidays": HOLIDAYS,
 }
 
 # What the daily extraction needs. A source that does not record arrival times will do.
@@ -151,6 +155,25 @@ MART = record(
     renewal_risk_flag=BOOLEAN,
     mart_updated_at=STRING,
 )
+SURVIVORS = record(school_id=LONG, survivor_id=LONG)
+CUSTOMER_MART = record(
+    school_id=LONG,
+    school_name=STRING,
+    npsn=STRING,
+    members=LONG,
+    active_date=TIMESTAMP,
+    expired_date=TIMESTAMP,
+    has_package=BOOLEAN,
+    total_users=LONG,
+    total_real_users=LONG,
+    users_ever_login=LONG,
+    study_hours=DOUBLE,
+    contract_status=STRING,
+    days_to_expire=LONG,
+    engagement_tier=STRING,
+    is_ghost_school=BOOLEAN,
+    churn_risk=STRING,
+)
 ALERTS = record(
     school_id=LONG,
     school_name=STRING,
@@ -166,6 +189,7 @@ ALERTS = record(
 )
 # Stored alerts also carry the two columns that order them.
 ORDERED_ALERTS = record(**columns_of(ALERTS), rule_rank=INT, active_date=TIMESTAMP)
+VIEWS = record(view_name=STRING, folder=STRING, columns=STRING)
 MESSAGE = record(message=STRING)
 RUN_HISTORY = record(
     run_time=STRING, table_name=STRING, row_count=LONG, status=STRING, error=STRING

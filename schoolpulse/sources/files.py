@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from schoolpulse import schemas
 from schoolpulse.functions.timestamps import parse_timestamp
+from schoolpulse.session import literal_rows
+from schoolpulse.sources.folders import Folder
 
 _TIME_TYPES = (T.StringType, T.DateType, T.TimestampNTZType)
 
@@ -58,6 +60,12 @@ class FileSource:
         """A table under its declared schema, without opening a file until it is needed."""
         return self.spark.read.schema(schemas.SOURCES[table]).parquet(self._path(table))
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """An optional table; no rows if the folder lacks it."""
+        if Folder(self.spark, self.folder).holds(f"{table}.parquet"):
+            return self.read(table)
+        return literal_rows(self.spark, [], schemas.SOURCES[table])
+
     def read_checked(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """A table whose stored columns are checked against, and converted to, the declared ones."""
         stored = self.spark.read.parquet(self._path(table))

@@ -151,4 +151,6 @@ def tables(seed=7):
             )
             for key, search in enumerate(searches * 2)
         ],
+        "class_attendance": with_repeats([(user_id(), moment()) for _ in range(600)]),
+        "holidays": [(key, "day off", (day := moment()) and day.date()) for key in range(40)],
     }
