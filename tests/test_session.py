@@ -24,8 +24,9 @@ def test_scratch_folders_and_checkpoints_go_to_the_configured_folder():
 def test_only_a_local_session_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert shared_folder(session_on("local[2]", {})).startswith(str(tmp_path))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_on(master, {}))
 
 
 def test_a_failing_action_lets_the_others_finish(spark):
