@@ -1,48 +1,47 @@
 """Days on which a school's usage collapses or surges against its own normal rhythm.
 
-Usage is the number of distinct active users, which one scripted account cannot inflate. A day's
-expected usage is the product of three things:
-
-* the portfolio's usage that day, which carries weekends, holidays and growth;
-* the school's share of the portfolio over the four weeks before;
-* how the school usually departs from that on this kind of day, a weekday or a holiday.
-
-The gap is scored as a Poisson deviance, scaled down for schools that are erratic anyway.
+Usage is the number of distinct active users, which one scripted account cannot inflate. A school's
+usual usage is its level over the ordinary days of the last eight weeks, times its own weekday
+profile, which leans on the portfolio's while the school has shown little. On a listed holiday that
+is scaled by how far schools in general fall that day, and by how this one fared on past holidays.
+Any other general dip is not excused: it is reported, and marked as portfolio-wide.
+
+Every school is assessed by one rule, over the last day, week and four weeks, so that one too small
+for a single day to mean anything shows over a longer period. The gap is scored as a Poisson
+deviance, scaled down for schools that are erratic anyway. No later day affects a day's verdict.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schoolpulse.functions.timestamps import in_utc, utc_date
+from schoolpulse.functions.timestamps import DAY, in_utc, utc_date
 from schoolpulse.operators.activity import school_days
 from schoolpulse.session import materialize
 
-BASELINE_DAYS = 28
-# A school that is new, or back from a long silence, is assessed once it has this much baseline.
-MIN_BASELINE_DAYS = 22
-# A day is a holiday if the portfolio's usage is under this share of the same weekday's median
-# over the surrounding weeks.
-HOLIDAY_SHARE = 0.6
-SURROUNDING_WEEKS = 4
-# A school's own rhythm takes over from the portfolio's as it gathers this many expected users.
-RHYTHM_PRIOR_USERS = 20.0
+BASELINE_WEEKS = 8
+BASELINE_DAYS = 7 * BASELINE_WEEKS
+# A new school is assessed once it has been followed for this many ordinary days.
+MIN_BASELINE_DAYS = 21
+PERIODS = (1, 7, 28)
+# A school's own weekday and holiday rhythms take over as it gathers this many expected users.
+WEEKDAY_PRIOR_USERS, HOLIDAY_PRIOR_USERS = 10.0, 3.0
+# No school counts for more than this many times its usual usage in a day's general share.
+MAX_VOTE = 4.0
 # No single day counts as more erratic than this when a school's usual scatter is measured.
 MAX_USUAL_DEVIANCE = 9.0
 
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What a day must show to be flagged."""
+    """What a period must show to be flagged."""
 
     # Standard deviations from the expected usage.
-    min_score: float = 3.5
+    min_score: float = 4.0
     # Times more, or less, than the expected usage.
     min_ratio: float = 2.0
-    # Users, either seen or expected. Schools that never see this many on a day are not assessed.
-    min_users: int = 5
 
 
 DEFAULT_SENSITIVITY = Sensitivity()
@@ -52,58 +51,79 @@ def usage_anomalies(
     schools: DataFrame,
     users: DataFrame,
     activity: DataFrame,
+    holidays: DataFrame,
     as_of: datetime,
     sensitivity: Sensitivity = DEFAULT_SENSITIVITY,
 ) -> DataFrame:
-    """One row per kept school and complete UTC day with a ``collapse`` or a ``surge``."""
+    """One row per kept school and complete UTC day on which a ``collapse`` or ``surge`` shows.
+
+    ``period_days`` is the shortest period ending that day in which it does, and the user figures
+    are summed over its days. A longer period is not reported if a day within it was flagged.
+    """
+    last_day = in_utc(as_of).date() - DAY
     days = materialize(
         school_days(users, activity)
-        .where(F.col("day") < in_utc(as_of).date())
+        .where(F.col("day") <= last_day)
         .select("school_id", "day", "active_users")
     )
-    # One row per calendar day.
-    calendar = F.broadcast(_calendar(days))
-    followed = _with_silent_days(days, sensitivity.min_users).join(calendar, "day")
-    scored = _with_score(_with_expectation(followed))
-
-    seen, expected = F.col("active_users"), F.col("expected_users")
-    higher, lower = F.greatest(seen, expected), F.least(seen, expected)
-    flagged = scored.where(
-        (F.abs("score") >= sensitivity.min_score)
-        & (higher >= lower * sensitivity.min_ratio)
-        & (higher >= sensitivity.min_users)
-    )
+    # Both broadcasts have one row per calendar day.
+    calendar = F.broadcast(_calendar(days, holidays, last_day))
+    usual = materialize(_with_usual(_with_silent_days(days, last_day).join(calendar, "day")))
+    expected = _with_expectation(usual.join(F.broadcast(_general_shares(usual)), "day"))
+
+    found = F.col("found")
     under_contract = F.col("day").between(utc_date("active_date"), utc_date("expired_date"))
-    return flagged.join(schools, "school_id").select(
-        "school_id",
-        "school_name",
-        F.col("day").alias("activity_date"),
-        "day_kind",
-        F.when(seen < expected, "collapse").otherwise("surge").alias("anomaly"),
-        seen,
-        F.round(expected, 2).alias("expected_users"),
-        F.round("score", 2).alias("score"),
-        under_contract.eqNullSafe(True).alias("under_contract"),
+    is_general = ~F.col("is_holiday") & _far_apart(F.col("general_share"), F.lit(1), sensitivity)
+    return (
+        _findings(expected, sensitivity)
+        .join(schools, "school_id")
+        .select(
+            "school_id",
+            "school_name",
+            F.col("day").alias("activity_date"),
+            "is_holiday",
+            F.when(found.score < 0, "collapse").otherwise("surge").alias("anomaly"),
+            "found.*",
+            is_general.alias("portfolio_wide"),
+            under_contract.eqNullSafe(True).alias("under_contract"),
+        )
     )
 
 
-def _calendar(days: DataFrame) -> DataFrame:
-    """The portfolio's usage and the kind of each day on which anybody was active."""
-    weekday, reach = F.date_format("day", "EEEE"), SURROUNDING_WEEKS * 7
-    around = Window.partitionBy(weekday).orderBy(F.unix_date("day")).rangeBetween(-reach, reach)
-    normal = F.percentile("portfolio_users", 0.5).over(around)
-    kind = F.when(F.col("portfolio_users") < normal * HOLIDAY_SHARE, "Holiday").otherwise(weekday)
-    usage = days.groupBy("day").agg(F.sum("active_users").alias("portfolio_users"))
-    return usage.withColumn("day_kind", kind)
+def _in_time(*keys: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("day")
+
+
+def _running(value: Column, window: WindowSpec, back: int = 1) -> Column:
+    """The sum up to ``back`` rows ago. A difference of two costs less than a sliding sum."""
+    return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -back)))
+
+
+def _calendar(days: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame:
+    """Every day since the first activity, with its weekday's recent share of an average day."""
+    usage = days.groupBy("day").agg(F.sum("active_users").alias("users"))
+    listed = holidays.select(F.col("holiday_date").alias("day"), F.lit(True).alias("listed"))
+    ordinary = F.when(F.isnull("listed"), F.zeroifnull("users"))
+    same_weekday = F.avg(ordinary).over(_in_time(F.weekday("day")).rowsBetween(-BASELINE_WEEKS, -1))
+    any_day = F.avg(ordinary).over(_in_time().rowsBetween(-BASELINE_DAYS, -1))
+    return (
+        usage.agg(F.explode(F.sequence(F.min("day"), F.lit(last_day))).alias("day"))
+        .join(usage, "day", "left")
+        .join(listed.distinct(), "day", "left")
+        .select(
+            "day",
+            F.isnotnull("listed").alias("is_holiday"),
+            F.coalesce(F.try_divide(same_weekday, any_day), F.lit(1.0)).alias("weekday_share"),
+        )
+    )
 
 
-def _with_silent_days(days: DataFrame, min_users: int) -> DataFrame:
+def _with_silent_days(days: DataFrame, last_day: date) -> DataFrame:
     """Add days without users for as long after any activity as a baseline remembers it."""
-    school, day = Window.partitionBy("school_id"), F.col("day")
-    last_silent = F.least(F.lead(day).over(school.orderBy(day)) - 1, day + BASELINE_DAYS)
+    day = F.col("day")
+    before_next = F.lead(day).over(_in_time("school_id")) - 1
     return (
-        days.withColumns({"peak": F.max("active_users").over(school), "last_silent": last_silent})
-        .where(F.col("peak") >= min_users)
+        days.withColumn("last_silent", F.least(before_next, day + BASELINE_DAYS, F.lit(last_day)))
         .withColumn("on", F.explode(F.sequence(day, "last_silent")))
         .select(
             "school_id",
@@ -113,29 +133,95 @@ def _with_silent_days(days: DataFrame, min_users: int) -> DataFrame:
     )
 
 
+def _with_usual(days: DataFrame) -> DataFrame:
+    """The days that have a baseline behind them, with the ``usual`` users of an ordinary one."""
+    school, weekday = _in_time("school_id"), _in_time("school_id", F.weekday("day"))
+    # A surge enters the baseline only in part, or ordinary days after it would look like collapses.
+    ceiling = 2 * F.max("active_users").over(weekday.rowsBetween(-BASELINE_WEEKS, -1)) + 3
+    ordinary = F.when(~F.col("is_holiday"), F.least("active_users", ceiling))
+
+    def baseline(window: WindowSpec, rows: int) -> list[Column]:
+        values = F.col("ordinary"), F.isnotnull("ordinary").cast("int")
+        return [_running(value, window) - _running(value, window, rows + 1) for value in values]
+
+    users, followed = baseline(school, BASELINE_DAYS)
+    weekday_users, weekdays = baseline(weekday, BASELINE_WEEKS)
+    level, prior = F.try_divide(users, followed), WEEKDAY_PRIOR_USERS
+    profile = (weekday_users + prior * F.col("weekday_share")) / (weekdays * level + prior)
+    usual = F.when(followed >= MIN_BASELINE_DAYS, level * profile).alias("usual")
+    return (
+        days.withColumn("ordinary", ordinary)
+        .select("school_id", "day", "is_holiday", "active_users", usual)
+        .where(F.isnotnull("usual"))
+    )
+
+
+def _general_shares(days: DataFrame) -> DataFrame:
+    """Each day's usage as a share of the usual. Each school has one bounded vote in it."""
+    seen, usual = (F.col(name) / (1 + F.col("usual")) for name in ("active_users", "usual"))
+    votes = F.sum(F.least(seen, F.lit(MAX_VOTE)))
+    share = F.coalesce(F.try_divide(votes, F.sum(usual)), F.lit(1.0))
+    return days.groupBy("day").agg(share.alias("general_share"))
+
+
 def _with_expectation(days: DataFrame) -> DataFrame:
-    """Add ``expected_users`` to the days that have a baseline behind them."""
-    in_time = Window.partitionBy("school_id").orderBy(F.unix_date("day"))
-    baseline = in_time.rangeBetween(-BASELINE_DAYS, -1)
-    share = F.sum("active_users").over(baseline) / F.sum("portfolio_users").over(baseline)
-    followed_for = F.datediff("day", F.min("day").over(baseline))
-    typical = days.withColumns(
-        {"typical": share * F.col("portfolio_users"), "followed_for": followed_for}
-    ).where((F.col("followed_for") >= MIN_BASELINE_DAYS) & (F.col("typical") > 0))
-
-    # Each day is left out of the rhythm that it is assessed by.
-    same_kind = Window.partitionBy("school_id", "day_kind")
-    seen, usual = (
-        F.sum(name).over(same_kind) - F.col(name) + RHYTHM_PRIOR_USERS
-        for name in ("active_users", "typical")
+    """Add ``expected`` users, and the ``doubt`` (a variance) that comes of few past holidays."""
+    holiday, general = F.col("is_holiday"), F.col("usual") * F.col("general_share")
+    seen, foreseen = (
+        _running(F.when(holiday, value), _in_time("school_id")) + HOLIDAY_PRIOR_USERS
+        for value in (F.col("active_users"), general)
+    )
+    on_holiday = general * seen / foreseen
+    return days.withColumns(
+        {
+            "expected": F.when(holiday, on_holiday).otherwise(F.col("usual")),
+            "doubt": F.when(holiday, on_holiday * on_holiday / seen).otherwise(0.0),
+        }
+    )
+
+
+def _findings(days: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The days to report, with the figures of their shortest flagged period in ``found``."""
+    school = _in_time("school_id")
+
+    def summed(length: int) -> Column:
+        sums = (
+            (_running(F.col(name), school, 0) - _running(F.col(name), school, length)).alias(name)
+            for name in ("active_users", "expected", "doubt")
+        )
+        return F.struct(*sums)
+
+    def deviance(length: int) -> Column:
+        period = F.col(f"last_{length}")
+        # Half a user on both sides keeps one visit to an idle school from being infinitely odd.
+        seen, expected = period.active_users + 0.5, period.expected + 0.5
+        poisson = F.abs(2 * (seen * F.log(seen / expected) - seen + expected))
+        return poisson / (1 + period.doubt / expected)
+
+    def finding(length: int) -> Column:
+        period, gap = F.col(f"last_{length}"), F.col(f"deviance_{length}")
+        earlier = school.rowsBetween(Window.unboundedPreceding, -length)
+        scatter = F.avg(F.least(gap, F.lit(MAX_USUAL_DEVIANCE))).over(earlier)
+        size = F.sqrt(gap / F.greatest(scatter, F.lit(1.0)))
+        figures = F.struct(
+            F.lit(length).alias("period_days"),
+            period.active_users.alias("active_users"),
+            F.round(period.expected, 2).alias("expected_users"),
+            F.round(F.signum(period.active_users - period.expected) * size, 2).alias("score"),
+        )
+        is_large = _far_apart(period.active_users, period.expected, sensitivity)
+        return F.when(is_large & (size >= sensitivity.min_score), figures)
+
+    flagged_on = F.when(F.isnotnull("found"), F.col("day"))
+    last_flagged = F.max(flagged_on).over(school.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        days.withColumns({f"last_{length}": summed(length) for length in PERIODS})
+        .withColumns({f"deviance_{length}": deviance(length) for length in PERIODS})
+        .withColumn("found", F.coalesce(*map(finding, PERIODS)))
+        .withColumn("is_known", F.datediff("day", last_flagged) < F.col("found.period_days"))
+        .where(F.isnotnull("found") & ~F.col("is_known").eqNullSafe(True))
     )
-    return typical.withColumn("expected_users", F.col("typical") * seen / usual)
 
 
-def _with_score(days: DataFrame) -> DataFrame:
-    seen, expected, deviance = F.col("active_users"), F.col("expected_users"), F.col("deviance")
-    surprise = F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    capped = F.least(deviance, F.lit(MAX_USUAL_DEVIANCE))
-    usual = F.greatest(F.avg(capped).over(Window.partitionBy("school_id")), F.lit(1.0))
-    measured = days.withColumn("deviance", F.greatest(2 * (surprise - seen + expected), F.lit(0.0)))
-    return measured.withColumn("score", F.signum(seen - expected) * F.sqrt(deviance / usual))
+def _far_apart(seen: Column, expected: Column, sensitivity: Sensitivity) -> Column:
+    return F.greatest(seen, expected) >= F.least(seen, expected) * sensitivity.min_ratio

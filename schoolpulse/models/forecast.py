@@ -27,11 +27,9 @@ Season = Mapping[int, float]
 WEEK = timedelta(weeks=1)
 HISTORY_WEEKS = 12
 YEAR_WEEKS = 52
-# A week is a holiday if the portfolio's users fall below this share of the weeks around it.
-HOLIDAY_SHARE = 0.8
 SURROUNDING_WEEKS = 4
-# Fewer weekly users than this are too noisy to tell a holiday from chance.
-MIN_CALENDAR_USERS = 100
+# Added to a week's users and to the normal, so that a dip among few users counts for little.
+SEASON_PRIOR_USERS = 25
 
 DISCOUNTS = (0.6, 0.7, 0.8, 0.9, 1.0)
 DEDUCTIONS = (0.0, 0.5, 1.0, 2.0, 3.0)
@@ -42,7 +40,7 @@ def forecast_study_volume(
 ) -> DataFrame:
     """``horizon`` weekly forecasts from the UTC day ``cutoff``, for recently active schools."""
     weeks = materialize(_school_weeks(users, study, cutoff))
-    season = _season(dict(weeks.groupBy("week").sum("users").collect()), horizon)
+    season = weekly_season(dict(weeks.groupBy("week").sum("users").collect()), horizon)
     schools = (
         weeks.where(F.col("week") >= -HISTORY_WEEKS - horizon)
         .groupBy("school_id")
@@ -80,15 +78,14 @@ def _school_weeks(users: DataFrame, study: DataFrame, cutoff: date) -> DataFrame
     )
 
 
-def _season(weekly_users: Mapping[int, int], horizon: int) -> Season:
-    """Each week as a fraction of a normal one. Coming weeks repeat those a year before."""
+def weekly_season(weekly_users: Mapping[int, int], horizon: int) -> Season:
+    """Each week as a fraction, at most 1, of those around it. Coming weeks repeat last year's."""
     known = range(-YEAR_WEEKS - SURROUNDING_WEEKS, 0)
+    users = {week: weekly_users.get(week, 0) + SEASON_PRIOR_USERS for week in known}
     season = {}
     for week in known:
-        around = (other for other in known if abs(other - week) <= SURROUNDING_WEEKS)
-        normal = median(weekly_users.get(other, 0) for other in around)
-        share = weekly_users.get(week, 1) / normal if normal >= MIN_CALENDAR_USERS else 1.0
-        season[week] = share if share < HOLIDAY_SHARE else 1.0
+        normal = median(users[other] for other in known if abs(other - week) <= SURROUNDING_WEEKS)
+        season[week] = min(users[week] / normal, 1.0)
     return season | {week: season[week - YEAR_WEEKS] for week in range(horizon)}
 
 

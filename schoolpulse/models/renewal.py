@@ -18,19 +18,19 @@ from schoolpulse.functions.timestamps import instant, utc_date
 from schoolpulse.models import classifier
 from schoolpulse.operators.activity import school_days, totals_before
 from schoolpulse.operators.ordering import number_rows
-from schoolpulse.operators.rollups import school_users
+from schoolpulse.operators.rollups import login_rollup, school_users
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.rules import DEFAULT_RULES, DEGREE_LABELS, OTHER_DEGREE, Rules
 
-_LOGIN_COUNTS = ("month_logins", "quarter_logins", "quarter_days", "lifetime_logins")
+_LOGIN_COUNTS = ("month_logins", "quarter_logins", "lifetime_logins")
 
 # The model's features, grouped into the factors that an account manager is told about. Features
 # that move together share a factor: apart, their weights offset each other and would mislead.
 FACTORS = {
-    "logins": ("login_idleness", *_LOGIN_COUNTS),
+    "logins": ("login_idleness", "quarter_days", *_LOGIN_COUNTS),
     "study": ("study_idleness", "quarter_lessons"),
     "accounts": ("accounts", "dummy_share", "teacher_share"),
-    "tenure": ("tenure",),
+    "tenure": ("tenure", "start_unknown"),
     "school_type": ("is_state", "is_private"),
     "education_level": tuple(f"degree_{degree_id}" for degree_id in DEGREE_LABELS),
 }
@@ -38,6 +38,10 @@ FEATURES = tuple(feature for features in FACTORS.values() for feature in feature
 
 MONTH_DAYS, QUARTER_DAYS = 30, 90
 LONGEST_IDLE_DAYS, LONGEST_TENURE_DAYS = 365, 3650
+# Stands in for the tenure of a school whose start is unknown.
+TYPICAL_TENURE_DAYS = 730
+# Usage is counted per so many real accounts, so that it does not stand in for a school's size.
+ACCOUNTS_PER_UNIT = 10
 
 
 def term_features(
@@ -49,7 +53,8 @@ def term_features(
 ) -> DataFrame:
     """``terms``, which has ``school_id`` and ``term_end``, with the ``FEATURES`` as of each end.
 
-    A term of an unknown school gets the features of a school about which nothing is known.
+    The struct ``usage`` has the plain counts that explanations quote. A term of an unknown school
+    gets the features of a school about which nothing is known.
     """
     dated = terms.withColumn("term_day", utc_date("term_end"))
     term_days = dated.select("school_id", "term_day").dropna().distinct()
@@ -73,6 +78,7 @@ def term_features(
     described = lookup_join(dated, facts, ["school_id", "term_day"], "left")
     return described.select(
         *terms.columns,
+        F.struct("quarter_logins", "lifetime_logins", "quarter_lessons").alias("usage"),
         *(F.zeroifnull(value.cast("double")).alias(name) for name, value in _features().items()),
     )
 
@@ -112,16 +118,23 @@ def _features() -> dict[str, Column]:
     def idleness(last: str) -> Column:
         return F.log1p(F.least(F.datediff("term_day", last) - 1, F.lit(LONGEST_IDLE_DAYS)))
 
-    tenure = F.greatest(F.datediff("term_day", utc_date("active_date")), F.lit(0))
+    def per_account(count: str) -> Column:
+        real_accounts = F.greatest(F.col("users") - F.col("dummies"), F.lit(1))
+        return F.log1p(ACCOUNTS_PER_UNIT * F.col(count) / real_accounts)
+
+    days = F.coalesce(F.datediff("term_day", utc_date("active_date")), F.lit(TYPICAL_TENURE_DAYS))
+    tenure = F.greatest(days, F.lit(0))
     return {
         "login_idleness": idleness("last_login"),
-        **{count: F.log1p(count) for count in _LOGIN_COUNTS},
+        "quarter_days": F.log1p("quarter_days"),
+        **{count: per_account(count) for count in _LOGIN_COUNTS},
         "study_idleness": idleness("last_lesson"),
-        "quarter_lessons": F.log1p("quarter_lessons"),
+        "quarter_lessons": per_account("quarter_lessons"),
         "accounts": F.log1p("users"),
         "dummy_share": F.col("dummies") / F.col("users"),
         "teacher_share": F.col("teachers") / F.col("users"),
         "tenure": F.log1p(F.least(tenure, F.lit(LONGEST_TENURE_DAYS))),
+        "start_unknown": F.isnull("active_date"),
         "is_state": F.col("school_type") == "B2G",
         "is_private": F.col("school_type") == "B2B",
         **{f"degree_{degree_id}": F.col("degree_id") == degree_id for degree_id in DEGREE_LABELS},
@@ -139,13 +152,11 @@ def predict(model: LogisticRegressionModel, terms: DataFrame) -> DataFrame:
     return classifier.predict(model, terms, FEATURES, "renew_probability")
 
 
-def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int = 3) -> DataFrame:
-    """For each described school, the factors that most lower its chance of renewal.
+def with_effects(model: LogisticRegressionModel, terms: DataFrame) -> DataFrame:
+    """Predicted terms with the ``effects`` of all factors, the most harmful first.
 
-    ``log_odds_effect`` is what a factor adds compared with the average school in ``terms``. The
-    model is linear, so the effects of all factors add up exactly. ``probability_if_average`` is
-    the chance with that one factor brought to the average, and ``evidence`` says in words where
-    the school stands. A school against which nothing counts has one row without a factor.
+    An effect is what a factor adds to the log-odds compared with the average school in ``terms``.
+    The model is linear, so the effects add up to the whole difference from that school.
     """
     weights = dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True))
     average = terms.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in FEATURES)).first()
@@ -155,11 +166,21 @@ def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int
         rounded = F.round(size, classifier.PROBABILITY_DECIMALS)
         return F.struct(rounded.alias("effect"), F.lit(factor).alias("factor"))
 
-    harmful = F.filter(F.sort_array(F.array(*map(effect, FACTORS))), lambda one: one.effect < 0)
+    return predict(model, terms).withColumn("effects", F.sort_array(F.array(*map(effect, FACTORS))))
+
+
+def explain(model: LogisticRegressionModel, terms: DataFrame, factors_shown: int = 3) -> DataFrame:
+    """For each described school, the factors that most lower its chance of renewal.
+
+    ``log_odds_effect`` is that of ``with_effects``. ``probability_if_average`` is the chance with
+    that one factor brought to the average, and ``evidence`` says in words where the school stands.
+    A school against which nothing counts has one row without a factor.
+    """
+    harmful = F.filter("effects", lambda one: one.effect < 0)
     chance, found = F.col("renew_probability"), F.col("found")
     if_average = chance / (chance + (1 - chance) * F.exp(found.effect))
     return (
-        predict(model, terms)
+        with_effects(model, terms)
         .select("*", F.posexplode_outer(F.slice(harmful, 1, factors_shown)).alias("index", "found"))
         .select(
             "school_id",
@@ -184,19 +205,20 @@ def _evidence() -> dict[str, Column]:
         long_ago = count(idleness) == LONGEST_IDLE_DAYS
         return F.when(long_ago, f"No {event} in the last year").otherwise(recent)
 
+    at_least = F.when(count("tenure") == LONGEST_TENURE_DAYS, "at least ").otherwise("")
     types = [(F.col("is_state") > 0, "State school"), (F.col("is_private") > 0, "Private school")]
     levels = ((F.col(f"degree_{key}") > 0, label) for key, label in DEGREE_LABELS.items())
     return {
         "logins": F.format_string(
             f"%s; %d in the last {QUARTER_DAYS} days, %d in all",
             last("login", "login_idleness"),
-            count("quarter_logins"),
-            count("lifetime_logins"),
+            F.zeroifnull("usage.quarter_logins"),
+            F.zeroifnull("usage.lifetime_logins"),
         ),
         "study": F.format_string(
             f"%s; %d in the last {QUARTER_DAYS} days",
             last("study record", "study_idleness"),
-            count("quarter_lessons"),
+            F.zeroifnull("usage.quarter_lessons"),
         ),
         "accounts": F.format_string(
             "%d account(s), %.0f%% placeholders and %.0f%% teachers",
@@ -204,20 +226,32 @@ def _evidence() -> dict[str, Column]:
             F.col("dummy_share") * 100,
             F.col("teacher_share") * 100,
         ),
-        "tenure": F.format_string("Customer for %d day(s)", count("tenure")),
+        "tenure": F.when(F.col("start_unknown") > 0, "Start of the contract unknown").otherwise(
+            F.format_string("Customer for %s%d day(s)", at_least, count("tenure"))
+        ),
         "school_type": first_match(types, "Business type unknown"),
         "education_level": F.concat(F.lit("Level "), first_match(levels, OTHER_DEGREE)),
     }
 
 
-def worklist(predicted: DataFrame, mart: DataFrame) -> DataFrame:
-    """The contracts that end soon, numbered by the users expected to be lost with them."""
-    chances = predicted.select("school_id", "renew_probability")
-    at_risk = (1 - F.col("renew_probability")) * F.col("users_ever_login")
+def worklist(
+    predicted: DataFrame, mart: DataFrame, users: DataFrame, logins: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The contracts that end soon, numbered by the users expected to be lost with them.
+
+    The mart voids all of a school's logins for one that is dated in the future. Here only that one
+    is left out, as a large school is the likeliest to have a device with a wrong clock.
+    """
+    is_future = (F.col("last_active") > instant(as_of)).eqNullSafe(True)
+    logged_in = login_rollup(users, logins.where(~is_future)).select("school_id", "users_tracked")
+    at_stake, chance = F.zeroifnull("users_tracked"), F.col("renew_probability")
+    contract = ["school_id", "school_name", "days_to_expire", "churn_risk"]
     due = (
         mart.where("renewal_risk_flag")
-        .select("school_id", "school_name", "days_to_expire", "churn_risk", "users_ever_login")
-        .join(chances, "school_id")
-        .withColumn("users_at_risk", F.round(at_risk, 2))
+        .select(*contract)
+        .join(logged_in, "school_id", "left")
+        .join(predicted.select("school_id", chance), "school_id")
+        .select(*contract, at_stake.alias("users_with_logins"), chance)
+        .withColumn("users_at_risk", F.round((1 - chance) * F.col("users_with_logins"), 2))
     )
     return number_rows(due, [-F.col("users_at_risk"), "days_to_expire", "school_id"])

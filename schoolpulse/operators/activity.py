@@ -27,6 +27,12 @@ def activity_log(logins: DataFrame, study: DataFrame, until: datetime | None = N
     return records.where(at.isNotNull() if until is None else at <= instant(until))
 
 
+def attendance_log(attendance: DataFrame) -> DataFrame:
+    """The dated joins of live classes as an activity log of their own, each like a login."""
+    joins = attendance.select("user_id", F.col("joined_at").alias("at"))
+    return joins.where(F.isnotnull("at")).withColumn("is_login", F.lit(True))
+
+
 def user_days(activity: DataFrame) -> DataFrame:
     """The number of ``logins`` and ``lessons`` (study records) per user and UTC ``day``."""
     return activity.groupBy("user_id", utc_date("at").alias("day")).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from schoolpulse.functions.timestamps import DAY, instant
 from schoolpulse.models import anomalies, classifier, dropout, forecast, renewal, segments
+from schoolpulse.operators.activity import attendance_log
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
 from schoolpulse.session import materialize, scratch_folder
@@ -56,7 +57,9 @@ def churn_explanations(spark: SparkSession, folder: str, as_of: datetime = CLOCK
 def renewal_worklist(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Whom to call first: the contracts that end soon, by the users expected to be lost."""
     tables = Portfolio(spark, folder, as_of)
-    return renewal.worklist(renewal.predict(*_present_outlook(tables)), tables.scored())
+    predicted = renewal.predict(*_present_outlook(tables))
+    users, logins = tables["app_users"], tables["login_records"]
+    return renewal.worklist(predicted, tables.scored(), users, logins, as_of)
 
 
 def user_dropout_model(
@@ -91,8 +94,20 @@ def study_volume_forecast(
     return forecast.forecast_study_volume(tables["app_users"], tables["study_records"], cutoff)
 
 
+def _anomalies(tables: Portfolio, activity: DataFrame) -> DataFrame:
+    schools, holidays = tables.kept_schools(), tables.source.read_or_empty("holidays")
+    return anomalies.usage_anomalies(schools, tables["app_users"], activity, holidays, tables.as_of)
+
+
 def usage_anomaly_alerts(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Days on which a school's usage collapsed or surged against its weekly and holiday rhythm."""
     tables = Portfolio(spark, folder, as_of)
-    schools, users = tables.kept_schools(), tables["app_users"]
-    return anomalies.usage_anomalies(schools, users, tables.activity(), as_of)
+    return _anomalies(tables, tables.activity())
+
+
+def attendance_anomaly_alerts(
+    spark: SparkSession, folder: str, as_of: datetime = CLOCK
+) -> DataFrame:
+    """Days on which far fewer, or far more, users joined a school's live classes than usual."""
+    tables = Portfolio(spark, folder, as_of)
+    return _anomalies(tables, attendance_log(tables["class_attendance"]))

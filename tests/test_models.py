@@ -7,10 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from schoolpulse.models import renewal
+from schoolpulse.models.forecast import weekly_season
 from schoolpulse.queries import predictions
-from schoolpulse.queries.portfolio import CLOCK
+from schoolpulse.queries.portfolio import CLOCK, Portfolio
 from schoolpulse.queries.schools_sql import SCHOOL_MART, utc
 from schoolpulse.queries.usage_sql import DATED_ACTIVITY
+from schoolpulse.session import materialize
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import DAY, HOUR, at, dicts, school, tuples, user, write_sources
@@ -98,15 +101,18 @@ def test_segments_are_tight_and_all_used(spark, large_folder):
     assert ((points - means[schools.segment]) ** 2).sum() < 0.25 * (points**2).sum()
 
 
-def test_fewer_kinds_of_school_than_segments(spark, tmp_path):
+def test_fewer_kinds_of_school_than_segments_and_their_stored_profiles(spark, tmp_path):
     folder = write_sources(
         tmp_path,
         schools=[school(key) for key in (1, 2, 3)],
         app_users=[user(7, 3)],
         login_records=[(7, CLOCK)],
     )
-    segmented = predictions.school_usage_segments(spark, folder)
+    segmented = predictions.school_usage_segments(spark, folder, into=f"{tmp_path}/profiles")
     assert tuples(segmented, "school_id", "segment") == [(1, 0), (2, 0), (3, 1)]
+    profiles = spark.read.parquet(f"{tmp_path}/profiles/*")
+    assert profiles.columns == ["segment", "schools", "log_users", "log_hours", "idle_days"]
+    assert tuples(profiles) == [(0, 2, 0, 0, 365), (1, 1, pytest.approx(np.log(2)), 0, 0)]
 
 
 @pytest.mark.parametrize(
@@ -199,27 +205,48 @@ def test_worklist_puts_the_largest_expected_loss_first(spark, tmp_path):
     assert tuples(worklist, "position", "school_id", "users_at_risk") == expected
 
 
-def test_anomalies_are_the_planted_days_and_not_weekends_or_holidays(spark, tmp_path):
-    """All schools rest at weekends and for one week; school 3 always works on Saturdays."""
-    chance, first_day = random.Random(8), at("2025-09-01")
-    collapse, surge, holiday = (1, 100), (2, 132), range(112, 119)
-    logins = []
-    for school_id in range(1, 9):
-        for day in range(180):
-            resting = day in holiday or day % 7 > (5 if school_id == 3 else 4)
-            present = chance.randint(2, 4) if resting else chance.randint(26, 34)
-            present = {collapse: 0, surge: 45}.get((school_id, day), present)
-            moment = first_day + day * DAY + 3 * HOUR
-            logins += [(school_id * 100 + pupil, moment) for pupil in range(present)]
-    scripted_account = [(400, first_day + 60 * DAY + 3 * HOUR)] * 5000
+def test_one_future_login_does_not_sink_the_largest_school_in_the_worklist(spark, tmp_path):
     folder = write_sources(
         tmp_path,
-        schools=[school(key) for key in range(1, 9)],
-        app_users=[user(key, key // 100) for key in range(100, 900)],
-        login_records=logins + scripted_account,
+        schools=[school(key, expired_date=CLOCK + key * DAY) for key in (1, 2)],
+        app_users=[user(0, 1), *(user(key, 2) for key in range(1, 6))],
+        login_records=[*((key, CLOCK) for key in range(5)), (5, CLOCK + HOUR)],
     )
-    found = predictions.usage_anomaly_alerts(spark, folder)
-    assert tuples(found, "school_id", "activity_date", "anomaly", "active_users") == [
-        (1, (first_day + 100 * DAY).date(), "collapse", 0),
-        (2, (first_day + 132 * DAY).date(), "surge", 45),
-    ]
+    worklist = predictions.renewal_worklist(spark, folder)
+    assert tuples(worklist, "position", "school_id", "users_with_logins") == [(1, 2, 4), (2, 1, 1)]
+
+
+def test_an_unknown_start_is_called_unknown_and_all_effects_add_up(spark, tmp_path):
+    chance, keys = random.Random(9), range(1, 301)
+    starts = {key: None if key % 3 == 0 else CLOCK - 5 * key * DAY for key in keys}
+    folder = write_sources(
+        tmp_path,
+        schools=[school(key, active_date=start) for key, start in starts.items()],
+        app_users=[user(key, key) for key in keys],
+        login_records=[(key, CLOCK - key * DAY) for key in keys],
+        renewal_outcomes=[
+            (key, key, CLOCK - DAY, chance.random() < (0.8 if starts[key] else 0.2)) for key in keys
+        ],
+    )
+    tables = Portfolio(spark, folder)
+    inputs = (tables[name] for name in ("renewal_outcomes", "schools", "app_users"))
+    terms = materialize(renewal.term_features(*inputs, tables.activity()))
+    model = renewal.train(terms, CLOCK, f"{tmp_path}/model")
+
+    blamed = renewal.explain(model, terms).where("factor = 'tenure' AND school_id % 3 = 0")
+    assert tuples(blamed, "evidence") == [("Start of the contract unknown",)] * 100
+
+    rows = pandas(renewal.with_effects(model, terms))
+    log_odds = np.log(rows.renew_probability / (1 - rows.renew_probability))
+    sums = [sum(one["effect"] for one in effects) for effects in rows.effects]
+    assert sums == pytest.approx(list(log_odds - log_odds.mean()), abs=1e-4)
+
+
+def test_a_holiday_counts_for_more_the_more_users_show_it():
+    def holiday_factor(users):
+        weeks = dict.fromkeys(range(-60, 0), 2 * users) | {-3: users}
+        return weekly_season(weeks, horizon=4)[-3]
+
+    factors = [holiday_factor(users) for users in range(1000)]
+    assert (factors[0], round(factors[-1], 1)) == (1, 0.5)
+    assert all(0 < step < 0.04 for step in -np.diff(factors))

@@ -39,6 +39,7 @@ SQL = {
 WITHOUT_SQL = {
     "approx_active_users",
     "approx_duration_quantiles",
+    "attendance_anomaly_alerts",
     "churn_explanations",
     "daily_message",
     "extract_to_lake",
