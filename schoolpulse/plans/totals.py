@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.session import cached
-from schoolpulse.sources.tables import Batch, KeyedTable
+from schoolpulse.sources.tables import Batch, DatedTable, KeyedTable
 
 Combine = Callable[[Column, Column], Column]
+Totals = KeyedTable | DatedTable
 
 # Keys are a few ids and dates, so this many come to some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
@@ -20,7 +21,7 @@ def add(left: Column, right: Column) -> Column:
 
 
 def accumulate(
-    table: KeyedTable, increments: DataFrame, combine: Mapping[str, Combine], batch: Batch
+    table: Totals, increments: DataFrame, combine: Mapping[str, Combine], batch: Batch
 ) -> None:
     """Upsert one row per key, with the columns in ``combine`` merged with their stored values.
 
@@ -38,13 +39,13 @@ def accumulate(
         table.upsert(increments.join(before, table.keys, "left").withColumns(totals), batch=batch)
 
 
-def _within_reach(table: KeyedTable, increments: DataFrame) -> DataFrame:
+def _within_reach(table: Totals, increments: DataFrame) -> DataFrame:
     """The stored rows that a batch may change, so that a small one shuffles no large table."""
-    clusters = F.collect_set(table.cluster_by or F.lit(None))
-    keys, touched = increments.agg(F.count("*"), clusters).first()
-    stored = table.read()
-    if table.cluster_by:
-        stored = stored.where(F.col(table.cluster_by).isin(touched))
+    if isinstance(table, DatedTable):
+        keys, days = increments.agg(F.count("*"), F.collect_set(table.day)).first()
+        stored = table.read(days)
+    else:
+        keys, stored = increments.count(), table.read()
     if keys <= MAX_BROADCAST_KEYS:
         stored = stored.join(F.broadcast(increments.select(*table.keys)), table.keys, "left_semi")
     return stored

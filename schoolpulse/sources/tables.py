@@ -9,10 +9,13 @@ Nothing is deleted: readers of an older version finish undisturbed, and expiring
 left to the storage's retention policy. Each table expects one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ from schoolpulse.sources.formats import PARQUET, FileFormat
 
 Batch = int | str | None
 
+# A table, or a partition, is rewritten once reading it takes this many small writes.
+MAX_CHANGES = 16
+
 _WHOLE, _CHANGES = "whole", "changes"
 _VERSION_NAME = re.compile(rf"(\d{{8}})-({_WHOLE}|{_CHANGES})(?:-([\w.-]+))?")
 
@@ -133,8 +139,7 @@ class KeyedTable(Table):
     """A table with one row per key that also takes inserts, updates and removals.
 
     An upsert writes only the changed rows, which readers lay over the last whole version. After
-    ``max_changes`` upserts the table is written whole again, to keep reading cheap. ``cluster_by``
-    names a key column with few values; rows are stored in its order, so filters on it skip data.
+    ``max_changes`` upserts the table is written whole again, to keep reading cheap.
     """
 
     def __init__(
@@ -143,12 +148,10 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        cluster_by: str | None = None,
-        max_changes: int = 16,
+        max_changes: float = MAX_CHANGES,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.cluster_by = cluster_by
         self.max_changes = max_changes
         self._change_schema = schemas.record(
             **schemas.columns_of(schema), _sequence=schemas.INT, _present=schemas.BOOLEAN
@@ -168,8 +171,6 @@ class KeyedTable(Table):
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if self.cluster_by:
-            changes = changes.sortWithinPartitions(self.cluster_by)
         writer = self.file_format.writer(changes.withColumn("_sequence", F.lit(len(earlier))))
         self._save(writer, self._next_name(_CHANGES, batch))
         if len(earlier) + 1 >= self.max_changes:
@@ -177,8 +178,11 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Write the current rows as one whole version."""
-        rows = self.read()
-        self.replace(rows.orderBy(self.cluster_by) if self.cluster_by else rows)
+        self.replace(self.read())
+
+    def pending_changes(self) -> int:
+        """How many upserts readers have to lay over the last whole version."""
+        return len(self._current_versions()[1])
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -235,30 +239,36 @@ class PartitionedTable(_Versioned):
         if not self.has_batch(batch):
             self._write(rows, self._next_name(_CHANGES, batch))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make ``rows`` the contents of ``partitions``, even of those that get no row."""
         self._write(rows, self._next_name(_WHOLE, None), partitions)
 
-    def compact(self, partitions: Sequence[str]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        self.replace_partitions(self.read(partitions), partitions)
+    def compact(self, partitions: Iterable[object], min_writes: int = 2) -> None:
+        """Rewrite those of ``partitions`` that lie in at least ``min_writes`` separate writes."""
+        current = self._current_writes(partitions)
+        if crowded := [name for name, writes in current.items() if len(writes) >= min_writes]:
+            self.replace_partitions(self.read(crowded), crowded)
 
-    def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Others are not opened."""
-        stored = {name for name in self.folder.names("rows") if name.startswith("part=")}
+        return self._scan(chain.from_iterable(self._current_writes(partitions).values()))
+
+    def _current_writes(self, partitions: Iterable[object] | None) -> dict[str, list[str]]:
+        names = (name.partition("=") for name in self.folder.names("rows"))
+        stored = {value for column, _, value in names if column == "part"}
         if partitions is not None:
-            stored &= {f"part={partition}" for partition in partitions}
-        is_complete, current = cache(self._is_complete), []
-        for partition in sorted(stored):
-            names = self.folder.names(f"rows/{partition}")
+            stored &= set(map(str, partitions))
+        is_complete, current = cache(self._is_complete), {name: [] for name in sorted(stored)}
+        for partition, paths in current.items():
+            names = self.folder.names(f"rows/part={partition}")
             writes = _newest_first(name.removeprefix("version=") for name in names)
             for version in filter(is_complete, writes):
-                current.append(f"rows/{partition}/version={version.name}")
+                paths.append(f"rows/part={partition}/version={version.name}")
                 if version.kind == _WHOLE:
                     break
-        return self._scan(current)
+        return current
 
-    def _write(self, rows: DataFrame, name: str, partitions: Iterable[str] = ()) -> None:
+    def _write(self, rows: DataFrame, name: str, partitions: Iterable[object] = ()) -> None:
         self.folder.make(name)
         for partition in partitions:
             self.folder.make(f"rows/part={partition}/version={name}")
@@ -267,3 +277,49 @@ class PartitionedTable(_Versioned):
         balanced = placed.hint("rebalance", "part").withColumn("version", F.lit(name))
         self._save(self.file_format.writer(balanced).partitionBy("part", "version"), "rows")
         self.folder.make(f"{name}/_SUCCESS")
+
+
+class DatedTable:
+    """One row per key, for keys that include the date column ``day`` and a history that grows.
+
+    Upserts gather in a small ``recent`` table. After ``max_changes`` of them their rows move to the
+    ``settled`` table, which rewrites only the days that changed, a large one with several tasks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        day: str,
+        max_changes: int = MAX_CHANGES,
+    ):
+        self.keys, self.day, self.max_changes = list(keys), day, max_changes
+        self.recent = KeyedTable(spark, f"{path}/recent", schema, keys, max_changes=math.inf)
+        self.settled = PartitionedTable(spark, f"{path}/settled", schema, F.col(day).cast("string"))
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self.recent.exists()
+
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a completed write has applied the batch."""
+        return self.recent.has_batch(batch)
+
+    def upsert(self, rows: DataFrame, batch: Batch = None) -> None:
+        """Insert or update ``rows``, unless ``batch`` has been applied before."""
+        self.recent.upsert(rows.sortWithinPartitions(self.day), batch=batch)
+        if self.recent.pending_changes() >= self.max_changes:
+            # A stop between the two writes leaves the same rows in both, which reads the same.
+            changed = self.recent.read().agg(F.collect_set(self.day)).first()[0]
+            self.settled.replace_partitions(self.read(changed), changed)
+            self.recent.replace(self.settled.read([]))
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The current rows of the given days, or of all; none before the first write."""
+        recent = self.recent.read_or_empty()
+        if days is not None:
+            recent = recent.where(F.col(self.day).isin(days))
+        unchanged = self.settled.read(days).join(recent, self.keys, "left_anti")
+        return recent.unionByName(unchanged)

@@ -1,6 +1,6 @@
 """Matching the login stream with the study stream: how many logins lead to study."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from schoolpulse.operators.activity import activity_log
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.session import cached
-from schoolpulse.sources.tables import KeyedTable, PartitionedTable
-from schoolpulse.streaming.job import StreamJob, period
+from schoolpulse.sources.tables import MAX_CHANGES, DatedTable, PartitionedTable
+from schoolpulse.streaming.job import StreamJob
 
 _SLOT = ["user_id", "slot"]
 
@@ -36,11 +36,7 @@ class LoginConversionStream(StreamJob):
         last=schemas.TIMESTAMP,
     )
     _DAYS = schemas.record(
-        school_id=schemas.LONG,
-        login_date=schemas.DATE,
-        period=schemas.LONG,
-        logins=schemas.LONG,
-        converted=schemas.LONG,
+        school_id=schemas.LONG, login_date=schemas.DATE, logins=schemas.LONG, converted=schemas.LONG
     )
 
     def __init__(self, users: DataFrame, folder: str, window: timedelta = timedelta(minutes=30)):
@@ -48,27 +44,30 @@ class LoginConversionStream(StreamJob):
         spark = users.sparkSession
         self.accounts = eligible_users(users)
         self.window = window
-        partition = period(utc_date("first")).cast("string")
+        partition = utc_date("first").cast("string")
         self.spans = PartitionedTable(spark, f"{folder}/spans", self._SPANS, partition)
-        keys = ["school_id", "login_date", "period"]
-        self.days = KeyedTable(spark, f"{folder}/days", self._DAYS, keys, cluster_by="period")
+        keys = ["school_id", "login_date"]
+        self.days = DatedTable(spark, f"{folder}/days", self._DAYS, keys, day="login_date")
 
     def prepare(self, logins: DataFrame, study: DataFrame) -> DataFrame:
         return activity_log(logins, study).where(F.isnotnull("user_id")).drop("duration")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(self._spans_of(rows)) as arrived:
-            increments = self._increments(arrived, self.spans.read(self._periods_near(arrived)))
+            days = self._days_near(arrived)
+            self.spans.compact(days, MAX_CHANGES)
+            increments = self._increments(arrived, self.spans.read(days))
             # The days go first: their increments hold only while the spans lack this batch.
             accumulate(self.days, increments, {"logins": add, "converted": add}, batch)
             self.spans.append(arrived, batch)
 
-    def _periods_near(self, spans: DataFrame) -> list[int]:
-        """The periods that can hold a partner of a span. The calendar bounds their number."""
-        day, margin = F.col("day"), (2 * self.window).days + 1
-        days = spans.select(utc_date("first").alias("day")).distinct()
-        near = days.select(F.explode(F.sequence(day - margin, day + margin)).alias("day"))
-        return near.agg(F.collect_set(period(day))).first()[0]
+    def _days_near(self, spans: DataFrame) -> list[date]:
+        """The days that hold a span's slot or one next to it. The calendar bounds their number."""
+        first, reach = F.unix_micros("first"), micros(2 * self.window)
+        ends = (utc_date(F.timestamp_micros(first + shift)) for shift in (-reach, reach))
+        near = spans.select(*ends).toDF("earliest", "latest").distinct()
+        days = near.select(F.explode(F.sequence("earliest", "latest")).alias("day"))
+        return days.agg(F.collect_set("day")).first()[0]
 
     def _spans_of(self, records: DataFrame) -> DataFrame:
         """One row per distinct login, and one per user and slot with study."""
@@ -114,9 +113,9 @@ class LoginConversionStream(StreamJob):
             )
             .where(F.col("logins") + F.col("converted") > 0)
             .join(accounts, "user_id")
-            .groupBy("school_id", "login_date", period(F.col("login_date")).alias("period"))
+            .groupBy("school_id", "login_date")
             .agg(F.sum("logins").alias("logins"), F.sum("converted").alias("converted"))
         )
 
     def result(self) -> DataFrame:
-        return self.days.read_or_empty().drop("period")
+        return self.days.read()

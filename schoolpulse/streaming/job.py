@@ -1,16 +1,11 @@
-"""What the streaming jobs share: the file source, the restartable sink and periods."""
+"""What the streaming jobs share: the file source and the restartable sink."""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
-from schoolpulse.functions.arithmetic import floor_div
-
-# Dated state is laid out in periods this long, so that a batch reads only those that it touches.
-PERIOD_DAYS = 64
 
 
 def read_stream(
@@ -65,8 +60,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result of all batches so far."""
-
-
-def period(day: Column) -> Column:
-    """The number of the period that holds a date."""
-    return floor_div(F.unix_date(day), PERIOD_DAYS)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
@@ -71,7 +71,8 @@ class SilenceStream(StreamJob):
 
     Time is cut into periods too short to hold such a stretch, so only each period's first and
     last login need to be remembered. Silences are derived anew for the schools in a batch, which
-    lets a late login shorten, split or remove one that was reported before.
+    lets a late login shorten, split or remove one that was reported before. A login dated after the
+    clock is remembered on its own, and counts once the job is started with a clock past it.
     """
 
     _COMBINE = {"first": F.least, "last": F.greatest}
@@ -114,11 +115,15 @@ class SilenceStream(StreamJob):
             batch=batch,
         )
 
+    def _period(self, moment: Column) -> Column:
+        return time_slot(moment, (self.tolerated_days + 1) * DAY)
+
     def _increments(self, logins: DataFrame) -> DataFrame:
-        period = time_slot("last_active", (self.tolerated_days + 1) * DAY).alias("period")
+        at = F.col("last_active")
+        period = F.when(at <= instant(self.as_of), self._period(at)).otherwise(F.unix_micros(at))
         return (
-            logins.where(F.col("last_active") <= instant(self.as_of))
-            .groupBy("user_id", period)
+            logins.where(at.isNotNull())
+            .groupBy("user_id", period.alias("period"))
             .agg(F.min("last_active").alias("first"), F.max("last_active").alias("last"))
             .join(self.accounts, "user_id")
             .groupBy(*self.periods.keys)
@@ -127,8 +132,11 @@ class SilenceStream(StreamJob):
 
     def _silences(self, periods: DataFrame) -> DataFrame:
         next_login = F.lead("first").over(Window.partitionBy("school_id").orderBy("period"))
-        gaps = periods.select(
-            "school_id", F.col("last").alias("silent_from"), next_login.alias("resumed_at")
+        gaps = (
+            periods.where(F.col("first") <= instant(self.as_of))
+            .groupBy("school_id", self._period(F.col("first")).alias("period"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("silent_from"))
+            .select("school_id", "silent_from", next_login.alias("resumed_at"))
         )
         days = elapsed_days("silent_from", F.coalesce("resumed_at", instant(self.as_of)))
         return gaps.withColumn("silent_days", days).where(days > self.tolerated_days)

@@ -1,5 +1,6 @@
 """Jobs on the study stream: landing each record once, and daily totals per school."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,22 +14,22 @@ from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.plans.totals import accumulate, add
 from schoolpulse.session import cached, concurrently
-from schoolpulse.sources.tables import KeyedTable, PartitionedTable
-from schoolpulse.streaming.job import StreamJob, period
+from schoolpulse.sources.tables import MAX_CHANGES, DatedTable, PartitionedTable
+from schoolpulse.streaming.job import StreamJob
 
 _RECORD = schemas.EXTRACTED_SOURCES["study_records"]
 _REJECTED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
 
 
-def _period(pattern: str) -> Column:
-    return F.coalesce(F.date_format(utc_date("created_at"), pattern), F.lit("undated"))
+def _day() -> Column:
+    return F.coalesce(utc_date("created_at").cast("string"), F.lit("undated"))
 
 
 class StudyIngestStream(StreamJob):
     """Appends each distinct study record once: valid ones to the lake, the rest to a quarantine.
 
-    A resent record has the time of its first copy and so lies in the same partition. A batch is
-    therefore compared only with the partitions that it touches, and no other state is needed.
+    A resent record has the time of its first copy and so lies in the same day's partition. A batch
+    is therefore compared only with the days that it touches, and no other state is needed.
     """
 
     def __init__(self, users: DataFrame, folder: str, as_of: datetime):
@@ -36,24 +37,22 @@ class StudyIngestStream(StreamJob):
         self.spark = users.sparkSession
         self.accounts = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
         self.clock = instant(as_of)
-        by_month, by_year = _period("yyyy-MM"), _period("yyyy")
-        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, by_month)
-        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, by_year)
+        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, _day())
+        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, _day())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        valid = F.col("verdict") == "ok"
-        with cached(self._with_verdict(self._unseen(rows), rows)) as fresh:
+        valid, days = F.col("verdict") == "ok", rows.agg(F.collect_set(_day())).first()[0]
+        for table in (self.accepted, self.quarantine):
+            table.compact(days, MAX_CHANGES)
+        with cached(self._with_verdict(self._unseen(rows, days), rows)) as fresh:
             concurrently(
                 self.spark,
                 lambda: self.accepted.append(fresh.where(valid), batch),
                 lambda: self.quarantine.append(fresh.where(~valid), batch),
             )
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        tables = (self.accepted, self.quarantine)
-        days = rows.groupBy(utc_date("created_at")).agg(F.min("created_at").alias("created_at"))
-        touched = days.agg(*(F.collect_set(table.partition) for table in tables)).first()
-        stored = stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
+    def _unseen(self, rows: DataFrame, days: Sequence[str]) -> DataFrame:
+        stored = stacked(self.accepted.read(days), self.quarantine.read(days))
         # Inside a struct, nulls equal each other. The hash in front makes it quick to sort by.
         key = {"hash": F.xxhash64(*_RECORD.names), "record": F.struct(*_RECORD.names)}
         arrived = rows.withColumns(key).select(*key).distinct()
@@ -83,10 +82,7 @@ class DailyStudyStream(StreamJob):
 
     _COMBINE = {"records": add, "total_seconds": add, "late_records": add}
     _DAYS = schemas.record(
-        school_id=schemas.LONG,
-        study_date=schemas.DATE,
-        period=schemas.LONG,
-        **dict.fromkeys(_COMBINE, schemas.LONG),
+        school_id=schemas.LONG, study_date=schemas.DATE, **dict.fromkeys(_COMBINE, schemas.LONG)
     )
 
     def __init__(self, users: DataFrame, folder: str, late_after: timedelta = DAY):
@@ -94,8 +90,8 @@ class DailyStudyStream(StreamJob):
         spark = users.sparkSession
         self.accounts = eligible_users(users)
         self.late_after = late_after
-        keys = ["school_id", "study_date", "period"]
-        self.days = KeyedTable(spark, f"{folder}/days", self._DAYS, keys, cluster_by="period")
+        keys = ["school_id", "study_date"]
+        self.days = DatedTable(spark, f"{folder}/days", self._DAYS, keys, day="study_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = elapsed_micros("created_at", "synced_at") > micros(self.late_after)
@@ -113,10 +109,10 @@ class DailyStudyStream(StreamJob):
                 F.count_if("late").alias("late_records"),
             )
             .join(self.accounts, "user_id")
-            .groupBy("school_id", day, period(day).alias("period"))
+            .groupBy("school_id", day)
             .agg(*(F.sum(figure).alias(figure) for figure in self._COMBINE))
         )
         accumulate(self.days, increments, self._COMBINE, batch)
 
     def result(self) -> DataFrame:
-        return self.days.read_or_empty().drop("period")
+        return self.days.read()

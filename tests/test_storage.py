@@ -15,7 +15,7 @@ from schoolpulse import schemas
 from schoolpulse.session import SPARK_ERRORS
 from schoolpulse.sources.files import SchemaMismatch, conform
 from schoolpulse.sources.formats import CSV, JSON
-from schoolpulse.sources.tables import KeyedTable, MissingTable, PartitionedTable, Table
+from schoolpulse.sources.tables import DatedTable, KeyedTable, MissingTable, PartitionedTable, Table
 from tests.rows import TICK, at, frame, tuples
 
 PAIRS = schemas.record(key=schemas.LONG, value=schemas.STRING)
@@ -59,9 +59,8 @@ def test_a_reader_keeps_its_version_and_other_files_are_left_alone(spark, tmp_pa
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-@pytest.mark.parametrize("cluster_by", [None, "key"])
-def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, pairs, cluster_by):
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], cluster_by, max_changes=3)
+def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], max_changes=3)
     choose, expected = random.Random(1), {}
     for batch in range(5):
         written = {key: choose.choice([None, str(batch)]) for key in choose.sample(range(12), 5)}
@@ -74,6 +73,33 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, pairs, c
     assert tuples(table.read()) == sorted(expected.items())
 
 
+def test_only_changed_days_are_rewritten_and_a_large_one_by_several_tasks(spark, tmp_path):
+    session, quiet, busy = spark.newSession(), date(2026, 1, 1), date(2026, 1, 2)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    schema = schemas.record(key=schemas.LONG, day=schemas.DATE, value=schemas.LONG)
+    table = DatedTable(session, tmp_path, schema, ["key", "day"], "day", max_changes=2)
+    expected = {}
+
+    def upsert(batch, day, keys):
+        expected.update({(key, day): batch for key in keys})
+        table.upsert(frame(session, schema, [(key, day, batch) for key in keys]), batch)
+
+    upsert(0, quiet, range(5))
+    upsert(1, busy, range(5))
+    quiet_files = table.settled.read([quiet]).inputFiles()
+    upsert(2, busy, range(3, 20_000))
+    with patch.object(table.recent, "replace", side_effect=OSError), pytest.raises(OSError):
+        upsert(3, busy, range(10, 20))
+    upsert(3, busy, range(10, 20))
+    assert table.recent.pending_changes() == 0
+    upsert(4, quiet, range(4, 7))
+
+    assert tuples(table.read()) == sorted((*key, value) for key, value in expected.items())
+    assert quiet_files and table.settled.read([quiet]).inputFiles() == quiet_files
+    assert len(table.settled.read([busy]).inputFiles()) > 1
+
+
 def test_partitions_are_appended_to_and_replaced_one_by_one(spark, tmp_path, pairs):
     table = PartitionedTable(spark, tmp_path, PAIRS, F.col("value"))
     table.append(pairs((1, "a"), (2, "b"), (3, "c")), batch=0)

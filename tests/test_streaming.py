@@ -1,5 +1,6 @@
 """The streaming jobs against brute force, with late, repeated and interrupted batches."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 from unittest.mock import patch
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from schoolpulse import schemas, streaming
 from schoolpulse.queries.portfolio import CLOCK
+from schoolpulse.sources.tables import MAX_CHANGES
 from tests import awkward
 from tests.rows import DAY, HOUR, MINUTE, TICK, at, edit, frame, school, tuples, user, write_rows
 
@@ -134,6 +136,75 @@ def test_a_later_clock_reveals_a_silence_without_any_new_login(spark, tmp_path,
     assert deliver(tomorrow, login_records=[]) == [(1, last_login, None, 91)]
 
 
+def test_a_login_after_one_clock_ends_the_silence_at_the_next(spark, tmp_path, deliver):
+    users = frame(spark, schemas.APP_USERS, [user(7, 1)])
+    before, after = CLOCK - 100 * DAY, CLOCK + MINUTE
+    logins = [(7, before), (7, after), (7, CLOCK + 2 * DAY), (7, CLOCK + 900 * DAY)]
+    today = streaming.SilenceStream(users, f"{tmp_path}/job", CLOCK)
+    assert deliver(today, login_records=logins) == [(1, before, None, 100)]
+    tomorrow = streaming.SilenceStream(users, f"{tmp_path}/job", CLOCK + DAY)
+    assert deliver(tomorrow, login_records=[]) == [(1, before, after, 100)]
+
+
+def watch_reads(table):
+    """A list that gets the files of each read of a table."""
+    opened, read = [], table.read
+
+    def watched(*partitions):
+        rows = read(*partitions)
+        opened.append(rows.inputFiles())
+        return rows
+
+    table.read = watched
+    return opened
+
+
+def days_of(files):
+    return {re.search("part=([^/]+)", path)[1] for path in files}
+
+
+def test_a_batch_with_a_late_record_reads_only_its_own_days(spark, tmp_path):
+    users = frame(spark, schemas.APP_USERS, [user(7, 1)])
+    ingest = streaming.StudyIngestStream(users, f"{tmp_path}/ingest", CLOCK)
+    conversion = streaming.LoginConversionStream(users, f"{tmp_path}/conversion")
+    reads = list(map(watch_reads, (ingest.accepted, ingest.quarantine, conversion.spans)))
+    history = [(7, seconds, CLOCK - days * DAY) for days in range(20) for seconds in (0, 60)]
+    for batch, rows in enumerate([history, [(7, 5, CLOCK), (7, 5, at("2026-02-15 00:10"))]]):
+        study = frame(spark, schemas.STUDY_RECORDS, rows)
+        ingest.apply(study, batch)
+        conversion.apply(conversion.prepare(frame(spark, schemas.LOGIN_RECORDS), study), batch)
+    own = {"2026-03-01", "2026-02-15"}
+    assert [days_of(opened[-1]) for opened in reads] == [own, own, own | {"2026-02-14"}]
+
+
+def test_many_batches_stay_exact_and_read_a_bounded_number_of_files(spark, tmp_path):
+    users, batches = frame(spark, schemas.APP_USERS, [user(7, 1)]), MAX_CHANGES + 2
+    logins = [at("2026-01-01") + hour * HOUR for hour in range(batches)]
+    for batch, (login, other) in enumerate(zip(logins, reversed(logins))):
+        lessons = [(7, 60, other + (batch % 2) * 31 * MINUTE), (7, 1, logins[0] + 45 * MINUTE)]
+        write_rows(tmp_path / f"login_records/{batch}.parquet", "login_records", [(7, login)])
+        write_rows(tmp_path / f"study_records/{batch}.parquet", "study_records", lessons)
+    login_stream, study_stream = (
+        streaming.read_stream(spark, f"{tmp_path}/{table}", table, files_per_batch=1)
+        for table in ("login_records", "study_records")
+    )
+    ingest = streaming.StudyIngestStream(users, f"{tmp_path}/ingest", CLOCK)
+    daily = streaming.DailyStudyStream(users, f"{tmp_path}/daily")
+    conversion = streaming.LoginConversionStream(users, f"{tmp_path}/conversion")
+    reads = list(map(watch_reads, (ingest.accepted, daily.days, conversion.spans)))
+    running = [job.start(study_stream) for job in (ingest, daily)]
+    for query in [conversion.start(login_stream, study_stream), *running]:
+        query.awaitTermination()
+
+    day = logins[0].date()
+    assert ingest.result().count() == batches + 1
+    assert tuples(daily.result()) == [(1, day, 2 * batches, 61 * batches, 0)]
+    assert tuples(conversion.result()) == [(1, day, batches, batches // 2)]
+    for opened in reads:
+        writes = [len({path.rpartition("/")[0] for path in files}) for files in opened]
+        assert max(writes) <= MAX_CHANGES and writes[-1] <= 4
+
+
 def test_login_conversion(users, tmp_path, deliver):
     job = streaming.LoginConversionStream(users, f"{tmp_path}/job")
     deliver(job, login_records=LOGINS[::2], study_records=STUDY[1::2])
@@ -150,8 +221,8 @@ def test_login_conversion(users, tmp_path, deliver):
     assert result == sorted((*day, len(logins), sum(logins)) for day, logins in days.items())
 
 
-def test_conversion_reaches_across_stored_periods_in_either_order(spark, tmp_path, deliver):
-    boundary = at("1970-01-01") + 300 * streaming.job.PERIOD_DAYS * DAY
+def test_conversion_reaches_across_stored_days_in_either_order(spark, tmp_path, deliver):
+    boundary = at("2026-01-01")
     login, study = boundary - MINUTE, boundary + 29 * MINUTE
     users = frame(spark, schemas.APP_USERS, [user(key, key) for key in (1, 2, 3)])
     job = streaming.LoginConversionStream(users, f"{tmp_path}/job")
