@@ -23,6 +23,9 @@ MAX_SALTS = 2048
 # many of all rows, and is joined without salt.
 MAX_HOT_KEYS = 10_000
 
+# Rows of a few numbers each, so this many come to some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def _salts(rows: DataFrame) -> int:
     """Several salts per task, so that hashing them to tasks evens out."""
@@ -69,6 +72,16 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def fetch_records(records: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``records`` of the few keys in ``wanted``, which is narrow and has their rough ``count``.
+
+    ``wanted`` is counted first, so it should be stored. No record is shuffled unless it is large.
+    """
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        return records.join(F.broadcast(wanted), list(keys))
+    return lookup_join(records, wanted, keys, key_counts=wanted)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

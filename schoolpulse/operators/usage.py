@@ -17,13 +17,15 @@ from schoolpulse.functions.timestamps import (
     micros,
     month_text,
     time_slot,
+    utc_date,
     utc_month,
 )
 from schoolpulse.operators.activity import user_days
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.rollups import eligible_users, study_per_user
-from schoolpulse.operators.skew import lookup_join
+from schoolpulse.operators.skew import fetch_records, lookup_join
 from schoolpulse.rules import DEFAULT_RULES, Rules
+from schoolpulse.session import materialize
 
 
 def rolling_active_users(
@@ -102,27 +104,15 @@ def activation_funnel(
 ) -> DataFrame:
     """Per school, the users who registered, logged in, then studied, and later studied again."""
     accounts = eligible_users(users)
-    first_logins = (
-        activity.where("is_login")
-        .groupBy("user_id")
-        .agg(F.min("at").alias("first_login"))
-        .join(accounts, "user_id")
-    )
-    lessons = activity.where(~F.col("is_login")).select("user_id", "at")
-    students = (
-        lookup_join(lessons, first_logins, ["user_id"])
-        .where(F.col("at") >= F.col("first_login"))
-        .groupBy("school_id", "user_id")
-        .agg((elapsed_micros(F.min("at"), F.max("at")) >= micros(return_after)).alias("came_back"))
-    )
+    progress = _progress(activity, return_after).join(accounts, "user_id")
     stages = {
         "registered": F.count("user_id"),
         "logged_in": F.count("first_login"),
-        "studied": F.count("came_back"),
+        "studied": F.count_if("has_studied"),
         "returned": F.count_if("came_back"),
     }
     funnel = (
-        stacked(accounts, first_logins.drop("user_id"), students.drop("user_id"))
+        stacked(accounts, progress.drop("user_id"))
         .groupBy("school_id")
         .agg(
             *(count.alias(stage) for stage, count in stages.items()),
@@ -136,6 +126,43 @@ def activation_funnel(
     )
 
 
+def _progress(activity: DataFrame, return_after: timedelta) -> DataFrame:
+    """Per active user: ``first_login``, whether they studied from then on, and ``came_back``.
+
+    They came back if a lesson lies between that login and ``return_after`` before their last one.
+    Each day's first and last lesson settle that, unless the whole stretch lies between the two, and
+    only then are single records fetched.
+    """
+    at, login, deadline = F.col("at"), F.col("first_login"), F.col("deadline")
+    lesson, user = F.when(~F.col("is_login"), at), Window.partitionBy("user_id")
+    first, last = F.col("first"), F.col("last")
+    in_time = F.timestamp_micros(F.unix_micros(F.max(last).over(user)) - micros(return_after))
+    summaries = materialize(
+        activity.groupBy("user_id", utc_date(at))
+        .agg(
+            F.min(F.when(F.col("is_login"), at)).alias("login"),
+            F.min(lesson).alias("first"),
+            F.max(lesson).alias("last"),
+            F.count(lesson).alias("count"),
+        )
+        .withColumns({"first_login": F.min("login").over(user), "deadline": in_time})
+        .groupBy("user_id", login, deadline)
+        .agg(
+            F.bool_or(last >= login).alias("has_studied"),
+            F.bool_or(first.between(login, deadline) | last.between(login, deadline)).alias("sure"),
+            F.bool_or((first < login) & (login <= deadline) & (deadline < last)).alias("maybe"),
+            F.sum("count").alias("count"),
+        )
+    )
+    lessons = activity.where(~F.col("is_login")).select("user_id", at)
+    found = fetch_records(lessons, summaries.where("maybe"), ["user_id"])
+    confirmed = found.where(at.between(login, deadline)).select("user_id").distinct()
+    return stacked(
+        summaries.select("user_id", login, "has_studied", F.col("sure").alias("came_back")),
+        confirmed.withColumn("came_back", F.lit(True)),
+    )
+
+
 def study_sessions(
     users: DataFrame, study: DataFrame, max_gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -231,21 +258,46 @@ def top_students(users: DataFrame, study: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def usage_outside_contract(schools: DataFrame, users: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per school, the activity ``before`` its contract began and ``after`` it ended."""
+    """Per school, the activity ``before`` its contract began and ``after`` it ended.
+
+    Records are summed per user and day before they meet the contracts. Single ones are fetched only
+    for a day on which a user was active on both sides of a contract's start or end.
+    """
     terms = schools.select("school_id", "active_date", "expired_date")
     accounts = lookup_join(eligible_users(users), terms, ["school_id"])
-    at = F.col("at")
-    phase = F.when(at < F.col("active_date"), "before").when(at > F.col("expired_date"), "after")
+    records = activity.select("user_id", utc_date("at").alias("day"), "at", "is_login")
+    figures = [
+        F.count("*").alias("count"),
+        F.count_if("is_login").alias("logins"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+    ]
+
+    def phase(moment: str) -> Column:
+        early, late = F.col(moment) < F.col("active_date"), F.col(moment) > F.col("expired_date")
+        return F.when(early, "before").when(late, "after").alias("phase")
+
+    visits = materialize(
+        records.groupBy("user_id", "day")
+        .agg(*figures)
+        .join(accounts, "user_id")
+        .where(F.coalesce(phase("first_at"), phase("last_at")).isNotNull())
+    )
+    is_whole = phase("first_at").eqNullSafe(phase("last_at"))
+    parts = (
+        fetch_records(records, visits.where(~is_whole), ["user_id", "day"])
+        .groupBy("school_id", "user_id", phase("at"))
+        .agg(*figures)
+        .where(F.isnotnull("phase"))
+    )
     return (
-        lookup_join(activity.select("user_id", "at", "is_login"), accounts, ["user_id"])
-        .withColumn("phase", phase)
-        .where(F.col("phase").isNotNull())
+        stacked(visits.where(is_whole).withColumn("phase", phase("first_at")), parts)
         .groupBy("school_id", "phase")
         .agg(
-            F.count_if("is_login").alias("logins"),
-            F.count_if(~F.col("is_login")).alias("study_count"),
+            F.sum("logins").alias("logins"),
+            F.sum(F.col("count") - F.col("logins")).alias("study_count"),
             F.count_distinct("user_id").alias("users"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
         )
     )
