@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolpulse.operators import peers, sketches, usage
+from schoolpulse.operators import peers, sketches, study_time, usage
 from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
 from schoolpulse.session import scratch_folder
 
@@ -33,6 +33,13 @@ def study_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return usage.study_sessions(tables["app_users"], tables["study_records"])
 
 
+def net_study_time(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Each school's study time without broken timers, resends and overlaps, and its peak load."""
+    tables = Portfolio(spark, folder, as_of)
+    schools, users = tables.kept_schools(), tables["app_users"]
+    return study_time.net_study_time(schools, users, tables["study_records"], as_of)
+
+
 def engagement_decline(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Paying schools whose active users have halved from one month to the next."""
     tables = Portfolio(spark, folder, as_of)

@@ -68,6 +68,34 @@ SELECT user_id, school_id, min(moment) AS session_start, max(moment) AS session_
     count(*) AS records, sum(if(duration > 0, duration, 0))::BIGINT AS study_seconds
 FROM numbered GROUP BY user_id, school_id, sitting"""
 
+NET_STUDY_TIME = f"""
+WITH records AS (
+    SELECT *, duration BETWEEN 1 AND 86400 AND created_at <= {CLOCK} AS plausible
+    FROM study_records JOIN ({ELIGIBLE_USERS}) USING (user_id)
+    SEMI JOIN ({CLEAN_SCHOOLS}) USING (school_id)),
+edges AS (
+    SELECT school_id, user_id, unnest([1, -1]) AS step,
+        unnest([epoch_us(created_at) - duration * 1000000, epoch_us(created_at)]) AS moment
+    FROM records WHERE plausible),
+depths AS (
+    SELECT school_id, moment, sum(step) AS steps,
+        sum(sum(step)) OVER (PARTITION BY user_id ORDER BY moment) AS depth
+    FROM edges GROUP BY school_id, user_id, moment),
+crowds AS (
+    SELECT school_id, moment, lead(moment) OVER in_time - moment AS lasting,
+        sum(sum(sign(depth) - sign(depth - steps))) OVER in_time AS present
+    FROM depths GROUP BY school_id, moment
+    WINDOW in_time AS (PARTITION BY school_id ORDER BY moment)),
+net AS (
+    SELECT school_id, sum(present * lasting) / 1e6 AS seconds, max(present) AS peak,
+        first(moment ORDER BY present DESC, moment) AS peak_moment
+    FROM crowds GROUP BY ALL)
+SELECT school_id, coalesce(sum(duration), 0)::BIGINT AS recorded_seconds,
+    coalesce(sum(duration) FILTER (plausible), 0)::BIGINT AS plausible_seconds,
+    coalesce(seconds, 0) AS net_seconds, coalesce(peak, 0)::BIGINT AS peak_users,
+    make_timestamp(peak_moment) AT TIME ZONE 'UTC' AS peak_at
+FROM records LEFT JOIN net USING (school_id) GROUP BY ALL"""
+
 ENGAGEMENT_DECLINE = f"""
 SELECT school_id, earlier_users, recent_users, 1 - recent_users / earlier_users AS drop_share,
     {days(CLOCK, "expired_date")} AS days_to_expire
