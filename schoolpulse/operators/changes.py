@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import parse_timestamp, time_slot
+from schoolpulse.functions.timestamps import parse_timestamp, time_slot, utc_date
 
 CONTRACT_DATES = ("active_date", "expired_date")
 TRACKED_TERMS = ("school_type", "has_package", "expired_date", "is_delete")
@@ -96,12 +96,8 @@ def apply_changes(schools: DataFrame, changes: DataFrame) -> DataFrame:
     return schools.join(edited, "id", "left_anti").unionByName(edited)
 
 
-def contract_history(schools: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of each school's contract terms, numbered, with the period in which it held.
-
-    One school may have a large share of all edits, so they are compared within short slots of
-    time. Only one summary per slot is ordered per school, to link the slots up.
-    """
+def _states(schools: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each school's ``terms`` in the master and after each instant with edits, by time ``slot``."""
     terms = F.struct(*TRACKED_TERMS).alias("terms")
     edits = (
         _usable(changes)
@@ -112,12 +108,58 @@ def contract_history(schools: DataFrame, changes: DataFrame) -> DataFrame:
     states = schools.select(F.col("id").alias("school_id"), terms).unionByName(
         edits, allowMissingColumns=True
     )
-    before_all_time = F.lit(-(2**63))
-    slot = F.coalesce(time_slot("valid_from", _HISTORY_SLOT), before_all_time)
+    slot, before_all_time = time_slot("valid_from", _HISTORY_SLOT), F.lit(-(2**63))
+    return states.withColumn("slot", F.coalesce(slot, before_all_time))
+
+
+def contract_movements(schools: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per UTC day, the edits and the renewals, extensions, shortenings and cancellations in them.
+
+    Deleting a live school cancels it. A live edit's end date is compared with the last one known:
+    moved earlier, the contract is shortened; moved later, it is renewed if it had run out and
+    extended if not. As in ``contract_history``, edits are ordered only within short slots of time.
+    """
+    live, expiry = F.col("terms.is_delete").eqNullSafe(False), F.col("terms.expired_date")
+    at, states = F.col("valid_from"), _states(schools, changes)
+    carried = {"was_live": live, "old_expiry": expiry}
+
+    def last_before(value: Column | str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    in_slot = Window.partitionBy("school_id", "slot").orderBy(at)
+    by_slot = Window.partitionBy("school_id").orderBy("slot")
+    closing = states.groupBy("school_id", "slot").agg(
+        *(F.max_by(v, F.when(v.isNotNull(), F.struct(at))).alias(n) for n, v in carried.items())
+    )
+    opening = closing.withColumns({name: last_before(name, by_slot) for name in carried})
+    previous = {name: F.coalesce(last_before(v, in_slot), name) for name, v in carried.items()}
+
+    old = F.col("old_expiry")
+    movements = {
+        "renewals": live & (expiry > old) & (old < at),
+        "extensions": live & (expiry > old) & (old >= at),
+        "shortenings": live & (expiry < old),
+        "cancellations": ~live & F.col("was_live"),
+    }
+    return (
+        states.join(opening, ["school_id", "slot"])
+        .withColumns(previous)
+        .where(at.isNotNull())
+        .groupBy(utc_date(at).alias("movement_date"))
+        .agg(F.count("*").alias("edits"), *(F.count_if(m).alias(n) for n, m in movements.items()))
+    )
+
+
+def contract_history(schools: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each school's contract terms, numbered, with the period in which it held.
 
+    One school may have a large share of all edits, so they are compared within short slots of
+    time. Only one summary per slot is ordered per school, to link the slots up.
+    """
     in_slot = Window.partitionBy("school_id", "slot").orderBy("valid_from")
     candidates = (
-        states.withColumn("slot", slot)
+        _states(schools, changes)
         .withColumn("differs", ~F.col("terms").eqNullSafe(F.lag("terms").over(in_slot)))
         .where("differs")
         .withColumns(

@@ -41,6 +41,12 @@ def school_contract_history(spark: SparkSession, folder: str, into: str | None =
     return stored(history, into or scratch_folder(spark, "contract-history"))
 
 
+def contract_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """The renewals, extensions, shortenings and cancellations among each day's edits."""
+    tables = Portfolio(spark, folder)
+    return changes.contract_movements(tables["schools"], tables["school_changes"])
+
+
 def incremental_mart_refresh(
     spark: SparkSession, folder: str, as_of: datetime = CLOCK
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The reports of ``edits`` as DuckDB SQL."""
 
 from schoolpulse.queries.alerts_sql import SCHOOL_ALERTS, numbered_alerts
-from schoolpulse.queries.schools_sql import CLOCK, FOLLOW_UP_CLOCK, SCHOOL_MART, mart
+from schoolpulse.queries.schools_sql import CLOCK, FOLLOW_UP_CLOCK, SCHOOL_MART, mart, utc
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
@@ -51,6 +51,21 @@ SELECT school_id, (row_number() OVER in_time)::INT AS version_no, school_type, h
     expired_date, is_delete, changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to
 FROM openings WINDOW in_time AS (PARTITION BY school_id ORDER BY changed_at NULLS FIRST)"""
 
+CONTRACT_MOVEMENTS = f"""
+WITH states AS (
+    SELECT *, is_delete IS FALSE AS live FROM ({SCHOOL_STATES})
+    QUALIFY row_number() OVER (PARTITION BY school_id, changed_at ORDER BY change_id DESC) = 1),
+compared AS (
+    SELECT *, lag(live) OVER in_time AS was_live,
+        lag(expired_date IGNORE NULLS) OVER in_time AS old_end
+    FROM states WINDOW in_time AS (PARTITION BY school_id ORDER BY changed_at NULLS FIRST))
+SELECT {utc("changed_at")}::DATE AS movement_date, count(*) AS edits,
+    count(*) FILTER (live AND expired_date > old_end AND old_end < changed_at) AS renewals,
+    count(*) FILTER (live AND expired_date > old_end AND old_end >= changed_at) AS extensions,
+    count(*) FILTER (live AND expired_date < old_end) AS shortenings,
+    count(*) FILTER (was_live AND NOT live) AS cancellations
+FROM compared WHERE changed_at IS NOT NULL GROUP BY ALL"""
+
 _REPORTED = """SELECT school_id, struct_pack(
     school_name, npsn_duplicate_flag, contract_status, days_to_expire, churn_risk) AS facts"""
 
