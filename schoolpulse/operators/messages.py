@@ -60,14 +60,15 @@ def _fill(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
-def _alert_entry(alert: Column) -> Column:
+def _alert_entry(alert: Column, escape_days: bool = True) -> Column:
     users = F.zeroifnull(alert.total_real_users)
+    days = F.coalesce(alert.days_to_expire.cast("string"), F.lit("None"))
     return _fill(
         ALERT_ENTRY,
         name=escape_markdown(alert.school_name),
         degree=escape_markdown(alert.degree),
         school_type=escape_markdown(alert.school_type),
-        days=F.coalesce(alert.days_to_expire.cast("string"), F.lit("None")),
+        days=escape_markdown(days) if escape_days else days,
         icon=F.when(users > 0, "👥").otherwise("👻"),
         users=users,
         tier=alert.engagement_tier,
@@ -76,11 +77,11 @@ def _alert_entry(alert: Column) -> Column:
 
 
 def notification_text(alerts: DataFrame) -> DataFrame:
-    """Every alert as an escaped, three-line Markdown ``entry``."""
+    """Every alert as an escaped, three-line Markdown ``entry``. The days stay a plain number."""
     return alerts.select(
         *ALERT_KEY,
         escape_markdown(F.col("school_name")).alias("escaped_name"),
-        _alert_entry(F.struct(*alerts.columns)).alias("entry"),
+        _alert_entry(F.struct(*alerts.columns), escape_days=False).alias("entry"),
     )
 
 

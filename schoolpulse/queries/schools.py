@@ -1,15 +1,13 @@
 """The steps from the source tables to a scored school, each as a report of its own."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse.operators import cleaning, mart, rollups
 from schoolpulse.operators.ordering import contract_start_order, number_rows
-from schoolpulse.queries.portfolio import CLOCK, Portfolio
-
-logger = logging.getLogger(__name__)
+from schoolpulse.queries.portfolio import CLOCK, Portfolio, stored
+from schoolpulse.session import scratch_folder
 
 
 def school_master_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +37,13 @@ def clean_schools(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_schools(Portfolio(spark, folder)["schools"])
 
 
-def clean_user_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The head counts that schools report, cleaned. What was dropped and clamped is logged."""
+def clean_user_counts(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    """The head counts that schools report, cleaned.
+
+    How many were read, dropped, clamped and kept is stored in ``into``.
+    """
     reports = Portfolio(spark, folder)["roster_reports"].drop("reported_at")
-    logger.info("Cleaned head counts: %s", cleaning.user_count_report(reports).first().counts)
+    stored(cleaning.user_count_report(reports), into or scratch_folder(spark, "head-count-report"))
     return cleaning.clean_user_counts(reports)
 
 
