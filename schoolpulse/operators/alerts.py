@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,14 @@ from schoolpulse import schemas
 from schoolpulse.functions.text import first_match, place_in, relabel
 from schoolpulse.functions.timestamps import instant, iso_text
 from schoolpulse.operators import scoring
-from schoolpulse.operators.ordering import SortKeys, contract_start_order, first_rows
-from schoolpulse.rules import ALERT_SEVERITIES, ALERT_TYPES, DEFAULT_RULES, Rules
+from schoolpulse.operators.ordering import (
+    SortKeys,
+    contract_start_order,
+    first_rows,
+    first_rows_per,
+)
+from schoolpulse.rules import ALERT_SEVERITIES, ALERT_TYPES, DEFAULT_RULES, SEVERITIES, Rules
+from schoolpulse.session import literal_rows
 
 # Wording by alert type; {days} stands for the days left.
 ALERT_MESSAGES = {
@@ -32,6 +40,16 @@ ALERT_STATE = schemas.record(
     first_seen=schemas.TIMESTAMP,
     last_seen=schemas.TIMESTAMP,
 )
+FEED_COLUMNS = tuple(
+    name for name in schemas.ALERTS.names if name not in ("engagement_tier", "generated_at")
+)
+
+
+class AlertChoice(NamedTuple):
+    """The severities and the types of alert to show. An empty list matches nothing."""
+
+    severities: Sequence[str] = FEED_SEVERITIES
+    alert_types: Sequence[str] = ALERT_TYPES
 
 
 def contract_alert_type(rules: Rules = DEFAULT_RULES) -> Column:
@@ -110,14 +128,51 @@ def alert_feed(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The first page of the filtered alerts, once per school and type, and how many match."""
-    copy = F.row_number().over(Window.partitionBy(*ALERT_KEY).orderBy(*alert_order()))
     chosen = filter_alerts(alerts, severities, alert_types)
-    once = chosen.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    once = _once_each(chosen)
     matching = chosen.agg(F.count_distinct(*ALERT_KEY)).scalar()
     page = first_alerts(once, rules.feed_alerts).withColumn("matching", matching)
     return page.withColumn("shown", F.least("matching", F.lit(rules.feed_alerts)))
 
 
+def every_alert_choice() -> list[AlertChoice]:
+    """All pairs of a non-empty set of severities and a non-empty set of alert types."""
+
+    def subsets(values: Sequence[str]) -> list[Sequence[str]]:
+        return [some for size in range(len(values)) for some in combinations(values, size + 1)]
+
+    return [AlertChoice(*pair) for pair in product(subsets(SEVERITIES), subsets(ALERT_TYPES))]
+
+
+def alert_feeds(
+    alerts: DataFrame, choices: Sequence[AlertChoice], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``alert_feed`` of many choices, each named by its sorted, comma-joined lists.
+
+    Any page is made of the first pages of single kinds of alert, so only those meet the choices.
+    """
+    kind, named = ["severity", "alert_type"], list(AlertChoice._fields)
+    admitted = {
+        (*(",".join(sorted(set(values))) for values in choice), *pair)
+        for choice in choices
+        for pair in product(*choice)
+    }
+    layout = schemas.record(**dict.fromkeys(named + kind, schemas.STRING))
+    once = _once_each(alerts)
+    counted = (
+        literal_rows(alerts.sparkSession, sorted(admitted), layout)
+        .join(once.groupBy(*kind).count(), kind)
+        .withColumn("matching", F.sum("count").over(Window.partitionBy(*named)))
+    )
+    candidates = first_rows_per(once, kind, alert_order(), rules.feed_alerts).join(counted, kind)
+    pages = first_rows_per(candidates, named, alert_order(), rules.feed_alerts)
+    return pages.select(*named, "position", *FEED_COLUMNS, "matching")
+
+
+def _once_each(alerts: DataFrame) -> DataFrame:
+    return first_rows_per(alerts, ALERT_KEY, alert_order(), 1).drop("position")
+
+
 def merge_alert_state(state: DataFrame, alerts: DataFrame, as_of: datetime) -> DataFrame:
     """The ``ALERT_STATE`` after a run that raised ``alerts``.
 

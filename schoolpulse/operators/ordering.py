@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
@@ -33,6 +33,15 @@ def first_rows(rows: DataFrame, order: SortKeys, limit: int) -> DataFrame:
     )
 
 
+def first_rows_per(rows: DataFrame, keys: Sequence[str], order: SortKeys, limit: int) -> DataFrame:
+    """Like ``first_rows``, within each group.
+
+    Up to a ``limit`` of 1,000, Spark cuts every group in every task before the shuffle.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
 def number_rows(rows: DataFrame, order: SortKeys) -> DataFrame:
     """All rows with their gapless ``position`` from 1, by ascending keys.
 

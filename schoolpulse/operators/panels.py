@@ -5,15 +5,23 @@ result of ``condense``, so that a whole dashboard costs one scan of the mart.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.arithmetic import percent, total
 from schoolpulse.functions.text import place_in
+from schoolpulse.functions.timestamps import in_utc, utc_date
 from schoolpulse.operators import scoring
 from schoolpulse.operators.digest import window_name
-from schoolpulse.operators.ordering import contract_start_order, first_rows
+from schoolpulse.operators.ordering import (
+    SortKeys,
+    contract_start_order,
+    first_rows,
+    first_rows_per,
+)
+from schoolpulse.operators.selections import FACET_COLUMNS, join_selections
 from schoolpulse.rules import (
     CHURN_RISKS,
     CONTRACT_STATUSES,
@@ -25,6 +33,8 @@ from schoolpulse.rules import (
 
 LABEL_LENGTH = 30
 
+_LEADER_FIGURES = ("degree", "study_hours", "total_real_users")
+
 
 def condense(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row, with its ``school_count``, per kind of school that the counting panels tell apart.
@@ -128,20 +138,30 @@ def acquisition_by_type(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return _count_by(_charted_cohorts(mart, rules), "acquisition_year", "school_type")
 
 
-def acquisition_growth(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def acquisition_growth(mart: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each cohort as a multiple of the year before's, and the percentage of it that has expired.
 
-    ``growth`` is null after a year in which no school of the type was acquired.
+    For the running year, which is not ``year_complete``, only the starts up to the clock's date are
+    compared, with those up to the same date a year earlier. ``growth`` is null for later years, and
+    where there is nothing to compare with.
     """
+    today, year = in_utc(as_of).date(), F.col("acquisition_year")
     schools, expired = _schools(mart), _schools(mart, ~scoring.is_active())
-    year_before = Window.partitionBy("school_type").orderBy("acquisition_year").rangeBetween(-1, -1)
+    to_date = _schools(mart, F.date_format(utc_date("active_date"), "MM-dd") <= f"{today:%m-%d}")
+    year_before = Window.partitionBy("school_type").orderBy(year).rangeBetween(-1, -1)
+    whole, so_far = (F.try_divide(n, F.sum(n).over(year_before)) for n in ("n", "to_date"))
+    growth = F.when(year < today.year, whole).when(year == today.year, so_far)
     cohorts = (
         mart.where(F.col("school_type").isNotNull())
-        .groupBy("acquisition_year", "school_type")
-        .agg(schools.alias("n"), percent(expired, schools).alias("churn_pct"))
-        .withColumn("growth", F.col("n") / F.sum("n").over(year_before))
+        .groupBy(year, "school_type")
+        .agg(
+            schools.alias("n"),
+            percent(expired, schools).alias("churn_pct"),
+            to_date.alias("to_date"),
+        )
+        .withColumns({"growth": growth, "year_complete": year < today.year})
     )
-    return _charted_cohorts(cohorts, rules)
+    return _charted_cohorts(cohorts, rules).drop("to_date")
 
 
 def churn_rate_by_type(mart: DataFrame) -> DataFrame:
@@ -160,15 +180,32 @@ def churn_rate_by_type(mart: DataFrame) -> DataFrame:
 
 def study_leaderboard(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The schools with the most study hours, each with a ``label`` that fits a chart axis."""
-    figures = ["degree", "study_hours", "total_real_users"]
     studying = mart.where(F.col("study_hours") > 0)
-    leaders = first_rows(
-        studying.select("school_id", "school_name", "active_date", *figures),
-        [-F.col("study_hours"), *contract_start_order()],
-        rules.leaderboard_size,
-    )
+    narrow = studying.select("school_id", "school_name", "active_date", *_LEADER_FIGURES)
+    return _as_leaderboard(first_rows(narrow, _most_hours_first(), rules.leaderboard_size))
+
+
+def saved_leaderboards(
+    mart: DataFrame, saved_filters: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``study_leaderboard`` of each saved selection of the whole mart.
+
+    Only the leaders of each combination of facets can lead a selection, so only they meet them.
+    """
+    order, size = _most_hours_first(), rules.leaderboard_size
+    studying = mart.where(F.col("study_hours") > 0)
+    contenders = first_rows_per(studying, list(FACET_COLUMNS.values()), order, size)
+    shown = join_selections(contenders, saved_filters.select("filter_id", *FACET_COLUMNS))
+    return _as_leaderboard(first_rows_per(shown, ["filter_id"], order, size), "filter_id")
+
+
+def _most_hours_first() -> SortKeys:
+    return [-F.col("study_hours"), *contract_start_order()]
+
+
+def _as_leaderboard(leaders: DataFrame, *keys: str) -> DataFrame:
     label = F.substring("school_name", 1, LABEL_LENGTH).alias("label")
-    return leaders.select("position", "school_id", "school_name", label, *figures)
+    return leaders.select(*keys, "position", "school_id", "school_name", label, *_LEADER_FIGURES)
 
 
 def long_form(name: str, panel: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.arithmetic import total
-from schoolpulse.functions.text import matches_search, place_in, search_pattern
+from schoolpulse.functions.text import first_match, matches_search, place_in, search_pattern
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.skew import lookup_join
 from schoolpulse.rules import (
@@ -42,6 +42,9 @@ SEARCH_COLUMNS = (
 )
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# So many searches are compiled once, as literals. Any others are compiled anew for each school.
+MAX_LITERAL_SEARCHES = 100
+
 
 @dataclass(frozen=True)
 class Facets:
@@ -80,7 +83,9 @@ def search_schools(mart: DataFrame, search_text: str | None) -> DataFrame:
     return hits.select("school_id", *SEARCH_COLUMNS)
 
 
-def _join_selections(schools: DataFrame, saved: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+def join_selections(
+    schools: DataFrame, saved: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Pair schools with the selections that show them.
 
     Each selection is spelled out as the facet combinations that it allows, which makes this an
@@ -103,7 +108,7 @@ def saved_selection_schools(
     """One row per saved selection and school that passes its facets."""
     schools = mart.select("school_id", *FACET_COLUMNS.values())
     saved = saved_filters.select("filter_id", *FACET_COLUMNS)
-    shown = _join_selections(schools, saved, max_broadcast_bytes)
+    shown = join_selections(schools, saved, max_broadcast_bytes)
     return shown.select("filter_id", *schools.columns)
 
 
@@ -122,9 +127,12 @@ def saved_search_hits(
         search_pattern(search_text).alias("pattern"),
     )
     schools = mart.select("school_name", *FACET_COLUMNS.values())
-    found = F.col("finds_all") | F.rlike("school_name", F.col("pattern"))
+    name, pattern = F.col("school_name"), F.col("pattern")
+    literals = saved.select(pattern).dropna().distinct().take(MAX_LITERAL_SEARCHES)
+    compiled = ((pattern == text, name.rlike(text)) for (text,) in literals)
+    found = first_match([(F.col("finds_all"), True), *compiled], F.rlike(name, pattern))
     counts = (
-        _join_selections(schools, saved, max_broadcast_bytes)
+        join_selections(schools, saved, max_broadcast_bytes)
         .groupBy("filter_id")
         .agg(F.count("*").alias("facet_rows"), F.count_if(found).alias("hits"))
     )

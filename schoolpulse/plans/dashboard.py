@@ -1,16 +1,18 @@
-"""What a dashboard asks of the published files: all its figures, and exports of a search."""
+"""What a dashboard asks of the published files: figures, alert feeds, leaderboards and searches."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.functions.text import search_pattern
+from schoolpulse.functions.text import place_in, search_pattern
 from schoolpulse.operators import panels
-from schoolpulse.operators.alerts import filter_alerts
+from schoolpulse.operators.alerts import AlertChoice, alert_feeds, filter_alerts
 from schoolpulse.operators.digest import renewal_windows
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.selections import DEFAULT_FACETS, Facets, apply_facets, search_schools
 from schoolpulse.plans.stores import Outputs
-from schoolpulse.rules import DEFAULT_RULES, Rules
+from schoolpulse.rules import ALERT_TYPES, DEFAULT_RULES, Rules
 from schoolpulse.session import materialize
 from schoolpulse.sources.formats import CSV
 from schoolpulse.sources.tables import Table
@@ -49,6 +51,33 @@ def refresh_dashboard(
     return stacked(*(panels.long_form(name, *panel) for name, panel in keyed_panels.items()))
 
 
+def published_feeds(
+    outputs: Outputs, choices: Sequence[AlertChoice], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The alert feed of each choice of severities and types, from the published files alone.
+
+    Raises ``MissingTable`` if the mart or the alerts have not been published.
+    """
+    starts = outputs.mart_csv.read().select("school_id", "active_date")
+    alerts = outputs.alerts_csv.read().join(starts, "school_id", "left")
+    ordered = alerts.withColumn("rule_rank", place_in(F.col("alert_type"), ALERT_TYPES))
+    return alert_feeds(ordered, choices, rules)
+
+
+def published_leaderboard(
+    outputs: Outputs, facets: Facets = DEFAULT_FACETS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The study leaderboard under ``facets``. Raises ``MissingTable`` without a published mart."""
+    return panels.study_leaderboard(apply_facets(outputs.mart_csv.read(), facets), rules)
+
+
+def saved_leaderboards(
+    outputs: Outputs, saved_filters: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``published_leaderboard``, for every saved selection in one scan."""
+    return panels.saved_leaderboards(outputs.mart_csv.read(), saved_filters, rules)
+
+
 def export_search(
     mart: DataFrame, search_text: str | None, path: str, facets: Facets = DEFAULT_FACETS
 ) -> DataFrame:

@@ -71,7 +71,7 @@ def acquisition_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def acquisition_growth(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """How fast each type's acquisition grows per year, and how much of each cohort has expired."""
-    return panels.acquisition_growth(_shown_contracts(spark, folder, as_of))
+    return panels.acquisition_growth(_shown_contracts(spark, folder, as_of), as_of)
 
 
 def churn_rate_by_type(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:

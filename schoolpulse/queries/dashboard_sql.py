@@ -1,7 +1,7 @@
 """The panels and selections of ``dashboard`` as DuckDB SQL."""
 
 from schoolpulse.queries.alerts_sql import numbered_alerts
-from schoolpulse.queries.schools_sql import SCHOOL_MART
+from schoolpulse.queries.schools_sql import SCHOOL_MART, utc
 
 SHOWN_SCHOOLS = f"SELECT * FROM ({SCHOOL_MART}) WHERE school_type IN ('B2B', 'B2G')"
 
@@ -58,9 +58,14 @@ FROM ({SHOWN_SCHOOLS}) WHERE acquisition_year >= 2021 GROUP BY ALL"""
 ACQUISITION_GROWTH = f"""
 WITH cohorts AS (
     SELECT acquisition_year, school_type, count(*) AS n,
-        round_even(1000 * count(*) FILTER (contract_status = 'expired') / n, 0) / 10 AS churn_pct
+        round_even(1000 * count(*) FILTER (contract_status = 'expired') / n, 0) / 10 AS churn_pct,
+        count(*) FILTER (strftime({utc("active_date")}, '%m-%d') <= '03-01') AS early
     FROM ({SHOWN_SCHOOLS}) GROUP BY acquisition_year, school_type)
-SELECT later.*, later.n / earlier.n AS growth
+SELECT later.* EXCLUDE (early),
+    CASE WHEN later.acquisition_year < 2026 THEN later.n / earlier.n
+        WHEN later.acquisition_year = 2026 THEN later.early / nullif(earlier.early, 0)
+    END AS growth,
+    later.acquisition_year < 2026 AS year_complete
 FROM cohorts later LEFT JOIN cohorts earlier ON earlier.school_type = later.school_type
     AND earlier.acquisition_year = later.acquisition_year - 1
 WHERE later.acquisition_year >= 2021"""
@@ -91,19 +96,19 @@ UNION ALL
 SELECT 'alert_type', alert_type, row_number() OVER (ORDER BY min(position))::INT
 FROM ({numbered_alerts()}) GROUP BY alert_type"""
 
-_PASSES_FACETS = """list_contains(statuses, contract_status) AND list_contains(degrees, degree)
+PASSES_FACETS = """list_contains(statuses, contract_status) AND list_contains(degrees, degree)
     AND list_contains(school_types, school_type) AND list_contains(tiers, engagement_tier)"""
 
 FACET_FILTER = f"""
 SELECT filter_id, school_id, contract_status, degree, school_type, engagement_tier
-FROM saved_filters JOIN ({SCHOOL_MART}) ON {_PASSES_FACETS}"""
+FROM saved_filters JOIN ({SCHOOL_MART}) ON {PASSES_FACETS}"""
 
 SAVED_SEARCH_HITS = f"""
 SELECT filter_id, count(school_id) AS facet_rows,
     CASE WHEN concat(search_text) = '' THEN count(school_id)
         WHEN try(regexp_matches('', search_text)) IS NOT NULL
         THEN count(*) FILTER (try(regexp_matches(school_name, search_text, 'i'))) END AS hits
-FROM saved_filters LEFT JOIN ({SCHOOL_MART}) ON {_PASSES_FACETS}
+FROM saved_filters LEFT JOIN ({SCHOOL_MART}) ON {PASSES_FACETS}
 GROUP BY filter_id, search_text"""
 
 FACET_KPI_CUBE = f"""
