@@ -13,12 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse import streaming
 from schoolpulse.functions.timestamps import in_utc
+from schoolpulse.operators.alerts import AlertChoice
 from schoolpulse.operators.selections import Facets
 from schoolpulse.plans.backfill import SnapshotArchive, monthly_clocks
+from schoolpulse.plans.catalog import LakeCatalog
 from schoolpulse.plans.daily import STAGES, StageFailed, run_daily
-from schoolpulse.plans.dashboard import InvalidSearch, export_search, refresh_dashboard
+from schoolpulse.plans.dashboard import (
+    InvalidSearch,
+    export_search,
+    published_feeds,
+    published_leaderboard,
+    refresh_dashboard,
+    saved_leaderboards,
+)
 from schoolpulse.plans.extract import ExtractionFailed, Source, extract
 from schoolpulse.plans.incremental import AlertState, apply_edits
+from schoolpulse.plans.publish import store_customers
 from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.queries import (
     alerts,
@@ -142,6 +152,36 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     _deliver(refresh_dashboard(Outputs(spark, args.outputs), _facets(args)), args)
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """List the first published alerts of the chosen severities and types."""
+    choice = AlertChoice(args.severities, args.alert_types)
+    _deliver(published_feeds(Outputs(spark, args.outputs), [choice]).orderBy("position"), args)
+
+
+def _leaderboard(spark: SparkSession, args: Arguments) -> None:
+    """List the published schools with the most study hours, by facets or per saved selection."""
+    outputs = Outputs(spark, args.outputs)
+    if args.saved_in:
+        saved = FileSource(spark, args.saved_in).read_checked("saved_filters")
+        _deliver(saved_leaderboards(outputs, saved).orderBy("filter_id", "position"), args)
+    else:
+        _deliver(published_leaderboard(outputs, _facets(args)), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL on the lake's stored views, or list them."""
+    catalog = LakeCatalog(spark, args.lake)
+    if args.query:
+        _deliver(catalog.sql(args.query), args)
+    else:
+        print(*catalog.views, sep="\n")
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge the lake's schools that share a national number, and store the mart of customers."""
+    store_customers(Lake(spark, args.lake).snapshots(), Outputs(spark, args.outputs), _clock(args))
+
+
 def _search(spark: SparkSession, args: Arguments) -> None:
     """Export the stored mart's schools whose name matches a regular expression as CSV."""
     mart = Outputs(spark, args.outputs).mart.read()
@@ -194,6 +234,15 @@ def _parser() -> argparse.ArgumentParser:
     editing = command("edits", _edits, "sources", "lake", "outputs")
     tracking = command("track-alerts", _track_alerts, "outputs", "into")
     charts = command("dashboard", _dashboard, "outputs")
+    feed = command("alerts", _alerts, "outputs")
+    for name, default in AlertChoice()._asdict().items():
+        flag = f"--{name.replace('_', '-')}"
+        feed.add_argument(flag, nargs="*", default=default, help="%(default)s")
+    leaders = command("leaderboard", _leaderboard, "outputs")
+    leaders.add_argument("--saved-in", help="source folder whose saved filters replace the facets")
+    sql = command("sql", _sql, "lake")
+    sql.add_argument("query", nargs="?", help="Spark SQL; without it the views are listed")
+    consolidation = command("consolidate", _consolidate, "lake", "outputs")
     search = command("search", _search, "outputs", "into")
     search.add_argument("text", help="regular expression; empty for all schools")
     backfill = command("backfill", _backfill, "sources", "into")
@@ -207,13 +256,13 @@ def _parser() -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--sources", help=_FOLDERS["sources"])
         source.add_argument("--database", help="JSON file with the JDBC url and other settings")
-    for options in (daily, editing, tracking, backfill, stream, report):
+    for options in (daily, editing, tracking, consolidation, backfill, stream, report):
         options.add_argument("--as-of", type=_instant, help="ISO time with a zone; default: now")
-    for options in (charts, search):
+    for options in (charts, leaders, search):
         for facet in fields(Facets):
             flag = f"--{facet.name.replace('_', '-')}"
             options.add_argument(flag, nargs="*", default=facet.default, help="%(default)s")
-    for options in (charts, report):
+    for options in (charts, feed, leaders, sql, report):
         options.add_argument("--into", help="store the result here instead of showing it")
         options.add_argument("--format", choices=FORMATS, default=PARQUET.name)
         options.add_argument("--rows", type=int, default=100, help="rows to show")

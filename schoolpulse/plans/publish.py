@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from schoolpulse.operators import cleaning, messages
+from schoolpulse.operators import cleaning, customers, messages
 from schoolpulse.operators.alerts import raise_alerts
 from schoolpulse.operators.digest import build_digest
 from schoolpulse.operators.mart import build_mart
@@ -38,6 +38,16 @@ def publish_mart(
     outputs.mart_csv.replace(outputs.mart.read())
 
 
+def store_customers(
+    snapshots: Snapshots, outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Store each kept school's survivor and the mart of customers, beside that of schools."""
+    schools = cleaning.kept_schools(snapshots.school_master, rules)
+    outputs.survivors.replace(customers.with_survivors(schools))
+    members = schools.join(outputs.survivors.read(), "school_id")
+    outputs.customer_mart.replace(customers.customer_mart(members, snapshots, as_of, rules))
+
+
 def publish_alerts(outputs: Outputs, as_of: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Raise the stored mart's alerts and publish them as CSV, also when there are none."""
     outputs.alerts.replace(raise_alerts(outputs.mart.read(), as_of, rules))

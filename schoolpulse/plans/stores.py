@@ -7,6 +7,7 @@ from schoolpulse.operators.cleaning import REPORT
 from schoolpulse.operators.digest import digest_schema
 from schoolpulse.operators.snapshots import Snapshots
 from schoolpulse.rules import DEFAULT_RULES, Rules
+from schoolpulse.session import literal_rows
 from schoolpulse.sources.files import conform
 from schoolpulse.sources.formats import CSV, JSON, TEXT
 from schoolpulse.sources.tables import KeyedTable, Table
@@ -17,18 +18,26 @@ class Lake:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
+        self.catalog = Table(spark, f"{folder}/catalog", schemas.VIEWS, JSON)
         self.tables = {
             name: Table(spark, f"{folder}/{name}", schema)
             for name, schema in schemas.SNAPSHOTS.items()
         }
 
-    def register_view(self, name: str) -> None:
-        """Let SQL see a snapshot under its name. One that was never stored has no view."""
-        table = self.tables[name]
-        if table.exists():
-            table.read().createOrReplaceTempView(name)
-        else:
-            self.spark.catalog.dropTempView(name)
+    def register_views(self) -> None:
+        """Let SQL see each snapshot under its name, in this session and in the stored catalog.
+
+        A snapshot that was never stored has no view.
+        """
+        views = []
+        for name, table in self.tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+                views.append((name, name, table.schema.toDDL()))
+            else:
+                self.spark.catalog.dropTempView(name)
+        self.catalog.replace(literal_rows(self.spark, views, schemas.VIEWS).coalesce(1))
 
     def read_checked(self, name: str) -> DataFrame:
         """A snapshot in its declared types. Raises if it, or one of its columns, is missing."""
@@ -47,6 +56,8 @@ class Outputs:
         self.spark = spark
         self.folder = folder
         self.mart = KeyedTable(spark, f"{folder}/mart", schemas.MART, ["school_id"])
+        self.survivors = Table(spark, f"{folder}/survivors", schemas.SURVIVORS)
+        self.customer_mart = Table(spark, f"{folder}/customer_mart", schemas.CUSTOMER_MART)
         self.alerts = Table(spark, f"{folder}/alerts", schemas.ORDERED_ALERTS)
         self.mart_csv = Table(spark, f"{folder}/mart_csv", schemas.MART, CSV)
         self.alerts_csv = Table(spark, f"{folder}/alerts_csv", schemas.ALERTS, CSV)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schoolpulse import schemas
 from schoolpulse.functions.arithmetic import total
 from schoolpulse.operators import cleaning
-from schoolpulse.operators.alerts import raise_alerts
+from schoolpulse.operators.alerts import every_alert_choice, raise_alerts
 from schoolpulse.operators.digest import build_digest, flatten_digest
 from schoolpulse.operators.mart import build_mart
 from schoolpulse.operators.messages import listed_alerts
@@ -17,7 +17,12 @@ from schoolpulse.operators.selections import DEFAULT_FACETS, Facets
 from schoolpulse.operators.snapshots import Snapshots
 from schoolpulse.plans import publish
 from schoolpulse.plans.daily import run_daily
-from schoolpulse.plans.dashboard import export_search, refresh_dashboard
+from schoolpulse.plans.dashboard import (
+    export_search,
+    published_feeds,
+    refresh_dashboard,
+    saved_leaderboards,
+)
 from schoolpulse.plans.extract import extract
 from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.queries.portfolio import CLOCK, Portfolio
@@ -90,6 +95,15 @@ def published_mart_readback(spark: SparkSession, folder: str, as_of: datetime =
     return outputs.mart_csv.read()
 
 
+def consolidated_school_mart(
+    spark: SparkSession, folder: str, as_of: datetime = CLOCK
+) -> DataFrame:
+    """Merge schools that share a national number, and return the customers' mart as stored."""
+    snapshots, outputs = _unstored(spark, folder)
+    publish.store_customers(snapshots, outputs, as_of)
+    return outputs.customer_mart.read()
+
+
 def school_alerts(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
     """Raise the alerts of the stored mart, publish them and return them as stored."""
     snapshots, outputs = _unstored(spark, folder)
@@ -156,6 +170,21 @@ def dashboard_refresh(
     return refresh_dashboard(outputs, facets)
 
 
+def published_alert_feeds(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Publish the mart and alerts, and serve every choice of severities and types from them."""
+    snapshots, outputs = _unstored(spark, folder)
+    publish.publish_mart(snapshots, outputs, as_of)
+    publish.publish_alerts(outputs, as_of)
+    return published_feeds(outputs, every_alert_choice())
+
+
+def published_leaderboards(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Publish the mart, and serve the study leaderboard of every saved selection from it."""
+    snapshots, outputs = _unstored(spark, folder)
+    publish.publish_mart(snapshots, outputs, as_of)
+    return saved_leaderboards(outputs, FileSource(spark, folder).read("saved_filters"))
+
+
 def school_search_export(
     spark: SparkSession,
     folder: str,

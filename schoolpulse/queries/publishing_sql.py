@@ -1,9 +1,12 @@
 """What the jobs of ``publishing`` store, as DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from schoolpulse import schemas
 from schoolpulse.queries import dashboard_sql as panels
 from schoolpulse.queries.alerts_sql import SCHOOL_ALERTS, numbered_alerts
 from schoolpulse.queries.schools_sql import (
+    CLEAN_SCHOOLS,
     CLOCK,
     LOGIN_ROLLUP,
     SCHOOL_MART,
@@ -11,7 +14,9 @@ from schoolpulse.queries.schools_sql import (
     STUDY_ROLLUP,
     USER_COUNTS,
     drop_reasons,
+    mart,
 )
+from schoolpulse.rules import ALERT_TYPES, SEVERITIES
 
 SNAPSHOT_SIZES = f"""
 SELECT 'school_master' AS table_name, count(*) AS row_count FROM schools
@@ -25,6 +30,53 @@ PUBLISHED_MART_READBACK = f"""
 SELECT * REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in _TEXT_COLUMNS)})
 FROM ({SCHOOL_MART})"""
 
+CONSOLIDATED_SCHOOL_MART = f"""
+WITH members AS MATERIALIZED (
+    SELECT *, first(school_id) OVER (
+        PARTITION BY npsn, if(regexp_matches(npsn, '[1-9]'), NULL, school_id)
+        ORDER BY expired_date DESC NULLS LAST, school_id) AS survivor
+    FROM ({CLEAN_SCHOOLS})),
+moved AS MATERIALIZED (
+    SELECT app_users.* REPLACE (survivor AS school_id)
+    FROM app_users JOIN members USING (school_id)),
+customers AS (
+    SELECT * EXCLUDE (school_id, school_name, npsn_duplicate_flag, active_date, has_package),
+        school_id AS id, school_name AS name, NULL::TIMESTAMPTZ AS active_date,
+        count(*) OVER whole AS members, min(members.active_date) OVER whole AS first_start,
+        (bool_or(members.has_package) OVER whole) IS TRUE AS has_package
+    FROM members WINDOW whole AS (PARTITION BY survivor) QUALIFY school_id = survivor)
+SELECT school_id, school_name, npsn, members, first_start AS active_date, expired_date, has_package,
+    total_users, total_real_users, users_ever_login, study_hours, contract_status, days_to_expire,
+    engagement_tier, is_ghost_school, churn_risk
+FROM (WITH app_users AS (FROM moved) FROM ({mart("customers")}))"""
+
+
+def _subsets(name: str, values: Sequence[str]) -> str:
+    return f"""
+    SELECT list_filter({sorted(values)}, lambda value, i: (chosen >> (i - 1)) & 1 = 1) AS {name}
+    FROM range(1, {2 ** len(values)}) choices (chosen)"""
+
+
+PUBLISHED_ALERT_FEEDS = f"""
+SELECT array_to_string(levels, ',') AS severities, array_to_string(kinds, ',') AS alert_types,
+    (row_number() OVER (choice ORDER BY alerts.position))::INT AS position, school_id,
+    nullif(school_name, '') AS school_name, degree, nullif(school_type, '') AS school_type,
+    days_to_expire, total_real_users, alert_type, severity, alert_message,
+    count(*) OVER choice AS matching
+FROM ({numbered_alerts()}) alerts
+JOIN ({_subsets("levels", SEVERITIES)}) ON list_contains(levels, severity)
+JOIN ({_subsets("kinds", ALERT_TYPES)}) ON list_contains(kinds, alert_type)
+WINDOW choice AS (PARTITION BY levels, kinds)
+QUALIFY row_number() OVER (choice ORDER BY alerts.position) <= 100"""
+
+PUBLISHED_LEADERBOARDS = f"""
+SELECT filter_id, (row_number() OVER (PARTITION BY filter_id
+        ORDER BY study_hours DESC, active_date NULLS LAST, school_id))::INT AS position,
+    school_id, school_name, substring(school_name, 1, 30) AS label, degree, study_hours,
+    total_real_users
+FROM saved_filters JOIN ({PUBLISHED_MART_READBACK}) ON {panels.PASSES_FACETS}
+WHERE study_hours > 0 QUALIFY position <= 15"""
+
 DAILY_DIGEST = f"""
 WITH alerts AS ({numbered_alerts()})
 SELECT {STAMP} AS generated_at, count(*) AS total_schools,

@@ -54,6 +54,14 @@ def test_a_day_with_a_run_a_search_and_edits(spark, tmp_path, run, capsys):
 
     assert run("dashboard", folders="outputs") == 0
     assert "headline_kpis" in capsys.readouterr().out
+    assert run("alerts", "--severities", "MEDIUM", folders="outputs") == 0
+    assert "SMP Dua" in capsys.readouterr().out
+    assert run("leaderboard", "--degrees", "SD", folders="outputs") == 0
+    assert run("leaderboard", f"--saved-in={tmp_path}/sources", folders="outputs") == 0
+    assert run("sql", "SELECT upper(max(name)) FROM school_master", folders="lake") == 0
+    assert "SMP DUA" in capsys.readouterr().out
+    assert run("consolidate", AS_OF, folders="lake outputs") == 0
+    assert outputs.customer_mart.read().count() == 2
 
 
 def test_a_report_is_stored_in_the_chosen_format(spark, run, capsys):

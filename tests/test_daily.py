@@ -1,16 +1,20 @@
 """Extraction, publishing and the daily run, above all when something goes wrong."""
 
 import json
+import shutil
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from schoolpulse import schemas
+from schoolpulse.operators.alerts import AlertChoice
 from schoolpulse.operators.selections import Facets
 from schoolpulse.plans import publish
+from schoolpulse.plans.catalog import LakeCatalog
 from schoolpulse.plans.daily import STAGES, StageFailed, run_daily
-from schoolpulse.plans.dashboard import refresh_dashboard
+from schoolpulse.plans.dashboard import published_feeds, published_leaderboard, refresh_dashboard
 from schoolpulse.plans.extract import extract
 from schoolpulse.plans.stores import Lake, Outputs
 from schoolpulse.queries.portfolio import CLOCK
@@ -82,6 +86,50 @@ def test_a_failed_snapshot_keeps_its_last_version_and_holds_up_no_other(source,
     assert history.where("status = 'error' AND row_count = 0 AND error <> ''").count() == 4
 
 
+def test_a_failed_count_still_leaves_its_history_row(source, lake, outputs):
+    table = lake.tables["user_counts"]
+    with patch.object(table, "read", side_effect=OSError("timed out")), pytest.raises(OSError):
+        extract(source, lake, outputs)
+    statuses = dict(tuples(outputs.run_history(), "table_name", "status"))
+    assert statuses == dict.fromkeys(lake.tables, "ok") | {"user_counts": "error"}
+
+
+def test_the_catalog_opens_from_its_location_and_shows_the_latest(tmp_path, source, lake, outputs):
+    spark = source.spark
+    with pytest.raises(MissingTable, match="catalog"):
+        LakeCatalog(spark, lake.folder)
+    extract(with_damaged(source, "study_records"), lake, outputs)
+    assert LakeCatalog(spark, lake.folder).views == ["login_rollup", "school_master", "user_counts"]
+
+    grown = write_sources(tmp_path / "grown", **TABLES | {"schools": [school(1), school(7)]})
+    extract(FileSource(spark, grown), lake, outputs)
+    catalog = LakeCatalog(spark, shutil.copytree(lake.folder, tmp_path / "elsewhere"))
+    joined = catalog.sql("SELECT * FROM school_master LEFT JOIN study_rollup ON id = school_id")
+    assert tuples(joined, "id", "users_with_study") == [(1, 1), (7, None)]
+
+
+def test_feeds_and_leaderboards_read_only_the_published_files(source, lake, outputs):
+    run_daily(source, lake, outputs, CLOCK, until="alerts")
+    choices = [AlertChoice(["CRITICAL", "CRITICAL"], ["CHURN_CRITICAL"]), AlertChoice([])]
+    feed, leaders = published_feeds(outputs, choices), published_leaderboard(outputs)
+    listed = tuples(feed, "severities", "position", "school_id", "matching")
+    assert listed == [("CRITICAL", 1, 2, 1)]
+    assert tuples(leaders, "position", "school_id", "study_hours") == [(1, 1, 1.0)]
+    assert published_leaderboard(outputs, Facets(school_types=["B2G"])).isEmpty()
+    scanned = {Path(path).parents[1].name for rows in (feed, leaders) for path in rows.inputFiles()}
+    assert scanned == {"alerts_csv", "mart_csv"}
+
+
+def test_customers_are_stored_beside_the_unchanged_mart(source, lake, outputs):
+    run_daily(source, lake, outputs, CLOCK, until="mart")
+    mart = outputs.mart.current_path()
+    publish.store_customers(lake.snapshots(), outputs, CLOCK)
+    assert tuples(outputs.survivors.read()) == [(1, 1), (2, 2)]
+    scores = ("school_id", "study_hours", "engagement_tier", "churn_risk")
+    assert tuples(outputs.customer_mart.read(), *scores) == tuples(outputs.mart.read(), *scores)
+    assert outputs.mart.current_path() == mart
+
+
 def test_a_snapshot_without_a_column_stops_the_mart(source, lake, outputs):
     extract(source, lake, outputs)
     narrow = lake.tables["login_rollup"].read().drop("users_tracked")
@@ -123,6 +171,8 @@ def test_a_stopped_run_resumes_and_doubles_nothing(source, lake, outputs):
     top_alerts = json.loads(digest_file.read_text("utf-8"))["top_alerts"]
     assert [list(alert) for alert in top_alerts] == [schemas.ALERTS.names] * 2
 
+    assert r"⏰ \-1 days left" in outputs.message.read().first().message
+
     figures = refresh_dashboard(outputs, Facets(school_types=["B2G"]))
     amounts = {tuple(key): amount for *key, amount in tuples(figures)}
     assert amounts["headline_kpis", "all", "expire_30_days"] == 0
@@ -170,5 +220,6 @@ def test_an_unreadable_digest_gives_an_error_notice(outputs, content):
 
 
 def test_the_dashboard_says_what_is_missing(outputs):
-    with pytest.raises(MissingTable, match="mart_csv"):
-        refresh_dashboard(outputs)
+    for serve in (refresh_dashboard, published_leaderboard, partial(published_feeds, choices=[])):
+        with pytest.raises(MissingTable, match="mart_csv"):
+            serve(outputs)
