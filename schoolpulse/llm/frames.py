@@ -65,8 +65,7 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     A small table is broadcast, so ``rows`` stay where they are. A large one is joined by a shuffle
     that spreads hot keys over tasks.
     """
-    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if file_bytes <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return lookup_join(rows, table, [key], how)
 
@@ -74,7 +73,13 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside its ``document``'s stored findings.
 
-    Wrapping the row keeps its columns from clashing with any others.
+    Wrapping the row keeps its columns from clashing with any others. Keys are shared only by
+    repeated rows, so no salt is needed where the findings are too many to broadcast.
     """
     wrapped = docs.select(F.struct("*").alias("row"), document_key())
-    return attach(wrapped, findings, "document", how)
+    return wrapped.join(F.broadcast(findings) if _is_small(findings) else findings, "document", how)
+
+
+def _is_small(table: DataFrame) -> bool:
+    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return file_bytes <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS
