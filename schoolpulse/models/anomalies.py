@@ -23,12 +23,12 @@ from schoolpulse.session import materialize
 
 BASELINE_WEEKS = 8
 BASELINE_DAYS = 7 * BASELINE_WEEKS
-# A new school is assessed once it has been followed for this many ordinary days.
+# A school that is new, or back from a long silence, is assessed after this many ordinary days.
 MIN_BASELINE_DAYS = 21
 PERIODS = (1, 7, 28)
 # A school's own weekday and holiday rhythms take over as it gathers this many expected users.
 WEEKDAY_PRIOR_USERS, HOLIDAY_PRIOR_USERS = 10.0, 3.0
-# No school counts for more than this many times its usual usage in a day's general share.
+# No school counts for more than this many times its usual usage in a day's general level.
 MAX_VOTE = 4.0
 # No single day counts as more erratic than this when a school's usual scatter is measured.
 MAX_USUAL_DEVIANCE = 9.0
@@ -69,11 +69,13 @@ def usage_anomalies(
     # Both broadcasts have one row per calendar day.
     calendar = F.broadcast(_calendar(days, holidays, last_day))
     usual = materialize(_with_usual(_with_silent_days(days, last_day).join(calendar, "day")))
-    expected = _with_expectation(usual.join(F.broadcast(_general_shares(usual)), "day"))
+    expected = _with_expectation(usual.join(F.broadcast(_votes(usual)), "day"))
 
     found = F.col("found")
     under_contract = F.col("day").between(utc_date("active_date"), utc_date("expired_date"))
-    is_general = ~F.col("is_holiday") & _far_apart(F.col("general_share"), F.lit(1), sensitivity)
+    # With one full vote added to both sides, no single school makes a day unusual for all.
+    votes = (F.col(name) + MAX_VOTE for name in ("votes", "usual_votes"))
+    is_general = ~F.col("is_holiday") & _far_apart(*votes, sensitivity)
     return (
         _findings(expected, sensitivity)
         .join(schools, "school_id")
@@ -119,14 +121,20 @@ def _calendar(days: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame
 
 
 def _with_silent_days(days: DataFrame, last_day: date) -> DataFrame:
-    """Add days without users for as long after any activity as a baseline remembers it."""
-    day = F.col("day")
-    before_next = F.lead(day).over(_in_time("school_id")) - 1
+    """Add days without users for as long after any activity as a baseline remembers it.
+
+    Activity after a longer silence starts a new ``spell``.
+    """
+    day, school = F.col("day"), _in_time("school_id")
+    last_silent = F.least(F.lead(day).over(school) - 1, day + BASELINE_DAYS, F.lit(last_day))
+    is_back = F.datediff(day, F.lag(day).over(school)) > BASELINE_DAYS
     return (
-        days.withColumn("last_silent", F.least(before_next, day + BASELINE_DAYS, F.lit(last_day)))
+        days.withColumns({"last_silent": last_silent, "is_back": is_back})
+        .withColumn("spell", F.count_if("is_back").over(school))
         .withColumn("on", F.explode(F.sequence(day, "last_silent")))
         .select(
             "school_id",
+            "spell",
             F.col("on").alias("day"),
             F.when(F.col("on") == day, F.col("active_users")).otherwise(0).alias("active_users"),
         )
@@ -135,7 +143,8 @@ def _with_silent_days(days: DataFrame, last_day: date) -> DataFrame:
 
 def _with_usual(days: DataFrame) -> DataFrame:
     """The days that have a baseline behind them, with the ``usual`` users of an ordinary one."""
-    school, weekday = _in_time("school_id"), _in_time("school_id", F.weekday("day"))
+    spell = _in_time("school_id", "spell")
+    weekday = _in_time("school_id", "spell", F.weekday("day"))
     # A surge enters the baseline only in part, or ordinary days after it would look like collapses.
     ceiling = 2 * F.max("active_users").over(weekday.rowsBetween(-BASELINE_WEEKS, -1)) + 3
     ordinary = F.when(~F.col("is_holiday"), F.least("active_users", ceiling))
@@ -144,7 +153,7 @@ def _with_usual(days: DataFrame) -> DataFrame:
         values = F.col("ordinary"), F.isnotnull("ordinary").cast("int")
         return [_running(value, window) - _running(value, window, rows + 1) for value in values]
 
-    users, followed = baseline(school, BASELINE_DAYS)
+    users, followed = baseline(spell, BASELINE_DAYS)
     weekday_users, weekdays = baseline(weekday, BASELINE_WEEKS)
     level, prior = F.try_divide(users, followed), WEEKDAY_PRIOR_USERS
     profile = (weekday_users + prior * F.col("weekday_share")) / (weekdays * level + prior)
@@ -156,17 +165,17 @@ def _with_usual(days: DataFrame) -> DataFrame:
     )
 
 
-def _general_shares(days: DataFrame) -> DataFrame:
-    """Each day's usage as a share of the usual. Each school has one bounded vote in it."""
+def _votes(days: DataFrame) -> DataFrame:
+    """Each day's usage and usual usage, with every school's size divided out."""
     seen, usual = (F.col(name) / (1 + F.col("usual")) for name in ("active_users", "usual"))
-    votes = F.sum(F.least(seen, F.lit(MAX_VOTE)))
-    share = F.coalesce(F.try_divide(votes, F.sum(usual)), F.lit(1.0))
-    return days.groupBy("day").agg(share.alias("general_share"))
+    votes = F.sum(F.least(seen, F.lit(MAX_VOTE))).alias("votes")
+    return days.groupBy("day").agg(votes, F.sum(usual).alias("usual_votes"))
 
 
 def _with_expectation(days: DataFrame) -> DataFrame:
     """Add ``expected`` users, and the ``doubt`` (a variance) that comes of few past holidays."""
-    holiday, general = F.col("is_holiday"), F.col("usual") * F.col("general_share")
+    holiday = F.col("is_holiday")
+    general = F.col("usual") * F.zeroifnull(F.try_divide("votes", "usual_votes"))
     seen, foreseen = (
         _running(F.when(holiday, value), _in_time("school_id")) + HOLIDAY_PRIOR_USERS
         for value in (F.col("active_users"), general)
