@@ -1,6 +1,5 @@
 """Jobs on the study stream: landing each record once, and daily totals per school."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +20,16 @@ _RECORD = schemas.EXTRACTED_SOURCES["study_records"]
 _REJECTED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
 
 
-def _day() -> Column:
-    return F.coalesce(utc_date("created_at").cast("string"), F.lit("undated"))
+def _period(pattern: str) -> Column:
+    return F.coalesce(F.date_format(utc_date("created_at"), pattern), F.lit("undated"))
 
 
 class StudyIngestStream(StreamJob):
     """Appends each distinct study record once: valid ones to the lake, the rest to a quarantine.
 
-    A resent record has the time of its first copy and so lies in the same day's partition. A batch
-    is therefore compared only with the days that it touches, and no other state is needed.
+    A resent record has the time of its first copy and so lies in the same partition: a day of the
+    lake, or a month of the much smaller quarantine. A batch is therefore compared only with the
+    partitions that it touches, and no other state is needed.
     """
 
     def __init__(self, users: DataFrame, folder: str, as_of: datetime):
@@ -37,22 +37,30 @@ class StudyIngestStream(StreamJob):
         self.spark = users.sparkSession
         self.accounts = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
         self.clock = instant(as_of)
-        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, _day())
-        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, _day())
+        by_day, by_month = _period("yyyy-MM-dd"), _period("yyyy-MM")
+        self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, by_day)
+        self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, by_month)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        valid, days = F.col("verdict") == "ok", rows.agg(F.collect_set(_day())).first()[0]
-        for table in (self.accepted, self.quarantine):
-            table.compact(days, MAX_CHANGES)
-        with cached(self._with_verdict(self._unseen(rows, days), rows)) as fresh:
+        valid = F.col("verdict") == "ok"
+        with cached(self._with_verdict(self._unseen(rows), rows)) as fresh:
             concurrently(
                 self.spark,
                 lambda: self.accepted.append(fresh.where(valid), batch),
                 lambda: self.quarantine.append(fresh.where(~valid), batch),
             )
 
-    def _unseen(self, rows: DataFrame, days: Sequence[str]) -> DataFrame:
-        stored = stacked(self.accepted.read(days), self.quarantine.read(days))
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The partitions that a batch touches, compacted first if they lie in many writes."""
+        tables = (self.accepted, self.quarantine)
+        days = rows.groupBy(utc_date("created_at")).agg(F.min("created_at").alias("created_at"))
+        touched = days.agg(*(F.collect_set(table.partition) for table in tables)).first()
+        for table, partitions in zip(tables, touched):
+            table.compact(partitions, MAX_CHANGES)
+        return stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        stored = self._stored_beside(rows)
         # Inside a struct, nulls equal each other. The hash in front makes it quick to sort by.
         key = {"hash": F.xxhash64(*_RECORD.names), "record": F.struct(*_RECORD.names)}
         arrived = rows.withColumns(key).select(*key).distinct()

@@ -159,7 +159,7 @@ def watch_reads(table):
     return opened
 
 
-def days_of(files):
+def partitions_of(files):
     return {re.search("part=([^/]+)", path)[1] for path in files}
 
 
@@ -168,13 +168,13 @@ def test_a_batch_with_a_late_record_reads_only_its_own_days(spark, tmp_path):
     ingest = streaming.StudyIngestStream(users, f"{tmp_path}/ingest", CLOCK)
     conversion = streaming.LoginConversionStream(users, f"{tmp_path}/conversion")
     reads = list(map(watch_reads, (ingest.accepted, ingest.quarantine, conversion.spans)))
-    history = [(7, seconds, CLOCK - days * DAY) for days in range(20) for seconds in (0, 60)]
+    history = [(7, seconds, CLOCK - days * DAY) for days in range(35) for seconds in (0, 60)]
     for batch, rows in enumerate([history, [(7, 5, CLOCK), (7, 5, at("2026-02-15 00:10"))]]):
         study = frame(spark, schemas.STUDY_RECORDS, rows)
         ingest.apply(study, batch)
         conversion.apply(conversion.prepare(frame(spark, schemas.LOGIN_RECORDS), study), batch)
-    own = {"2026-03-01", "2026-02-15"}
-    assert [days_of(opened[-1]) for opened in reads] == [own, own, own | {"2026-02-14"}]
+    own, months = {"2026-03-01", "2026-02-15"}, {"2026-03", "2026-02"}
+    assert [partitions_of(opened[-1]) for opened in reads] == [own, months, own | {"2026-02-14"}]
 
 
 def test_many_batches_stay_exact_and_read_a_bounded_number_of_files(spark, tmp_path):
