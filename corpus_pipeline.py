@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given.
+
+Null and empty texts count as texts without words: they are near duplicates of each other, so one
+stays, and it is packed as the end id alone. A repeated row is a duplicate too. Of equal documents
+the lowest id stays, rows with null or reused ids are judged by their own texts, long texts are
+handled whole, extra columns pass through untouched, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
