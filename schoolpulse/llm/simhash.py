@@ -131,7 +131,7 @@ def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
     needed = math.ceil(prints.count() * len(inner) / _MEETING_POINTS_PER_TASK)
     tasks = max(needed, prints.sparkSession.sparkContext.defaultParallelism)
-    distinct = prints.select(own).repartition(tasks, own).distinct()
+    distinct = prints.select(own).distinct().repartition(tasks, own)
     variant = own.bitwiseXOR(flips[way])
     near, everywhere = (
         distinct.select(own, F.explode(chosen).alias("way"))
