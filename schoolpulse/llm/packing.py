@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,18 +63,21 @@ def pack_documents(
         .sortWithinPartitions("pool", F.desc("length"), *identity)
     )
 
-    def place(batches: Batches) -> Iterator[Columns]:
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current = None
         for batch in batches:
             places = []
-            for pool, length in zip(batch["pool"].to_pylist(), batch["length"].to_pylist()):
+            for pool, length in zip(*(field.to_pylist() for field in batch.flatten())):
                 if pool != current:
                     current, sequences = pool, OpenSequences(capacity, first_id=pool << 32)
                 places.append(sequences.place(length))
-            yield *batch.columns[:-1], *np.reshape(places, (-1, 2)).T
+            yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
-    carried = dealt.drop("pool").schema.toDDL()
-    return map_partitions(dealt, place, f"{carried}, sequence_id long, offset long")
+    # Only lengths go to Python. A place depends on the rows before it, so Spark must not treat it
+    # as a pure function and drop the sort, or move a filter ahead of it.
+    placed = place.asNondeterministic()(F.struct("pool", "length"))
+    return dealt.withColumn("place", placed).select(*dealt.drop("pool").columns, "place.*")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

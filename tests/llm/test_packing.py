@@ -75,6 +75,11 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark):
     reordered = pack_documents(documents(spark, rows[::-1]), capacity, docs_per_pool=20)
     assert tuples(reordered) == tuples(packed)
 
+    def later_pieces(pieces):
+        return tuples(pieces.where("doc_id > 20").groupBy("sequence_id").max("offset"))
+
+    assert later_pieces(reordered) == later_pieces(packed)
+
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_folder):
     filled = defaultdict(int)
