@@ -17,7 +17,6 @@ from schoolpulse.functions.timestamps import (
     micros,
     month_text,
     time_slot,
-    utc_date,
     utc_month,
 )
 from schoolpulse.operators.activity import user_days
@@ -130,37 +129,32 @@ def _progress(activity: DataFrame, return_after: timedelta) -> DataFrame:
     """Per active user: ``first_login``, whether they studied from then on, and ``came_back``.
 
     They came back if a lesson lies between that login and ``return_after`` before their last one.
-    Each day's first and last lesson settle that, unless the whole stretch lies between the two, and
-    only then are single records fetched.
+    Their first lesson settles that unless it precedes the login, and only then are single records
+    fetched.
     """
     at, login, deadline = F.col("at"), F.col("first_login"), F.col("deadline")
-    lesson, user = F.when(~F.col("is_login"), at), Window.partitionBy("user_id")
-    first, last = F.col("first"), F.col("last")
-    in_time = F.timestamp_micros(F.unix_micros(F.max(last).over(user)) - micros(return_after))
+    lesson, first = F.when(~F.col("is_login"), at), F.col("first_lesson")
+    in_time = F.timestamp_micros(F.unix_micros(F.max(lesson)) - micros(return_after))
     summaries = materialize(
-        activity.groupBy("user_id", utc_date(at))
-        .agg(
-            F.min(F.when(F.col("is_login"), at)).alias("login"),
-            F.min(lesson).alias("first"),
-            F.max(lesson).alias("last"),
+        activity.groupBy("user_id").agg(
+            F.min(F.when(F.col("is_login"), at)).alias("first_login"),
+            F.min(lesson).alias("first_lesson"),
+            F.max(lesson).alias("last_lesson"),
+            in_time.alias("deadline"),
             F.count(lesson).alias("count"),
         )
-        .withColumns({"first_login": F.min("login").over(user), "deadline": in_time})
-        .groupBy("user_id", login, deadline)
-        .agg(
-            F.bool_or(last >= login).alias("has_studied"),
-            F.bool_or(first.between(login, deadline) | last.between(login, deadline)).alias("sure"),
-            F.bool_or((first < login) & (login <= deadline) & (deadline < last)).alias("maybe"),
-            F.sum("count").alias("count"),
-        )
     )
     lessons = activity.where(~F.col("is_login")).select("user_id", at)
-    found = fetch_records(lessons, summaries.where("maybe"), ["user_id"])
+    undecided = summaries.where((first < login) & (login <= deadline))
+    found = fetch_records(lessons, undecided, ["user_id"])
     confirmed = found.where(at.between(login, deadline)).select("user_id").distinct()
-    return stacked(
-        summaries.select("user_id", login, "has_studied", F.col("sure").alias("came_back")),
-        confirmed.withColumn("came_back", F.lit(True)),
+    settled = summaries.select(
+        "user_id",
+        login,
+        (F.col("last_lesson") >= login).alias("has_studied"),
+        first.between(login, deadline).alias("came_back"),
     )
+    return stacked(settled, confirmed.withColumn("came_back", F.lit(True)))
 
 
 def study_sessions(
@@ -260,12 +254,12 @@ def top_students(users: DataFrame, study: DataFrame, rules: Rules = DEFAULT_RULE
 def usage_outside_contract(schools: DataFrame, users: DataFrame, activity: DataFrame) -> DataFrame:
     """Per school, the activity ``before`` its contract began and ``after`` it ended.
 
-    Records are summed per user and day before they meet the contracts. Single ones are fetched only
-    for a day on which a user was active on both sides of a contract's start or end.
+    Records are summed per user before they meet the contracts. Single ones are fetched only for
+    users who were active on both sides of a contract's start or end.
     """
     terms = schools.select("school_id", "active_date", "expired_date")
     accounts = lookup_join(eligible_users(users), terms, ["school_id"])
-    records = activity.select("user_id", utc_date("at").alias("day"), "at", "is_login")
+    records = activity.select("user_id", "at", "is_login")
     figures = [
         F.count("*").alias("count"),
         F.count_if("is_login").alias("logins"),
@@ -277,21 +271,21 @@ def usage_outside_contract(schools: DataFrame, users: DataFrame, activity: DataF
         early, late = F.col(moment) < F.col("active_date"), F.col(moment) > F.col("expired_date")
         return F.when(early, "before").when(late, "after").alias("phase")
 
-    visits = materialize(
-        records.groupBy("user_id", "day")
+    spans = materialize(
+        records.groupBy("user_id")
         .agg(*figures)
         .join(accounts, "user_id")
         .where(F.coalesce(phase("first_at"), phase("last_at")).isNotNull())
     )
     is_whole = phase("first_at").eqNullSafe(phase("last_at"))
     parts = (
-        fetch_records(records, visits.where(~is_whole), ["user_id", "day"])
+        fetch_records(records, spans.where(~is_whole), ["user_id"])
         .groupBy("school_id", "user_id", phase("at"))
         .agg(*figures)
         .where(F.isnotnull("phase"))
     )
     return (
-        stacked(visits.where(is_whole).withColumn("phase", phase("first_at")), parts)
+        stacked(spans.where(is_whole).withColumn("phase", phase("first_at")), parts)
         .groupBy("school_id", "phase")
         .agg(
             F.sum("logins").alias("logins"),
