@@ -1,10 +1,18 @@
 """Listing and marking folders on any file system that Spark can write to."""
 
+import re
+from collections.abc import Iterable
 from functools import partial
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
+def _literal(name: str) -> str:
+    """A glob pattern that matches only ``name``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
@@ -27,11 +35,18 @@ class Folder:
         folder = self._hadoop_path(self / inside) if inside else self._root
         if not self._files.exists(folder):
             return []
-        entries = self._files.listStatus(folder)
-        # Joined inside the JVM, because fetching each entry is slow once there are thousands.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        paths = self._paths(self._files.listStatus(folder))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def names_in_each(self, inside: str, subfolders: Iterable[str]) -> dict[str, list[str]]:
+        """The sorted names in each of several subfolders of ``inside``, in one call to the JVM."""
+        found = {name: [] for name in sorted(subfolders)}
+        if found:
+            pattern = f"{_literal(self / inside)}/{{{','.join(map(_literal, found))}}}/*"
+            for path in sorted(self._paths(self._files.globStatus(self._hadoop_path(pattern)))):
+                _, subfolder, name = path.rsplit("/", 2)
+                found[subfolder].append(name)
+        return found
 
     def holds(self, name: str) -> bool:
         """Whether the relative path exists."""
@@ -41,3 +56,9 @@ class Folder:
         """Create an empty subfolder."""
         if not self._files.mkdirs(self._hadoop_path(self / name)):
             raise OSError(f"Cannot create {self / name}")
+
+    def _paths(self, entries: JavaArray) -> list[str]:
+        # Joined inside the JVM, because fetching each entry is slow once there are thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []

@@ -259,8 +259,9 @@ class PartitionedTable(_Versioned):
         if partitions is not None:
             stored &= set(map(str, partitions))
         is_complete, current = cache(self._is_complete), {name: [] for name in sorted(stored)}
+        listed = self.folder.names_in_each("rows", (f"part={name}" for name in stored))
         for partition, paths in current.items():
-            names = self.folder.names(f"rows/part={partition}")
+            names = listed[f"part={partition}"]
             writes = _newest_first(name.removeprefix("version=") for name in names)
             for version in filter(is_complete, writes):
                 paths.append(f"rows/part={partition}/version={version.name}")

@@ -7,6 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
 
+# A batch writes one file for each day that it touches. Spark weighs tasks by their bytes alone, and
+# by default would leave hundreds of small days to one task while the other cores idle.
+_BATCH_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -40,12 +44,18 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # A running stream has a session of its own, so the caller's settings stay as they are.
+        for name, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
+        self.apply(rows, batch)
+
     def set_up(self) -> None:
         """Batch work to do before the stream starts or resumes."""
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from schoolpulse import schemas
 from schoolpulse.session import SPARK_ERRORS
 from schoolpulse.sources.files import SchemaMismatch, conform
+from schoolpulse.sources.folders import Folder
 from schoolpulse.sources.formats import CSV, JSON
 from schoolpulse.sources.tables import DatedTable, KeyedTable, MissingTable, PartitionedTable, Table
 from tests.rows import TICK, at, frame, tuples
@@ -114,6 +115,22 @@ def test_partitions_are_appended_to_and_replaced_one_by_one(spark, tmp_path, pai
     assert len(table.read(["b"]).inputFiles()) == 1
 
 
+def test_several_subfolders_are_listed_by_their_exact_names(spark, tmp_path):
+    root, names = tmp_path / "lake [1] {a,b}", ["a", "ab", "a*", "a,ab", "{a}"]
+    for number, name in enumerate(names):
+        (root / "rows" / name / f"write-{number}").mkdir(parents=True)
+    folder = Folder(spark, root)
+    assert folder.names_in_each("rows", ["a"]) == {"a": ["write-0"]}
+    assert folder.names_in_each("rows", [*names[2:], "absent"]) == {
+        "a*": ["write-2"],
+        "a,ab": ["write-3"],
+        "{a}": ["write-4"],
+        "absent": [],
+    }
+    assert folder.names_in_each("rows", []) == {}
+    assert folder.names_in_each("absent", ["a"]) == {"a": []}
+
+
 def test_partitions_written_without_their_marker_stay_invisible(spark, tmp_path, pairs):
     table = PartitionedTable(spark, tmp_path, PAIRS, F.col("value"))
     make = table.folder.make

@@ -177,6 +177,18 @@ def test_a_batch_with_a_late_record_reads_only_its_own_days(spark, tmp_path):
     assert [partitions_of(opened[-1]) for opened in reads] == [own, months, own | {"2026-02-14"}]
 
 
+def test_many_small_days_are_written_by_several_tasks_as_one_file_each(spark, tmp_path, deliver):
+    users, settings = frame(spark, schemas.APP_USERS, [user(7, 1)]), spark.conf.getAll
+    job = streaming.StudyIngestStream(users, f"{tmp_path}/job", CLOCK)
+    lessons = [(7, key + 1, CLOCK - key % 12 * DAY - key**2 * TICK) for key in range(12_000)]
+    assert len(deliver(job, study_records=lessons)) == len(lessons)
+    files = job.accepted.read().inputFiles()
+    tasks = {re.search(r"/part-(\d+)", path)[1] for path in files}
+    assert len(files) == len(partitions_of(files)) == 12
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+    assert spark.conf.getAll == settings
+
+
 def test_many_batches_stay_exact_and_read_a_bounded_number_of_files(spark, tmp_path):
     users, batches = frame(spark, schemas.APP_USERS, [user(7, 1)]), MAX_CHANGES + 2
     logins = [at("2026-01-01") + hour * HOUR for hour in range(batches)]
