@@ -70,9 +70,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """A stored table of each ``document`` that repeats earlier ones, with the ``spans`` to remove.
 
     Earlier means a lower ``doc_id``, null first; the hash of the text decides between equal ids.
-    Repeats within a document stay, and rows with the same id and text are one document. Null,
-    empty and short texts have no passages, and long ones are searched whole. Other columns are
-    ignored, and no rows give no rows. Exact wordings are compared by 64-bit hashes.
+    The first document to hold a passage keeps all its copies of it, and later ones lose all theirs.
+    Rows with the same id and text are one document. Null, empty and short texts have no passages,
+    and long ones are searched whole. Other columns are ignored, and no rows give no rows. Exact
+    wordings are compared by 64-bit hashes.
     """
     colliding = _colliding(stored(_passages(docs, rules)))
     contested = _contested(colliding)
@@ -84,10 +85,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         "document", "start", "end", F.coalesce("root", "digest").alias("group")
     )
     windows = _windows(wordings.where(~F.col("is_paragraph")), rules.min_words)
-    holders = [F.min("document").alias("first"), F.max("document").alias("last")]
-    shared = F.col("first") != F.col("last")
-    ranked = with_group_totals(copies.unionByName(windows), ["group"], holders, "document", shared)
-    later = ranked.where(F.col("document") > F.col("first"))
+    later = _in_later_documents(copies).unionByName(
+        _at_every_place(_in_later_documents(windows), colliding)
+    )
     spans = later.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return stored(spans.withColumn("spans", merged(F.col("spans"))))
 
@@ -184,18 +184,34 @@ def _wordings(docs: DataFrame, contested: DataFrame) -> DataFrame:
 
 
 def _windows(runs: DataFrame, length: int) -> DataFrame:
-    """The single windows of runs, each in the ``group`` of its exact words."""
+    """The single windows of runs, counted from the run's start, in the ``group`` of their words."""
     words = F.col("words")
     shifts = F.sequence(F.lit(1), F.size(words) - length + 1)
     hashes = F.transform(shifts, lambda shift: F.xxhash64(F.slice(words, shift, length)))
-    start = F.col("start") + F.col("pos")
     return (
-        runs.select("document", "start", F.split("text", " ").alias("words"))
-        .select("document", "start", F.posexplode_outer(hashes).alias("pos", "group"))
-        .select("document", start.alias("start"), (start + length).alias("end"), "group")
+        runs.select("document", "digest", F.split("text", " ").alias("words"))
+        .select("document", "digest", F.posexplode_outer(hashes).alias("start", "group"))
+        .withColumn("end", F.col("start") + length)
     )
 
 
+def _in_later_documents(passages: DataFrame) -> DataFrame:
+    """The passages whose ``group`` an earlier document holds as well."""
+    holders = [F.min("document").alias("first"), F.max("document").alias("last")]
+    shared = F.col("first") != F.col("last")
+    ranked = with_group_totals(passages, ["group"], holders, "document", shared)
+    return ranked.where(F.col("document") > F.col("first")).drop("group", "first", "last")
+
+
+def _at_every_place(windows: DataFrame, colliding: DataFrame) -> DataFrame:
+    """The spans that ``windows`` cover in each copy of their run, not only in the one hashed."""
+    runs = windows.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    repeated = stored(runs.withColumn("spans", merged(F.col("spans"))))
+    places = attach(colliding.select("document", "start", "digest"), repeated, "digest")
+    edges = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
+    return places.withColumn("span", F.explode("spans")).select("document", *edges)
+
+
 def _similar_paragraphs(members: DataFrame, wordings: DataFrame, rules: PassageRules) -> DataFrame:
     """Verified links that connect all paragraphs which share a bucket and are similar.
 

@@ -103,6 +103,22 @@ def test_passages_go_wherever_they_are_pasted_and_odd_rows_stay(spark, nothing_b
     assert Counter(tuples(result, "doc_id", "text", "n_chars")) == Counter(expected)
 
 
+@pytest.mark.parametrize("joins", ["like_a_cluster", "nothing_broadcast"])
+def test_every_copy_of_an_earlier_passage_goes_from_one_line(spark, request, joins):
+    request.getfixturevalue(joins)
+    # The spam is made up for the test.
+    passage, own = prose(1, 55), prose(2, 55)
+    texts = {
+        1: f"{prose(3, 30)} before {passage} after {prose(4, 30)}",
+        2: " ".join([passage] * 10),
+        3: " ".join([f"{passage} {own}"] * 4),
+    }
+    found = dicts(find_repeated_passages(documents(spark, texts.items())))
+    removed = {row["document"]["doc_id"]: covered(row["spans"]) for row in found}
+    assert {key: len(places) for key, places in removed.items()} == {2: 550, 3: 220}
+    assert removed == repeated_words(texts)
+
+
 def test_a_passage_must_hold_a_shingle():
     with pytest.raises(ValueError, match="shingle"):
         PassageRules(min_words=4)
