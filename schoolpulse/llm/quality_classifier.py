@@ -9,8 +9,9 @@ Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
 import math
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.batches import Columns, as_bytes, map_texts, run_sums
+from schoolpulse.llm.batches import Batches, Columns, as_bytes, map_partitions, map_texts, run_sums
 from schoolpulse.llm.frames import doc_id, stored, text_or_empty
-from schoolpulse.llm.linear import minimise, sigmoid
+from schoolpulse.llm.linear import sigmoid
 from schoolpulse.llm.text_statistics import SYMBOLS, TextStatistics
 
 MAX_EXAMPLES = 30_000
@@ -37,9 +38,12 @@ _CHARACTER_CLASSES = (
 _FEATURES = len(_CHARACTER_CLASSES) + 6
 
 _PENALTY = 1e-3
-_STEPS, _LEARNING_RATE = 500, 0.1
+_TOLERANCE = 1e-10
 _SCORE_BINS = 1000
 
+# Rows in memory, or a table of any size with ``features``.
+Examples = np.ndarray | DataFrame
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -55,6 +59,27 @@ class QualityModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
+@dataclass(frozen=True)
+class _Loss:
+    """A loss at some weights, with its first and second derivatives there."""
+
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    def __add__(self, other: "_Loss") -> "_Loss":
+        return _Loss(
+            self.value + other.value, self.slope + other.slope, self.curvature + other.curvature
+        )
+
+    def __mul__(self, factor: float) -> "_Loss":
+        return _Loss(self.value * factor, self.slope * factor, self.curvature * factor)
+
+    def after(self, step: np.ndarray) -> float:
+        """The value that the derivatives predict a step away."""
+        return self.value + self.slope @ step + step @ self.curvature @ step / 2
+
+
 def describe_texts(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``doc_id`` and the ``features`` of its whole text.
 
@@ -76,17 +101,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from two tables with ``features``, in which copies count once.
 
-    The weights are fitted on at most ``max_examples`` rows of each, chosen by hash. The prior is
-    estimated from all unlabelled rows. With fewer than two positives or no unlabelled row there is
-    nothing to learn, and every score is one half.
+    At most ``max_examples`` positives are used, chosen by hash. Every unlabelled row takes part in
+    the scaling, the prior and the weights, and only sums over them are collected. With fewer than
+    two positives or no unlabelled row there is nothing to learn, and every score is one half.
     """
     mixture = stored(unlabelled.select("features").distinct())
     good = _sample(positives.select("features").distinct(), max_examples)
-    mixed = _sample(mixture, max_examples)
-    if len(good) < 2 or not len(mixed):
+    if len(good) < 2 or mixture.isEmpty():
         return QualityModel([0.0] * _FEATURES, 0.0, 0.5)
-    centre, spread = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), 0.01)
-    good, mixed = (np.column_stack([(x - centre) / spread, np.ones(len(x))]) for x in (good, mixed))
+    features = [F.col("features")[i] for i in range(_FEATURES)]
+    moments = mixture.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features)))
+    centre, deviation = np.array(moments.first())
+    spread = np.maximum(deviation, 0.01)
+    scaled = ((x - c) / s for x, c, s in zip(features, centre.tolist(), spread.tolist()))
+    mixed = mixture.select(F.array(*scaled, F.lit(1.0)).alias("features"))
+    good = np.column_stack([(good - centre) / spread, np.ones(len(good))])
 
     def model(weights: np.ndarray, prior: float) -> QualityModel:
         unscaled = weights[:-1] / spread
@@ -97,26 +126,29 @@ def fit_quality_model(
     return model(minimise_risk(good, mixed, prior), prior)
 
 
-def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the logistic loss, by Adam.
+def minimise_risk(good: np.ndarray, mixed: Examples, prior: float) -> np.ndarray:
+    """Weights that minimise the non-negative risk under the logistic loss.
 
-    While the estimated loss on bad text is negative, the model has fitted noise, and the step goes
-    to raising that estimate instead.
+    That risk is the larger of the unbiased risk and the risk on good text alone, both convex. If
+    the estimated loss on bad text is negative at its minimum, the model has fitted noise, and is
+    fitted again with a growing charge on the shortfall until there is none.
     """
-    weights, momentum, energy = np.zeros((3, good.shape[1]))
-    typical_good = good.mean(axis=0)
-    for step in range(1, _STEPS + 1):
-        of_good, of_mixed = good @ weights, mixed @ weights
-        risk_on_bad = np.logaddexp(0, of_mixed).mean() - prior * np.logaddexp(0, of_good).mean()
-        good_as_bad = prior * sigmoid(of_good) @ good / len(good)
-        slope_on_bad = sigmoid(of_mixed) @ mixed / len(mixed) - good_as_bad
-        slope_on_good = good_as_bad - prior * typical_good
-        slope = slope_on_good + slope_on_bad if risk_on_bad >= 0 else -slope_on_bad
-        slope += _PENALTY * weights
-        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return weights
+
+    def risks(factor: float, weights: np.ndarray) -> tuple[_Loss, _Loss]:
+        on_good = _loss_as_bad(-good, weights) * prior + _penalty(weights)
+        on_mixed = _loss_as_bad(mixed, weights)
+        if factor < 0:
+            # Negated, this term is concave, so steps are planned along its tangent.
+            on_mixed = replace(on_mixed, curvature=np.zeros_like(on_mixed.curvature))
+        return on_good + (on_mixed + _loss_as_bad(good, weights) * -prior) * factor, on_good
+
+    factor = 1.0
+    while True:
+        weights = _minimise_larger(partial(risks, factor), good.shape[1])
+        shortfall = prior * _loss_as_bad(good, weights).value - _loss_as_bad(mixed, weights).value
+        if shortfall <= math.sqrt(_TOLERANCE):
+            return weights
+        factor = -2 * abs(factor)
 
 
 def _features(texts: Sequence[bytes]) -> np.ndarray:
@@ -139,16 +171,76 @@ def _sample(rows: DataFrame, limit: int) -> np.ndarray:
     return pc.list_flatten(chosen).to_numpy().reshape(-1, _FEATURES)
 
 
-def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+def _tell_apart(good: np.ndarray, mixed: Examples) -> np.ndarray:
     """Logistic regression of positives against the mixture. It ranks well but is not calibrated."""
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        against, towards = -good @ weights, mixed @ weights
-        value = np.logaddexp(0, against).mean() + np.logaddexp(0, towards).mean()
-        slope = sigmoid(towards) @ mixed / len(mixed) - sigmoid(against) @ good / len(good)
-        return value + _PENALTY / 2 * weights @ weights, slope + _PENALTY * weights
+    def losses(weights: np.ndarray) -> tuple[_Loss, _Loss]:
+        loss = _loss_as_bad(-good, weights) + _loss_as_bad(mixed, weights) + _penalty(weights)
+        return loss, loss
+
+    return _minimise_larger(losses, good.shape[1])
 
-    return minimise(loss, good.shape[1])
+
+def _penalty(weights: np.ndarray) -> _Loss:
+    return _Loss(weights @ weights / 2, weights, np.eye(len(weights))) * _PENALTY
+
+
+def _loss_as_bad(examples: Examples, weights: np.ndarray) -> _Loss:
+    """The mean logistic loss if all examples are bad. Negated examples give the loss if good."""
+    size = len(weights)
+
+    def sums(rows: np.ndarray) -> np.ndarray:
+        # Unlike matrix products, einsum keeps to the one core that a task has.
+        logits = np.einsum("ri,i->r", rows, weights)
+        scores = sigmoid(logits)
+        slope = np.einsum("r,ri->i", scores, rows)
+        curvature = np.einsum("ri,rj->ij", rows * (scores * (1 - scores))[:, None], rows)
+        return np.r_[len(rows), np.logaddexp(0, logits).sum(), slope, curvature.ravel()]
+
+    def sum_batches(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            terms = sums(pc.list_flatten(batch["features"]).to_numpy().reshape(-1, size))
+            yield np.arange(len(terms)), terms
+
+    if isinstance(examples, DataFrame):
+        terms = map_partitions(examples, sum_batches, "place long, term double")
+        totals = np.array(sorted(terms.groupBy("place").sum("term").collect()))[:, 1]
+    else:
+        totals = sums(examples)
+    means = totals[1:] / totals[0]
+    return _Loss(means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size))
+
+
+def _minimise_larger(losses: Callable[[np.ndarray], tuple[_Loss, _Loss]], size: int) -> np.ndarray:
+    """The weights at which the larger of two losses is lowest, by Newton's method.
+
+    Each call of ``losses`` is a pass over the corpus. Their curvatures, which must be positive
+    definite, keep the passes few.
+    """
+    weights = np.zeros(size)
+    both = losses(weights)
+    while True:
+        value, step = max(loss.value for loss in both), _best_step(*both)
+        gain = value - max(loss.after(step) for loss in both)
+        while gain > _TOLERANCE:
+            both = losses(weights + step)
+            if max(loss.value for loss in both) <= value - 1e-4 * gain:
+                break
+            step, gain = step / 2, gain / 2
+        else:
+            return weights + step
+        weights = weights + step
+
+
+def _best_step(one: _Loss, other: _Loss) -> np.ndarray:
+    """Newton's step for the blend of two losses after which the larger of them is lowest."""
+    low, high = 0.0, 1.0
+    while high - low > np.finfo(float).eps:
+        share = (low + high) / 2
+        blend = one * share + other * (1 - share)
+        step = -np.linalg.solve(blend.curvature, blend.slope)
+        low, high = (share, high) if one.after(step) >= other.after(step) else (low, share)
+    return step
 
 
 def _estimate_prior(held_out_scores: np.ndarray, mixture: DataFrame, score: Column) -> float:

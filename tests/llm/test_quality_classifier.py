@@ -43,6 +43,24 @@ def test_the_share_of_good_text_is_estimated_without_a_bad_example(spark, good_t
     assert described.where((model.score() >= 0.5) != is_good).count() < 30
 
 
+def test_the_bound_on_positives_leaves_no_unlabelled_row_out(spark, like_a_cluster):
+    described = describe_texts(documents(spark, mixture(600, 7)))
+    positives = described.where((F.col("doc_id") % 10 < 7) & (F.col("doc_id") < 100))
+    bounded = fit_quality_model(positives, described, max_examples=70)
+    whole = fit_quality_model(positives, described, max_examples=600)
+    assert bounded.weights == pytest.approx(whole.weights, abs=1e-6)
+    assert (bounded.intercept, bounded.prior) == pytest.approx((whole.intercept, whole.prior))
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.8])
+def test_a_table_in_partitions_gives_the_weights_of_all_its_rows(spark, prior):
+    good, mixed = np.random.default_rng(2).normal(1, size=(2, 200, 3))
+    mixed[100:] -= 3
+    rows = table(spark, "features array<double>", [(row,) for row in mixed.tolist()])
+    expected = minimise_risk(good, mixed, prior)
+    assert minimise_risk(good, rows.repartition(3), prior) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_estimated_risk_on_bad_text_is_not_driven_below_zero():
     """With more features than examples, the unbiased risk alone would fall without bound."""
     good, mixed = np.random.default_rng(1).normal(size=(2, 20, 100))
