@@ -9,7 +9,7 @@ and reading takes it out again. Other text is unchanged. A line break in a role
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.llm.frames import text_or_empty
@@ -28,7 +28,9 @@ def format_conversations(
 
     ``loss_spans`` gives, in code points from 0, the place of each text of ``trained_role``, without
     any marker. A row covers ``turns_per_part`` consecutive turn numbers, so an ordinary
-    conversation is one row, and an endless one is spread over tasks as self-contained parts.
+    conversation is one row, and an endless one is spread over tasks. The texts of its parts, joined
+    in order, are the whole conversation: a message runs on from one part into the next, which then
+    has its role in ``continued_role``. That column is null in a part that opens a new message.
 
     A null role or text is empty, unnumbered turns form the last part, and null ids are one
     conversation. Turns with the same number are ordered by role and text, and repeated rows all
@@ -38,30 +40,49 @@ def format_conversations(
     role = F.coalesce("role", F.lit(""))
     turn = F.struct(number.alias("number"), role.alias("role"), text_or_empty())
     part = F.call_function("div", number, F.lit(turns_per_part))
-    pieces = F.flatten(F.transform(_messages(F.col("turns")), lambda m: _pieces(m, trained_role)))
+    placed = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+
+    def render(message: Column, i: Column) -> Column:
+        opens = (i > 0) | F.col("continued_role").isNull()
+        closes = (i < F.size("messages") - 1) | F.col("open_role").isNull()
+        return _pieces(message, trained_role, opens, closes)
+
+    # The seams are grouped along with the turns, because a join would shuffle the texts again.
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        placed.unionByName(_seams(placed), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "part", pieces.alias("pieces"))
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("continued_role").alias("continued_role"),
+            F.max("open_role").alias("open_role"),
+        )
+        .withColumn("messages", _messages(F.col("turns")))
+        .withColumn("pieces", F.flatten(F.transform("messages", render)))
         .select(
             "conv_id",
             "part",
             F.array_join("pieces.text", "").alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
+            "continued_role",
         )
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn in a formatted text, as they were given."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn in a formatted text, as they were given.
+
+    In a part that starts within a message, the turns of that message get ``continued_role``.
+    """
 
     def turns(message: Column) -> Column:
+        is_continued = message.startswith(SEPARATOR)
         header = F.substring_index(message, "\n", 1)
-        role = F.replace(F.substr(header, F.lit(len(START) + 1)), F.lit(NEWLINE), F.lit("\n"))
+        named = F.replace(F.substr(header, F.lit(len(START) + 1)), F.lit(NEWLINE), F.lit("\n"))
+        role = F.when(is_continued, continued_role).otherwise(_unescaped(named))
+        skipped = F.when(is_continued, len(SEPARATOR)).otherwise(F.length(header) + 1)
         return F.transform(
-            F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR)),
-            lambda text: F.struct(_unescaped(role).alias("role"), _unescaped(text).alias("text")),
+            F.split(F.substr(message, skipped + 1), re.escape(SEPARATOR)),
+            lambda text: F.struct(role.alias("role"), _unescaped(text).alias("text")),
         )
 
     return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turns))
@@ -83,6 +104,26 @@ def _unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The parts that share a message with a neighbour, found without reading any text.
+
+    ``continued_role`` runs on from the part before, and ``open_role`` into the part after.
+    """
+    turn, first, last = F.struct("turn.number", "turn.role"), F.col("first"), F.col("last")
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    return (
+        placed.groupBy("conv_id", "part")
+        .agg(F.min(turn)["role"].alias("first"), F.max(turn)["role"].alias("last"))
+        .select(
+            "conv_id",
+            "part",
+            F.when(F.lag(last).over(in_order) == first, first).alias("continued_role"),
+            F.when(F.lead(first).over(in_order) == last, last).alias("open_role"),
+        )
+        .dropna("all", subset=["continued_role", "open_role"])
+    )
+
+
 def _messages(turns: Column) -> Column:
     """Fold sorted turns into messages, each with the texts of one run of a role."""
 
@@ -97,8 +138,11 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
-    """The markers and texts that make up a message, each with whether it is trained on."""
+def _pieces(message: Column, trained_role: str, opens: Column, closes: Column) -> Column:
+    """The markers and texts that make up a message, each with whether it is trained on.
+
+    Only the part that ``opens`` a message has its header, and only the one that ``closes`` its end.
+    """
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
@@ -108,11 +152,11 @@ def _pieces(message: Column, trained_role: str) -> Column:
     turns = F.transform(
         message["texts"],
         lambda text, i: F.array(
-            piece(F.when(i == 0, header).otherwise(SEPARATOR)),
+            piece(F.when(opens & (i == 0), header).otherwise(SEPARATOR)),
             piece(_escaped(text), message["role"] == trained_role),
         ),
     )
-    return F.array_append(F.flatten(turns), piece(F.lit(END)))
+    return F.array_append(F.flatten(turns), piece(F.when(closes, END).otherwise("")))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -35,7 +35,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id",
         "part",
         F.length(text).alias("chars"),
-        chat.read_turns(text).alias("turns"),
+        chat.read_turns(text, F.col("continued_role")).alias("turns"),
         F.array_join(chat.read_trained_texts(text, F.col("loss_spans")), "").alias("trained"),
     )
     # A digest is sequential, so here, unlike in the formatter, a conversation's parts must meet.

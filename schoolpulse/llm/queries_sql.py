@@ -14,7 +14,7 @@ def conversation_digests(turns: str = "conversations") -> str:
         SELECT *, row_number() OVER (ORDER BY turn NULLS LAST, role, text) AS place FROM filled),
     marked AS (
         SELECT *, CASE
-            WHEN role = lag(role) OVER (PARTITION BY conv_id, turn // 1024 ORDER BY place)
+            WHEN role = lag(role) OVER (PARTITION BY conv_id ORDER BY place)
             THEN length('<|im_sep|>')
             ELSE length('<|im_start|><|im_end|>') + 2 + {_escaped_length("role")}
                 + length(replace(role, chr(10), '<|newline|>')) - length(role) END AS marker_chars

@@ -55,6 +55,36 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert sizes == [(0, 10), (1, 10), (2, 5)]
 
 
+def test_a_run_of_one_role_is_one_message_across_parts(spark):
+    rows = [(1, 1023, "assistant", "a"), (1, 1024, "assistant", "b"), (1, 9000, "assistant", "c")]
+    turns = table(spark, TURNS, [*rows, (1, None, "user", "d")])
+    whole = (
+        "<|im_start|>assistant\na<|im_sep|>b<|im_sep|>c<|im_end|>\n<|im_start|>user\nd<|im_end|>\n"
+    )
+    parts = chat.format_conversations(turns).orderBy("part").collect()
+    assert len(parts) == 4 and "".join(part.text for part in parts) == whole
+    assert tuples(conversation_digests(turns), "formatted_chars", "loss_chars") == [(len(whole), 3)]
+
+
+def test_the_size_of_parts_changes_neither_text_nor_loss_mask(spark):
+    choose, numbers, roles = random.Random(2), [None, *range(-9, 30)], ["assistant", "user", None]
+    rows = [
+        (choose.choice([None, 1, 2]), choose.choice(numbers), choose.choice(roles), str(text))
+        for text in range(120)
+    ]
+
+    def joined(turns_per_part):
+        parts = chat.format_conversations(table(spark, TURNS, rows), turns_per_part=turns_per_part)
+        whole = {}
+        for part in parts.orderBy("part").collect():
+            text, spans = whole.get(part.conv_id, ("", []))
+            moved = [(len(text) + start, length) for start, length in part.loss_spans]
+            whole[part.conv_id] = text + part.text, spans + moved
+        return whole
+
+    assert joined(1) == joined(4) == joined(1024)
+
+
 def test_sample_conversations_need_no_python(spark, sample_folder):
     turns = read_table(spark, sample_folder, "conversations")
     digests = conversation_digests(turns)
