@@ -31,6 +31,9 @@ from schoolpulse.llm.frames import doc_id, text_or_empty
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# Smaller than usual, because a task also holds the tokenizer and the segments it has encoded.
+_SLICE_BYTES = 512 << 10
+
 
 def pack_documents(
     docs: DataFrame,
@@ -125,7 +128,7 @@ def _pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | N
 
     def cut(batches: Batches) -> Iterator[Columns]:
         encoder = Encoder(tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             encoded = encoder.encode(as_bytes(batch["text"]))
             bounds = encoded.id_bounds[encoded.text_bounds]
             ids, totals = np.insert(encoded.ids, bounds[1:], end_id), np.diff(bounds) + 1

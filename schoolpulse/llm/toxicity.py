@@ -7,7 +7,7 @@ model learns how far to trust the earlier ones on text that they have not seen.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.batches import Columns, as_bytes, map_texts, offsets, owners, slices
+from schoolpulse.llm.batches import (
+    Columns,
+    as_bytes,
+    bound_batches,
+    map_texts,
+    offsets,
+    owners,
+    release_memory,
+    slices,
+)
 from schoolpulse.llm.frames import stored, text_or_empty
 from schoolpulse.llm.linear import minimise, sigmoid
 from schoolpulse.llm.words import Words, folded_words
@@ -83,10 +92,12 @@ class ClassifierChain:
         """A struct with each category's probability for a whole text. Null is read as empty."""
 
         @F.arrow_udf(f"struct<{', '.join(f'`{name}`: double' for name in self.categories)}>")
-        def predict(texts: pa.Array) -> pa.Array:
-            batches = slices(iter([pa.record_batch({"text": texts})]))
-            rows = np.concatenate([self._predict(batch["text"]) for batch in batches])
-            return pa.StructArray.from_arrays(list(rows.T), self.categories)
+        def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in arrays:
+                batches = slices(iter([pa.record_batch({"text": texts})]))
+                rows = np.concatenate([self._predict(batch["text"]) for batch in batches])
+                yield pa.StructArray.from_arrays(list(rows.T), self.categories)
+            release_memory()
 
         return predict(F.coalesce(text, F.lit("")))
 
@@ -192,6 +203,7 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5)
     Every row is judged by its own whole text, whatever its id, and keeps all its columns. A null
     or empty text is judged as one without any known word.
     """
+    bound_batches(docs.sparkSession)
     return docs.where(chain.probabilities(F.col("text"))[chain.categories[-1]] <= threshold)
 
 
