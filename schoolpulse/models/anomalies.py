@@ -17,9 +17,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from schoolpulse.functions.arithmetic import total
 from schoolpulse.functions.timestamps import DAY, in_utc, utc_date
 from schoolpulse.operators.activity import school_days
-from schoolpulse.session import materialize
+from schoolpulse.session import materialize, tasks_for
 
 BASELINE_WEEKS = 8
 BASELINE_DAYS = 7 * BASELINE_WEEKS
@@ -32,6 +33,8 @@ WEEKDAY_PRIOR_USERS, HOLIDAY_PRIOR_USERS = 10.0, 3.0
 MAX_VOTE = 4.0
 # No single day counts as more erratic than this when a school's usual scatter is measured.
 MAX_USUAL_DEVIANCE = 9.0
+# One task orders about this many school-days, silent ones included: some tens of megabytes.
+DAYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,9 @@ def usage_anomalies(
     )
     # Both broadcasts have one row per calendar day.
     calendar = F.broadcast(_calendar(days, holidays, last_day))
-    usual = materialize(_with_usual(_with_silent_days(days, last_day).join(calendar, "day")))
+    # Silent days far outnumber the others, so they are made anew for each of the two uses of
+    # ``usual``, inside the task that holds their school, and are never shuffled or stored.
+    usual = _with_usual(_with_silent_days(_by_school(days), last_day).join(calendar, "day"))
     expected = _with_expectation(usual.join(F.broadcast(_votes(usual)), "day"))
 
     found = F.col("found")
@@ -96,6 +101,11 @@ def _in_time(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day")
 
 
+def _school_history() -> WindowSpec:
+    """A school's days in time. Its spells follow each other, and naming them saves a sort."""
+    return Window.partitionBy("school_id").orderBy("spell", "day")
+
+
 def _running(value: Column, window: WindowSpec, back: int = 1) -> Column:
     """The sum up to ``back`` rows ago. A difference of two costs less than a sliding sum."""
     return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -back)))
@@ -120,6 +130,14 @@ def _calendar(days: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame
     )
 
 
+def _by_school(days: DataFrame) -> DataFrame:
+    """Deal whole schools to as many tasks as their days need once the silent ones are added."""
+    reach = BASELINE_DAYS + 1
+    at_most = F.least(F.count("*") * reach, F.datediff(F.max("day"), F.min("day")) + reach)
+    rows = days.groupBy("school_id").agg(at_most.alias("days")).agg(total("days")).first()[0]
+    return days.repartition(tasks_for(days.sparkSession, rows, DAYS_PER_TASK), "school_id")
+
+
 def _with_silent_days(days: DataFrame, last_day: date) -> DataFrame:
     """Add days without users for as long after any activity as a baseline remembers it.
 
@@ -144,23 +162,31 @@ def _with_silent_days(days: DataFrame, last_day: date) -> DataFrame:
 def _with_usual(days: DataFrame) -> DataFrame:
     """The days that have a baseline behind them, with the ``usual`` users of an ordinary one."""
     spell = _in_time("school_id", "spell")
-    weekday = _in_time("school_id", "spell", F.weekday("day"))
-    # A surge enters the baseline only in part, or ordinary days after it would look like collapses.
-    ceiling = 2 * F.max("active_users").over(weekday.rowsBetween(-BASELINE_WEEKS, -1)) + 3
-    ordinary = F.when(~F.col("is_holiday"), F.least("active_users", ceiling))
+    weeks = range(1, BASELINE_WEEKS + 1)
 
-    def baseline(window: WindowSpec, rows: int) -> list[Column]:
-        values = F.col("ordinary"), F.isnotnull("ordinary").cast("int")
-        return [_running(value, window) - _running(value, window, rows + 1) for value in values]
+    def weeks_ago(name: str) -> dict[str, Column]:
+        # A spell has a row for every day, so the same weekday lies seven rows back.
+        return {f"{name}_{week}": F.lag(name, 7 * week).over(spell) for week in weeks}
 
-    users, followed = baseline(spell, BASELINE_DAYS)
-    weekday_users, weekdays = baseline(weekday, BASELINE_WEEKS)
-    level, prior = F.try_divide(users, followed), WEEKDAY_PRIOR_USERS
+    def baseline(value: Column) -> Column:
+        return _running(value, spell) - _running(value, spell, BASELINE_DAYS + 1)
+
+    def counted(name: str) -> Column:
+        return F.isnotnull(name).cast("int")
+
+    # A surge enters the baseline only in part, or ordinary days after it would look like collapses.
+    ceiling = 2 * F.greatest(*weeks_ago("active_users").values()) + 3
+    ordinary = F.when(~F.col("is_holiday"), F.least("active_users", ceiling))
+    any_day = {"users": baseline(F.col("ordinary")), "followed": baseline(counted("ordinary"))}
+    same_weekday = weeks_ago("ordinary")
+    weekday_users, weekdays = (sum(map(value, same_weekday)) for value in (F.zeroifnull, counted))
+    level, prior = F.try_divide("users", "followed"), WEEKDAY_PRIOR_USERS
     profile = (weekday_users + prior * F.col("weekday_share")) / (weekdays * level + prior)
-    usual = F.when(followed >= MIN_BASELINE_DAYS, level * profile).alias("usual")
+    usual = F.when(F.col("followed") >= MIN_BASELINE_DAYS, level * profile).alias("usual")
     return (
         days.withColumn("ordinary", ordinary)
-        .select("school_id", "day", "is_holiday", "active_users", usual)
+        .withColumns(any_day | same_weekday)
+        .select("school_id", "spell", "day", "is_holiday", "active_users", usual)
         .where(F.isnotnull("usual"))
     )
 
@@ -176,12 +202,13 @@ def _with_expectation(days: DataFrame) -> DataFrame:
     """Add ``expected`` users, and the ``doubt`` (a variance) that comes of few past holidays."""
     holiday = F.col("is_holiday")
     general = F.col("usual") * F.zeroifnull(F.try_divide("votes", "usual_votes"))
-    seen, foreseen = (
-        _running(F.when(holiday, value), _in_time("school_id")) + HOLIDAY_PRIOR_USERS
-        for value in (F.col("active_users"), general)
-    )
+    past_holidays = {
+        name: _running(F.when(holiday, value), _school_history()) + HOLIDAY_PRIOR_USERS
+        for name, value in (("seen", F.col("active_users")), ("foreseen", general))
+    }
+    seen, foreseen = map(F.col, past_holidays)
     on_holiday = general * seen / foreseen
-    return days.withColumns(
+    return days.withColumns(past_holidays).withColumns(
         {
             "expected": F.when(holiday, on_holiday).otherwise(F.col("usual")),
             "doubt": F.when(holiday, on_holiday * on_holiday / seen).otherwise(0.0),
@@ -191,7 +218,7 @@ def _with_expectation(days: DataFrame) -> DataFrame:
 
 def _findings(days: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The days to report, with the figures of their shortest flagged period in ``found``."""
-    school = _in_time("school_id")
+    school = _school_history()
 
     def summed(length: int) -> Column:
         sums = (

@@ -1,6 +1,7 @@
 """Spark session set-up and the services that jobs need from a running session."""
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -61,6 +62,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks keep each within about ``rows_per_task``, and leave no core idle.
+
+    Spark sizes tasks by their shuffled bytes, which misleads where rows grow after the shuffle.
+    """
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 

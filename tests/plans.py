@@ -1,5 +1,7 @@
 """Looking at what Spark will do."""
 
+import re
+
 # Plan as for large tables: no automatic broadcasts and no merging of small partitions.
 CLUSTER_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -11,3 +13,9 @@ def plan_text(rows):
     """The formatted physical plan. ``explain`` only prints it, which threads cannot capture."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(computed):
+    """The number of rows, to three digits, in each shuffle of a DataFrame that has been run."""
+    stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_text(computed))
+    return [float(count) for count in stages]

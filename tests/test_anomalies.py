@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from schoolpulse.models import anomalies
 from schoolpulse.queries.portfolio import CLOCK
 from schoolpulse.queries.predictions import attendance_anomaly_alerts, usage_anomaly_alerts
+from tests.plans import shuffled_rows
 from tests.rows import DAY, HOUR, at, dicts, school, user, write_sources
 
 MONDAY = at("2025-09-01")
@@ -81,3 +83,25 @@ def test_later_days_change_no_verdict(spark, folder, found):
 
 def test_class_attendance_is_assessed_alike(spark, folder, found):
     assert by_day(attendance_anomaly_alerts(spark, folder)) == found
+
+
+def test_silent_days_are_not_shuffled(spark, tmp_path):
+    keys = range(1, 501)
+    visits = [(key, MONDAY + day * DAY) for key in keys for day in (0, 50, 100, 150)]
+    sparse = write_sources(
+        tmp_path,
+        schools=[school(key) for key in keys],
+        app_users=[user(key, key) for key in keys],
+        login_records=visits,
+    )
+    alerts = usage_anomaly_alerts(spark, sparse)
+    assert alerts.collect() == []
+    daily_votes = spark.sparkContext.defaultParallelism * (CLOCK - MONDAY).days
+    assert max(shuffled_rows(alerts)) <= max(len(visits), daily_votes)
+
+
+def test_more_days_take_more_tasks_and_give_the_same_alerts(spark, folder, found, monkeypatch):
+    monkeypatch.setattr(anomalies, "DAYS_PER_TASK", 50)
+    alerts = usage_anomaly_alerts(spark, folder)
+    assert alerts.rdd.getNumPartitions() >= 10 * (CLOCK - MONDAY).days / 50
+    assert by_day(alerts) == found
