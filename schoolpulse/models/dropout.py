@@ -10,16 +10,20 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schoolpulse.functions.arithmetic import floor_div, total
+from schoolpulse.functions.timestamps import utc_date
 from schoolpulse.models import classifier
-from schoolpulse.operators.activity import user_days
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import with_group_totals
-from schoolpulse.session import materialize
+from schoolpulse.session import materialize, tasks_for
 
+# At most 64, as the days of a period are kept in the bits of one long.
 PERIOD_DAYS = 56
 RECENT_DAYS = 21
 TRAINING_PERIODS = 2
 LONGEST_TENURE_DAYS = 365
+# A task holds a few hundred bytes for each of its users while it sums up their habits.
+USERS_PER_TASK = 250_000
 
 _COUNTS = (
     "active_days",
@@ -41,11 +45,12 @@ def user_features(users: DataFrame, activity: DataFrame, cutoff: date) -> DataFr
     The cutoffs are the start of the UTC day ``cutoff`` and of the periods before it. ``FEATURES``
     use only earlier days; ``dropped_out`` tells whether the period from the cutoff has no login.
     """
-    cutoffs = [cutoff - timedelta(PERIOD_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
+    habits = [_habits_at(cutoff, back) for back in range(TRAINING_PERIODS + 1)]
     candidates = materialize(
-        user_days(activity)
+        _user_periods(activity, cutoff)
+        .repartition(tasks_for(users.sparkSession, users.count(), USERS_PER_TASK), "user_id")
         .groupBy("user_id")
-        .agg(F.array(*map(_habits_at, cutoffs)).alias("habits"))
+        .agg(F.array(*habits).alias("habits"))
         .join(eligible_users(users), "user_id")
         .select("user_id", "school_id", F.inline("habits"))
         .where(F.col("active_days") > 0)
@@ -58,24 +63,46 @@ def user_features(users: DataFrame, activity: DataFrame, cutoff: date) -> DataFr
     return described.withColumns(dict(zip(FEATURES, map(F.log1p, _COUNTS))))
 
 
-def _habits_at(cutoff: date) -> Column:
-    """Aggregate over a user's days."""
-    age, logged_in = F.datediff(F.lit(cutoff), "day"), F.col("logins") > 0
+def _user_periods(activity: DataFrame, cutoff: date) -> DataFrame:
+    """A user's days of use per ``period``: 0 ends at ``cutoff``, 1 is the one before, and so on.
 
-    def login_days(newest: int, oldest: int) -> Column:
-        return F.count_if(logged_in & age.between(newest, oldest))
+    Each day of a period is one bit of a long, so distinct days are counted without a row for each.
+    ``newest`` and ``oldest`` tell how many days before ``cutoff`` the period's logins lie.
+    """
+    age, is_login = F.col("age"), F.col("is_login")
+    day = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(age - 1, F.lit(PERIOD_DAYS)))
+    logins, lessons = (F.bit_or(F.when(kind, day)) for kind in (is_login, ~is_login))
+    return (
+        activity.withColumn("age", F.datediff(F.lit(cutoff), utc_date("at")))
+        .groupBy("user_id", floor_div(age - 1, PERIOD_DAYS).alias("period"))
+        .agg(
+            F.bit_count(logins).alias("login_days"),
+            F.bit_count(logins.bitwiseAND((1 << RECENT_DAYS) - 1)).alias("recent_days"),
+            F.bit_count(lessons).alias("study_days"),
+            F.min(F.when(is_login, age)).alias("newest"),
+            F.max(F.when(is_login, age)).alias("oldest"),
+        )
+    )
+
+
+def _habits_at(cutoff: date, back: int) -> Column:
+    """Aggregate over a user's periods, as seen ``back`` periods before ``cutoff``."""
+    period, shift = F.col("period") - back, PERIOD_DAYS * back
+
+    def days(name: str, chosen: Column) -> Column:
+        return total(F.when(chosen, F.col(name)))
 
-    login_age = F.when(logged_in & (age > 0), age)
+    newest, oldest = (F.when(period >= 0, F.col(name) - shift) for name in ("newest", "oldest"))
     return F.struct(
-        F.lit(cutoff).alias("cutoff"),
-        login_days(1, PERIOD_DAYS).cast("int").alias("active_days"),
-        login_days(1, RECENT_DAYS).alias("recent_days"),
-        login_days(PERIOD_DAYS + 1, 2 * PERIOD_DAYS).alias("previous_days"),
-        F.count_if(login_age > 2 * PERIOD_DAYS).alias("older_days"),
-        F.count_if((F.col("lessons") > 0) & age.between(1, PERIOD_DAYS)).alias("study_days"),
-        F.min(login_age).alias("idle_days"),
-        F.least(F.max(login_age), F.lit(LONGEST_TENURE_DAYS)).alias("tenure_days"),
-        (login_days(1 - PERIOD_DAYS, 0) == 0).alias("dropped_out"),
+        F.lit(cutoff - timedelta(shift)).alias("cutoff"),
+        days("login_days", period == 0).cast("int").alias("active_days"),
+        days("recent_days", period == 0).alias("recent_days"),
+        days("login_days", period == 1).alias("previous_days"),
+        days("login_days", period > 1).alias("older_days"),
+        days("study_days", period == 0).alias("study_days"),
+        F.min(newest).alias("idle_days"),
+        F.least(F.max(oldest), F.lit(LONGEST_TENURE_DAYS)).alias("tenure_days"),
+        (days("login_days", period == -1) == 0).alias("dropped_out"),
     )
 
 

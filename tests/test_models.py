@@ -2,12 +2,13 @@
 
 import random
 from datetime import UTC, datetime, time
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from schoolpulse.models import renewal
+from schoolpulse.models import dropout, renewal
 from schoolpulse.models.forecast import weekly_season
 from schoolpulse.queries import predictions
 from schoolpulse.queries.portfolio import CLOCK, Portfolio
@@ -16,6 +17,7 @@ from schoolpulse.queries.usage_sql import DATED_ACTIVITY
 from schoolpulse.session import materialize
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import shuffled_rows
 from tests.rows import DAY, HOUR, at, dicts, school, tuples, user, write_sources
 
 
@@ -65,6 +67,49 @@ def test_dropout_is_predicted_on_the_held_out_period(spark, large_folder, tmp_pa
     assert stored_area(tmp_path) == pytest.approx(area, abs=0.005)
 
 
+def dropout_features(spark, folder, logins, lessons):
+    """The features of one school's users, given each one's records as days before the cutoff."""
+    cutoff = at("2026-01-01")
+    sources = write_sources(
+        folder,
+        app_users=[user(key, 1) for key in logins],
+        login_records=[(key, cutoff - age * DAY) for key in logins for age in logins[key]],
+        study_records=[(key, 60, cutoff - age * DAY) for key in lessons for age in lessons[key]],
+    )
+    tables = Portfolio(spark, sources)
+    return dropout.user_features(tables["app_users"], tables.all_activity(), cutoff.date())
+
+
+def test_dropout_features_count_distinct_days_at_the_edges_of_periods(spark, tmp_path):
+    chance = random.Random(3)
+    edges = [56 * period + day for period in (-2, -1, 0, 1, 2, 3, 4, 9) for day in (1, 21, 22, 56)]
+    logins, lessons = ({key: chance.choices(edges, k=key) for key in range(40)} for _ in range(2))
+    expected = []
+    for key in logins:
+        for shift in (0, 56, 112):
+            ages, studied = ({age - shift for age in days[key]} for days in (logins, lessons))
+            spans = (range(1, 57), range(1, 22), range(57, 113), range(113, 999))
+            counts = [len(ages.intersection(span)) for span in spans]
+            if counts[0]:
+                cutoff = (at("2026-01-01") - shift * DAY).date()
+                study_days = len(studied.intersection(spans[0]))
+                idle, tenure = min(ages.intersection(spans[0])), min(max(ages), 365)
+                gone = ages.isdisjoint(range(-55, 1))
+                expected.append((key, 1, cutoff, *counts, study_days, idle, tenure, gone))
+    described = dropout_features(spark, tmp_path, logins, lessons)
+    assert tuples(described, *described.columns[:11]) == sorted(expected)
+
+
+def test_dropout_tasks_hold_a_few_rows_for_each_of_a_bounded_number_of_users(spark, tmp_path):
+    daily = dict.fromkeys(range(100), range(1, 3 * 56 + 1))
+    with patch.object(dropout, "materialize", wraps=materialize) as stored:
+        dropout_features(spark, tmp_path / "usual", daily, daily)
+        assert max(shuffled_rows(stored.call_args.args[0])) <= 2 * 3 * len(daily)
+        with patch.object(dropout, "USERS_PER_TASK", 4):
+            dropout_features(spark, tmp_path / "crowded", daily, daily)
+        assert stored.call_args.args[0].rdd.getNumPartitions() >= 25
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_folder):
     truth = run_sql(
         f"""SELECT school_id, DATE '2026-01-26' + 7 * n AS week_start,
