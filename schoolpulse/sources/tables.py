@@ -225,9 +225,9 @@ class KeyedTable(Table):
 class PartitionedTable(_Versioned):
     """A table that is appended to, replaced and read by partition.
 
-    ``partition`` computes a row's partition as non-null text that is safe in a file name. Rows lie
-    under ``rows/part=<partition>/version=<write>``, so reading a partition lists only the writes
-    that touched it. The numbered subfolders hold just the markers.
+    ``partition`` computes a row's partition, never null, as a date or as text that is safe in a
+    file name. Rows lie under ``rows/part=<partition>/version=<write>``, so reading a partition
+    lists only the writes that touched it. The numbered subfolders hold just the markers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):

@@ -6,25 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
-from schoolpulse.functions.timestamps import elapsed_micros, micros, time_slot, utc_date
+from schoolpulse.functions.timestamps import DAY, elapsed_micros, micros, time_slot, utc_date
 from schoolpulse.operators.activity import activity_log
 from schoolpulse.operators.rollups import eligible_users
-from schoolpulse.plans.totals import accumulate, add
+from schoolpulse.plans.totals import MAX_BROADCAST_KEYS, accumulate, add
 from schoolpulse.session import cached
 from schoolpulse.sources.tables import MAX_CHANGES, DatedTable, PartitionedTable
 from schoolpulse.streaming.job import StreamJob
 
-_SLOT = ["user_id", "slot"]
-
 
 class LoginConversionStream(StreamJob):
     """Counts, per school and UTC day, the logins and those followed by study within ``window``.
 
     Start it with the login stream and the study stream, in that order. Time is cut into slots as
-    long as the window. A login converts if its own slot's last study record is not before it, or
-    the next slot's first comes soon enough, so no login is paired with its user's every record.
+    long as the window. A slot's study converts the logins from one window before its first record
+    up to its last, so one pass over a user's day in time order settles all of that day's logins.
 
-    The job remembers each login, and each slot's first and last study record. It assesses the slots
+    The job remembers each login, and each slot's first and last study record. It assesses the days
     that a batch touches with and without that batch, and adds the difference to the stored days.
     Either side may therefore arrive first, and however late.
     """
@@ -44,8 +42,7 @@ class LoginConversionStream(StreamJob):
         spark = users.sparkSession
         self.accounts = eligible_users(users)
         self.window = window
-        partition = utc_date("first").cast("string")
-        self.spans = PartitionedTable(spark, f"{folder}/spans", self._SPANS, partition)
+        self.spans = PartitionedTable(spark, f"{folder}/spans", self._SPANS, utc_date("first"))
         keys = ["school_id", "login_date"]
         self.days = DatedTable(spark, f"{folder}/days", self._DAYS, keys, day="login_date")
 
@@ -79,41 +76,62 @@ class LoginConversionStream(StreamJob):
             .select(*self._SPANS.names)
         )
 
-    def _by_slot(self, spans: DataFrame, known: bool) -> DataFrame:
-        """Logins under their slot; study under its own and, with ``back`` 1, the one before."""
-        slots_back = F.when(F.col("is_login"), F.lit([0])).otherwise(F.lit([0, 1]))
-        return spans.withColumn("back", F.explode(slots_back)).withColumns(
-            {"slot": time_slot("first", self.window) - F.col("back"), "known": F.lit(known)}
+    def _by_day(self, spans: DataFrame, known: bool) -> DataFrame:
+        """Logins under their day, and study under each day on which it can convert a login.
+
+        A row covers ``length`` microseconds from ``start``. A login has no length.
+        """
+        is_study, window = ~F.col("is_login"), micros(self.window)
+        start = F.unix_micros("first") - F.when(is_study, window).otherwise(0)
+        earliest, latest = (time_slot(end, DAY) for end in (F.timestamp_micros(start), "last"))
+        return spans.select(
+            "user_id",
+            F.explode(F.sequence(earliest, latest)).alias("day"),
+            start.alias("start"),
+            F.when(is_study, elapsed_micros("first", "last") + window).alias("length"),
+            F.lit(known).alias("known"),
+        )
+
+    def _changes(self, timeline: DataFrame) -> DataFrame:
+        """Per user and day, how many ``logins`` are new and how many have newly ``converted``."""
+        start, known, is_login = F.col("start"), F.col("known"), F.isnull("length")
+        # At one instant study comes first, and a login that is remembered precedes its repeats.
+        earlier = (
+            Window.partitionBy("user_id", "day")
+            .orderBy(start, F.desc_nulls_last("length"), known.desc())
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
 
-    def _converts(self, given: Column) -> Column:
-        """Whether a login row converts, by the study rows of its slot that meet ``given``."""
-        slot, back = Window.partitionBy(*_SLOT), F.when(given & ~F.col("is_login"), F.col("back"))
-        last_study = F.max(F.when(back == 0, F.col("last"))).over(slot)
-        next_study = F.min(F.when(back == 1, F.col("first"))).over(slot)
-        soon_enough = elapsed_micros("first", next_study) <= micros(self.window)
-        return ((last_study >= F.col("first")) | soon_enough).eqNullSafe(True)
+        def reached_by(end: Column) -> Column:
+            return (F.max(end).over(earlier) >= start).eqNullSafe(True)
+
+        study_end = start + F.col("length")
+        verdicts = {
+            "is_repeat": reached_by(F.when(is_login, start)),
+            "now": reached_by(study_end),
+            "before": known & reached_by(F.when(known, study_end)),
+        }
+        newly_converted = F.col("now") & ~F.col("before")
+        return (
+            timeline.withColumns(verdicts)
+            .where(is_login & ~F.col("is_repeat") & (~known | newly_converted))
+            .groupBy("user_id", "day")
+            .agg(F.count_if(~known).alias("logins"), F.count_if(newly_converted).alias("converted"))
+        )
 
     def _increments(self, arrived: DataFrame, remembered: DataFrame) -> DataFrame:
-        new = self._by_slot(arrived, known=False)
-        old = self._by_slot(remembered, known=True).join(new, _SLOT, "left_semi")
-        # Narrowed by the batch, whose size Spark knows, so that a small one shuffles few accounts.
-        accounts = self.accounts.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
-        known = F.col("known")
+        accounts = self.accounts
+        # A small batch shuffles only its own users. For a large one, picking them out would take a
+        # further shuffle of all that is remembered.
+        if arrived.count() <= MAX_BROADCAST_KEYS:
+            users = F.broadcast(arrived.select("user_id").distinct())
+            accounts = accounts.join(users, "user_id", "left_semi")
+            remembered = remembered.join(users, "user_id", "left_semi")
+        new, old = self._by_day(arrived, known=False), self._by_day(remembered, known=True)
         return (
-            new.unionByName(old)
-            .withColumns({"now": self._converts(F.lit(True)), "before": self._converts(known)})
-            .where("is_login")
-            .groupBy(*_SLOT, "first", "now", "before")
-            .agg(F.bool_or(known).alias("known"))
-            .groupBy("user_id", utc_date("first").alias("login_date"))
-            .agg(
-                F.count_if(~known).alias("logins"),
-                F.count_if(F.col("now") & ~(known & F.col("before"))).alias("converted"),
-            )
-            .where(F.col("logins") + F.col("converted") > 0)
+            self._changes(new.unionByName(old))
             .join(accounts, "user_id")
-            .groupBy("school_id", "login_date")
+            .groupBy("school_id", F.date_from_unix_date("day").alias("login_date"))
             .agg(F.sum("logins").alias("logins"), F.sum("converted").alias("converted"))
         )
 

@@ -7,9 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from schoolpulse import schemas
 
-# A batch writes one file for each day that it touches. Spark weighs tasks by their bytes alone, and
-# by default would leave hundreds of small days to one task while the other cores idle.
-_BATCH_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_BATCH_SETTINGS = {
+    # A batch writes one file for each day that it touches. Spark weighs tasks by their bytes alone,
+    # and by default would leave hundreds of small days to one task while the other cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Later batches read the stored times again, and the INT96 default is larger and slower.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # What a batch caches is dropped when it ends, too soon for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def read_stream(

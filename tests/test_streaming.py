@@ -1,5 +1,6 @@
 """The streaming jobs against brute force, with late, repeated and interrupted batches."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -12,6 +13,7 @@ from schoolpulse import schemas, streaming
 from schoolpulse.queries.portfolio import CLOCK
 from schoolpulse.sources.tables import MAX_CHANGES
 from tests import awkward
+from tests.plans import shuffled_rows
 from tests.rows import DAY, HOUR, MINUTE, TICK, at, edit, frame, school, tuples, user, write_rows
 
 ROWS = awkward.tables()
@@ -245,6 +247,46 @@ def test_conversion_reaches_across_stored_days_in_either_order(spark, tmp_path,
     assert result == [(1, login.date(), 1, 1), (2, login.date(), 1, 1), (3, login.date(), 1, 0)]
 
 
+def apply_conversion(spark, job, batch, logins, lessons):
+    study = frame(spark, schemas.STUDY_RECORDS, lessons)
+    job.apply(job.prepare(frame(spark, schemas.LOGIN_RECORDS, logins), study), batch)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_conversion_shuffles_new_and_remembered_study_once(spark, tmp_path):
+    job = streaming.LoginConversionStream(frame(spark, schemas.APP_USERS, [user(7, 1)]), tmp_path)
+    noon, shuffled = at("2026-01-01 12:00"), []
+    lessons = [(key, 60, noon + hour * HOUR) for key in range(20) for hour in range(10)]
+    apply_conversion(spark, job, 0, [], lessons)
+
+    def assess(table, increments, combine, batch):
+        assert increments.collect() == [(1, noon.date(), 1, 1)]
+        shuffled.extend(shuffled_rows(increments))
+
+    with patch("schoolpulse.streaming.conversion.accumulate", assess):
+        apply_conversion(spark, job, 1, [(7, noon)], lessons)
+    assert max(shuffled) == 2 * len(lessons) + 1
+
+
+@pytest.mark.parametrize("window", [30 * MINUTE, 31 * HOUR])
+def test_conversion_of_large_batches_with_repeats_and_ties(spark, tmp_path, window):
+    chance, midnight, keys = random.Random(4), at("2026-01-01"), range(1, 30)
+    times = [midnight + step * window / 2 + tick * TICK for step in range(-5, 5) for tick in (0, 1)]
+    users = frame(spark, schemas.APP_USERS, [user(key, key) for key in keys])
+    job = streaming.LoginConversionStream(users, tmp_path, window)
+    logins = [(chance.choice(keys), chance.choice(times)) for _ in range(600)]
+    lessons = [(chance.choice(keys), 60, chance.choice(times)) for _ in range(90)]
+    with patch("schoolpulse.streaming.conversion.MAX_BROADCAST_KEYS", 0):
+        for batch in range(3):
+            apply_conversion(spark, job, batch, logins[batch::3], lessons[batch::3])
+
+    days = defaultdict(list)
+    for key, time in set(logins):
+        starts = (start for student, _, start in lessons if student == key)
+        days[key, time.date()].append(any(time <= start <= time + window for start in starts))
+    assert tuples(job.result()) == sorted((*day, len(own), sum(own)) for day, own in days.items())
+
+
 def test_renewal_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, deliver):
     schools = [
         school(1, expired_date=CLOCK + 10 * DAY),
