@@ -1,5 +1,6 @@
 """Matching the login stream with the study stream: how many logins lead to study."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,16 @@ from schoolpulse.sources.tables import MAX_CHANGES, DatedTable, PartitionedTable
 from schoolpulse.streaming.job import StreamJob
 
 
+def _crowded_days(spans_per_day: Mapping[date, int]) -> list[date]:
+    """The days that are left once the quietest have filled a broadcast with their spans."""
+    crowded, spans = [], 0
+    for day in sorted(spans_per_day, key=lambda day: (spans_per_day[day], day)):
+        spans += spans_per_day[day]
+        if spans > MAX_BROADCAST_KEYS:
+            crowded.append(day)
+    return crowded
+
+
 class LoginConversionStream(StreamJob):
     """Counts, per school and UTC day, the logins and those followed by study within ``window``.
 
@@ -51,20 +62,34 @@ class LoginConversionStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(self._spans_of(rows)) as arrived:
-            days = self._days_near(arrived)
+            near = self._days_near(arrived)
+            # The calendar bounds the number of days.
+            days = dict(near.groupBy("day").count().collect())
             self.spans.compact(days, MAX_CHANGES)
-            increments = self._increments(arrived, self.spans.read(days))
+            crowded = _crowded_days(days)
+            remembered = self._affected(self.spans.read(days), near, crowded)
+            increments = self._increments(arrived, remembered, is_small=not crowded)
             # The days go first: their increments hold only while the spans lack this batch.
             accumulate(self.days, increments, {"logins": add, "converted": add}, batch)
             self.spans.append(arrived, batch)
 
-    def _days_near(self, spans: DataFrame) -> list[date]:
-        """The days that hold a span's slot or one next to it. The calendar bounds their number."""
+    def _days_near(self, spans: DataFrame) -> DataFrame:
+        """Each span's ``user_id`` with each ``day`` that holds its slot or one next to it."""
         first, reach = F.unix_micros("first"), micros(2 * self.window)
-        ends = (utc_date(F.timestamp_micros(first + shift)) for shift in (-reach, reach))
-        near = spans.select(*ends).toDF("earliest", "latest").distinct()
-        days = near.select(F.explode(F.sequence("earliest", "latest")).alias("day"))
-        return days.agg(F.collect_set("day")).first()[0]
+        ends = (time_slot(F.timestamp_micros(first + shift), DAY) for shift in (-reach, reach))
+        near = spans.select("user_id", F.explode(F.sequence(*ends)).alias("day"))
+        return near.withColumn("day", F.date_from_unix_date("day"))
+
+    def _affected(self, remembered: DataFrame, near: DataFrame, crowded: list[date]) -> DataFrame:
+        """The spans of the users and days in ``near``, and all those of the ``crowded`` days.
+
+        Late records reach many past days but few users on each. Picking out the users of a crowded
+        day would take a further shuffle, and a span that is passed on needlessly changes nothing.
+        """
+        day = utc_date("first")
+        wanted = near.where(~F.col("day").isin(crowded)).select(F.xxhash64("user_id", "day"))
+        is_wanted = F.xxhash64("user_id", day).isin(F.broadcast(wanted))
+        return remembered.where(day.isin(crowded) | is_wanted)
 
     def _spans_of(self, records: DataFrame) -> DataFrame:
         """One row per distinct login, and one per user and slot with study."""
@@ -119,14 +144,12 @@ class LoginConversionStream(StreamJob):
             .agg(F.count_if(~known).alias("logins"), F.count_if(newly_converted).alias("converted"))
         )
 
-    def _increments(self, arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+    def _increments(self, arrived: DataFrame, remembered: DataFrame, is_small: bool) -> DataFrame:
         accounts = self.accounts
-        # A small batch shuffles only its own users. For a large one, picking them out would take a
-        # further shuffle of all that is remembered.
-        if arrived.count() <= MAX_BROADCAST_KEYS:
+        # A small batch shuffles only its own users' accounts.
+        if is_small:
             users = F.broadcast(arrived.select("user_id").distinct())
             accounts = accounts.join(users, "user_id", "left_semi")
-            remembered = remembered.join(users, "user_id", "left_semi")
         new, old = self._by_day(arrived, known=False), self._by_day(remembered, known=True)
         return (
             self._changes(new.unionByName(old))

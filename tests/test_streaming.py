@@ -287,6 +287,41 @@ def test_conversion_of_large_batches_with_repeats_and_ties(spark, tmp_path, wind
     assert tuples(job.result()) == sorted((*day, len(own), sum(own)) for day, own in days.items())
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_late_records_in_a_large_batch_reassess_only_their_own_users_days(spark, tmp_path):
+    job = streaming.LoginConversionStream(frame(spark, schemas.APP_USERS, [user(7, 1)]), tmp_path)
+    noon, shuffled = at("2026-01-01 12:00"), []
+    history = [(key, noon + days * DAY) for key in range(100) for days in (0, 1)]
+    apply_conversion(spark, job, 0, history, [])
+    late = [(7, 60, noon), (8, 60, noon + DAY)]
+    timely = [(key, 60, noon + 5 * DAY) for key in range(20)]
+
+    def assess(table, increments, combine, batch):
+        assert increments.collect() == [(1, noon.date(), 0, 1)]
+        shuffled.extend(shuffled_rows(increments))
+
+    with patch.multiple(streaming.conversion, accumulate=assess, MAX_BROADCAST_KEYS=10):
+        apply_conversion(spark, job, 1, [], late + timely)
+    assert max(shuffled) == len(timely) + 2 * len(late)
+
+
+def test_conversion_between_quiet_and_crowded_days_with_nulls_and_repeats(spark, tmp_path, deliver):
+    accounts = [user(1, 1), user(2, 2), user(2, 2), user(3, None), user(None, 4)]
+    users, midnight = frame(spark, schemas.APP_USERS, accounts), at("2026-01-01")
+    job = streaming.LoginConversionStream(users, f"{tmp_path}/job")
+    before, after = midnight - MINUTE, midnight + MINUTE
+    logins = [(key, time) for key in (1, 2, 3, None) for time in (before, after, after, None)]
+    lessons = [(key, None, time) for key in (1, 2, None) for time in (midnight, midnight, None)]
+    crowd = [(key, midnight + 12 * HOUR) for key in range(10, 40)]
+    with patch("schoolpulse.streaming.conversion.MAX_BROADCAST_KEYS", 20):
+        assert deliver(job, login_records=[], study_records=[]) == []
+        deliver(job, login_records=logins, study_records=[(1, 60, after)])
+        result = deliver(job, login_records=logins + crowd, study_records=lessons)
+        assert deliver(job, login_records=[], study_records=[]) == result
+    eve, day = before.date(), after.date()
+    assert result == [(1, eve, 1, 1), (1, day, 1, 1), (2, eve, 2, 2), (2, day, 2, 0)]
+
+
 def test_renewal_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, deliver):
     schools = [
         school(1, expired_date=CLOCK + 10 * DAY),
