net_study_time: resolve overlaps and peaks in one shuffle of bounded tasks

Symptom: Tasks kept a hash table entry for nearly every record, and later for both of its ends, so they spilled as partitions grew.
Evidence: On 5 million records, five shuffles carried 4.8 to 8.8 million rows each, the final aggregates between them merged about 1% at most, and the largest task held 152 MB.
Fix: Records get their school first and are shuffled once by school and hour, into as many tasks as their number needs. Both windows run there. Copies are merged beforehand only for very heavy accounts.
Effect: at 1 GB of input CPU 1509 -> 874 s, shuffle 6.30 -> 2.28 GB, spill 0.18 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 977 -> 1007 MB; at 6 GB of input CPU 7397 -> 3539 s, shuffle 39.59 -> 14.61 GB, spill 1.00 -> 0.00 GB, read 6.41 -> 6.41 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 944 -> 1040 MB; with hot keys, at 1 GB of input CPU 1077 -> 875 s, shuffle 5.49 -> 2.38 GB, spill 0.19 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 977 -> 1007 MB.

@@ -1,7 +1,7 @@
 """How much recorded study time is real, and how many users study at once.
 
 A record covers its duration up to its time. Records are cut at the hours, so that overlaps are
-resolved within one user's hour and counted within one school's, however busy either is overall.
+resolved and users are counted within one school's hour, however busy the school is overall.
 """
 
 from datetime import datetime, timedelta
@@ -13,7 +13,10 @@ from schoolpulse.functions.arithmetic import floor_div, total
 from schoolpulse.functions.timestamps import DAY, instant, micros
 from schoolpulse.operators.rollups import eligible_users
 from schoolpulse.operators.skew import lookup_join
-from schoolpulse.session import materialize
+from schoolpulse.session import materialize, tasks_for
+
+# A task holds about 250 bytes for each stretch while it sorts them and their ends.
+STRETCHES_PER_TASK = 250_000
 
 _SECOND, _HOUR = micros(timedelta(seconds=1)), micros(timedelta(hours=1))
 
@@ -42,12 +45,15 @@ def net_study_time(
             F.count("*").alias("count"),
         )
         .join(eligible_users(users), "user_id")
+        # An account that is listed twice counts twice in every figure, as it does in the sums.
+        .withColumn("student", F.monotonically_increasing_id())
     )
     sums = students.groupBy("school_id").agg(
         *(F.sum(name).alias(name) for name in ("recorded_seconds", "plausible_seconds"))
     )
-    homes = students.select("user_id", "school_id")
-    covered = lookup_join(_covered(study.where(plausible)), homes, ["user_id"], key_counts=students)
+    stretches = _cut_at_hours(_records_of(students, study.where(plausible)))
+    # This one shuffle serves both a student's overlaps and the school's head count.
+    covered = _covered(stretches.repartition(_tasks(students), "school_id", "hour"))
     return (
         sums.join(schools, "school_id", "left_semi")
         .join(_sweep(covered), "school_id", "left")
@@ -55,31 +61,56 @@ def net_study_time(
     )
 
 
-def _covered(records: DataFrame) -> DataFrame:
-    """Stretches that cover a user's time once, in microseconds from the start of their ``hour``."""
+def _tasks(students: DataFrame) -> int:
+    """A record makes one stretch, and on average one more for each hour that it lasts."""
+    hours = total("plausible_seconds") / (_HOUR // _SECOND)
+    stretches = students.agg(total("count") + F.ceil(hours)).first()[0]
+    return tasks_for(students.sparkSession, stretches, STRETCHES_PER_TASK)
+
+
+def _records_of(students: DataFrame, study: DataFrame) -> DataFrame:
+    """The students' records with their ``school_id`` and ``student``."""
+    homes = students.select("user_id", "school_id", "student", "count")
+    timed = study.select("user_id", "duration", "created_at")
+    records = lookup_join(timed, homes, ["user_id"], key_counts=students)
+    # Hours cannot spread the copies of one record. Merging them takes memory for every distinct
+    # record, so it is done only for accounts that could flood a task.
+    is_heavy = F.col("count") > STRETCHES_PER_TASK
+    light, heavy = (records.where(side).drop("user_id", "count") for side in (~is_heavy, is_heavy))
+    return light.unionByName(heavy.distinct())
+
+
+def _cut_at_hours(records: DataFrame) -> DataFrame:
+    """A stretch for each ``hour`` that a record reaches, in microseconds from that hour's start."""
     end, hour = F.unix_micros("created_at"), F.col("hour")
     start = end - F.col("duration") * _SECOND
     hours = F.sequence(floor_div(start, _HOUR), floor_div(end - 1, _HOUR))
-    in_hour = Window.partitionBy("user_id", hour).orderBy("start")
-    reached = F.max("end").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        records.withColumn("hour", F.explode_outer(hours))
-        .groupBy("user_id", hour, F.greatest(start - hour * _HOUR, F.lit(0)).alias("start"))
-        .agg(F.max(F.least(end - hour * _HOUR, F.lit(_HOUR))).alias("end"))
-        .withColumn("start", F.greatest("start", reached))
-        .where(F.col("start") < F.col("end"))
+    return records.withColumn("hour", F.explode_outer(hours)).select(
+        "school_id",
+        hour,
+        "student",
+        F.greatest(start - hour * _HOUR, F.lit(0)).alias("start"),
+        F.least(end - hour * _HOUR, F.lit(_HOUR)).alias("end"),
     )
 
 
+def _covered(stretches: DataFrame) -> DataFrame:
+    """The stretches, shortened so that they cover a student's time once."""
+    in_hour = Window.partitionBy("school_id", "hour", "student").orderBy("start")
+    reached = F.max("end").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
+    shortened = stretches.withColumn("start", F.greatest("start", reached))
+    return shortened.where(F.col("start") < F.col("end"))
+
+
 def _sweep(covered: DataFrame) -> DataFrame:
     at, change, hour = F.col("at"), F.col("change"), F.col("hour")
+    # The frame takes in all changes at one instant, so touching stretches are not simultaneous.
     present = F.sum(change).over(Window.partitionBy("school_id", hour).orderBy(at))
     peak = F.max(F.struct("present", (-(hour * _HOUR + at)).alias("earliness")))
     covered_micros = F.sum((-change * at).cast("decimal(28, 0)"))
     return (
         covered.select("school_id", hour, F.posexplode(F.array("start", "end")).alias("ends", "at"))
-        .groupBy("school_id", hour, at)
-        .agg(F.sum(1 - 2 * F.col("ends")).alias("change"))
+        .withColumn("change", 1 - 2 * F.col("ends"))
         .withColumn("present", present)
         .groupBy("school_id")
         .agg(
