@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from schoolpulse import schemas
@@ -10,20 +10,33 @@ from schoolpulse.functions.arithmetic import total
 from schoolpulse.functions.timestamps import DAY, elapsed_micros, instant, micros, utc_date
 from schoolpulse.operators.ordering import stacked
 from schoolpulse.operators.rollups import eligible_users
-from schoolpulse.operators.skew import lookup_join
-from schoolpulse.plans.totals import accumulate, add
-from schoolpulse.session import cached, concurrently
+from schoolpulse.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, lookup_join
+from schoolpulse.plans.totals import MAX_BROADCAST_KEYS, accumulate, add
+from schoolpulse.session import cached, concurrently, literal_rows
 from schoolpulse.sources.tables import MAX_CHANGES, DatedTable, PartitionedTable
 from schoolpulse.streaming.job import StreamJob
 
 _RECORD = schemas.EXTRACTED_SOURCES["study_records"]
 _REJECTED = schemas.record(**schemas.columns_of(_RECORD), verdict=schemas.STRING)
+_HOT_USERS = schemas.record(count=schemas.LONG, user_id=schemas.LONG)
 
 
 def _period(pattern: str) -> Column:
     return F.coalesce(F.date_format(utc_date("created_at"), pattern), F.lit("undated"))
 
 
+def _keyed(records: DataFrame) -> DataFrame:
+    """Inside a struct, nulls equal each other. The hash in front makes it quick to sort by."""
+    key = {"hash": F.xxhash64(*_RECORD.names), "record": F.struct(*_RECORD.names)}
+    return records.withColumns(key).select(*key)
+
+
+def _narrowed(table: DataFrame, few: DataFrame, *columns: str) -> DataFrame:
+    """The rows of ``table`` whose ``columns`` hash as in a row of ``few``, which is broadcast."""
+    key = F.xxhash64(*columns)
+    return table.join(F.broadcast(few.select(key.alias("_key"))), key == F.col("_key"), "left_semi")
+
+
 class StudyIngestStream(StreamJob):
     """Appends each distinct study record once: valid ones to the lake, the rest to a quarantine.
 
@@ -41,43 +54,64 @@ class StudyIngestStream(StreamJob):
         self.accepted = PartitionedTable(self.spark, f"{folder}/accepted", _RECORD, by_day)
         self.quarantine = PartitionedTable(self.spark, f"{folder}/quarantine", _REJECTED, by_month)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Spark cannot prune a batch's columns afterwards, so each pass would decode them all.
+        return stream.select(*_RECORD.names)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         valid = F.col("verdict") == "ok"
-        with cached(self._with_verdict(self._unseen(rows), rows)) as fresh:
+        with cached(self._fresh(rows)) as fresh:
             concurrently(
                 self.spark,
                 lambda: self.accepted.append(fresh.where(valid), batch),
                 lambda: self.quarantine.append(fresh.where(~valid), batch),
             )
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The partitions that a batch touches, compacted first if they lie in many writes."""
-        tables = (self.accepted, self.quarantine)
-        days = rows.groupBy(utc_date("created_at")).agg(F.min("created_at").alias("created_at"))
-        touched = days.agg(*(F.collect_set(table.partition) for table in tables)).first()
-        for table, partitions in zip(tables, touched):
-            table.compact(partitions, MAX_CHANGES)
-        return stacked(*(table.read(partitions) for table, partitions in zip(tables, touched)))
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        stored = self._stored_beside(rows)
-        # Inside a struct, nulls equal each other. The hash in front makes it quick to sort by.
-        key = {"hash": F.xxhash64(*_RECORD.names), "record": F.struct(*_RECORD.names)}
-        arrived = rows.withColumns(key).select(*key).distinct()
-        # Narrowing the lake to the resent records first lets a small batch be broadcast to it.
-        resent = stored.withColumns(key).join(arrived, list(key), "left_semi")
-        return arrived.join(resent, list(key), "left_anti").select("record.*")
-
-    def _with_verdict(self, records: DataFrame, rows: DataFrame) -> DataFrame:
+    def _fresh(self, rows: DataFrame) -> DataFrame:
+        """The batch's distinct records that neither table holds, with their verdict."""
+        size, days, months, hot_users = self._tally(rows)
+        arrived = _keyed(rows).distinct()
+        stored, accounts = self._stored_in(days, months), self.accounts
+        # A small batch shuffles only the records that it resends and its own users' accounts. For
+        # a large one, picking them out would cost as much as the joins that follow.
+        if size <= MAX_BROADCAST_KEYS:
+            records = arrived.select("record.*")
+            stored = _narrowed(stored, records, *_RECORD.names)
+            accounts = _narrowed(accounts, records, "user_id")
+        unseen = arrived.join(_keyed(stored), arrived.columns, "left_anti").select("record.*")
+        return self._with_verdict(unseen, accounts, literal_rows(self.spark, hot_users, _HOT_USERS))
+
+    def _tally(self, rows: DataFrame) -> Row:
+        """In one pass: a batch's size, its partitions in either table, and its hot users."""
+        dated = rows.withColumn("day", utc_date("created_at"))
+        groups = dated.groupingSets([["user_id"], ["day"]], "user_id", "day").agg(
+            (F.grouping("user_id") == 1).alias("is_day"),
+            F.count("*").alias("count"),
+            F.min("created_at").alias("created_at"),
+        )
+        is_day, count = F.col("is_day"), F.col("count")
+        hot_user = F.when(~is_day & (count > ROWS_PER_SALT), F.struct(*_HOT_USERS.names))
+        return groups.agg(
+            total(F.when(is_day, count)),
+            F.collect_set(F.when(is_day, self.accepted.partition)),
+            F.collect_set(F.when(is_day, self.quarantine.partition)),
+            F.slice(F.sort_array(F.collect_list(hot_user), asc=False), 1, MAX_HOT_KEYS),
+        ).first()
+
+    def _stored_in(self, days: list[str], months: list[str]) -> DataFrame:
+        """Days of the lake and months of the quarantine, compacted first if in many writes."""
+        self.accepted.compact(days, MAX_CHANGES)
+        self.quarantine.compact(months, MAX_CHANGES)
+        return stacked(self.accepted.read(days), self.quarantine.read(months))
+
+    def _with_verdict(self, records: DataFrame, accounts: DataFrame, hot: DataFrame) -> DataFrame:
         verdict = (
             F.when(F.isnull("known"), "unknown_user")
             .when(F.isnull("created_at") | (F.col("created_at") > self.clock), "bad_time")
             .when(F.zeroifnull("duration") <= 0, "bad_duration")
             .otherwise("ok")
         )
-        per_user = rows.groupBy("user_id").count()
-        accounts = self.accounts.join(per_user, "user_id", "left_semi")
-        matched = lookup_join(records, accounts, ["user_id"], "left", key_counts=per_user)
+        matched = lookup_join(records, accounts, ["user_id"], "left", key_counts=hot)
         return matched.select(*_RECORD.names, verdict.alias("verdict"))
 
     def result(self) -> DataFrame:

@@ -99,6 +99,49 @@ def test_study_ingest(users, tmp_path, deliver):
     assert Counter(result) == Counter({(*record[:3], verdict(*record[:3])) for record in STUDY})
 
 
+def test_study_ingest_reads_a_batch_no_more_than_twice(spark, users, tmp_path):
+    write_rows(tmp_path / "study_records/1.parquet", "study_records", STUDY)
+    job = streaming.StudyIngestStream(users, f"{tmp_path}/job", CLOCK)
+    query = job.start(streaming.read_stream(spark, f"{tmp_path}/study_records", "study_records"))
+    query.awaitTermination()
+    # Spark counts a batch's rows anew on each pass over them.
+    assert len(STUDY) <= query.recentProgress[0].numInputRows <= 2 * len(STUDY)
+
+
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_study_ingest_with_nulls_repeats_and_changed_accounts(spark, tmp_path, small_batch):
+    def ingest(batch, keys, records):
+        users = frame(spark, schemas.APP_USERS, [user(key, 1) for key in keys])
+        job = streaming.StudyIngestStream(users, tmp_path, CLOCK)
+        with patch("schoolpulse.streaming.study.MAX_BROADCAST_KEYS", small_batch):
+            job.apply(frame(spark, schemas.STUDY_RECORDS, [row[:3] for row in records]), batch)
+        return job
+
+    first = [
+        (1, 60, CLOCK, "ok"),
+        (1, None, CLOCK, "bad_duration"),
+        (1, 60, None, "bad_time"),
+        (2, 60, CLOCK, "unknown_user"),
+        (None, None, None, "unknown_user"),
+    ]
+    later = [(1, 0, CLOCK, "unknown_user"), (None, 60, CLOCK, "unknown_user")]
+    listed_twice = [(2, 61, CLOCK, "ok")]
+    ingest(0, [1, None], first * 2)
+    ingest(1, [1], [])
+    job = ingest(2, [2, 2], first + later + listed_twice)
+    assert Counter(tuples(job.result())) == Counter(first + later + listed_twice * 2)
+
+
+def test_study_ingest_finds_hot_users_the_missing_one_included(spark, users, tmp_path):
+    job = streaming.StudyIngestStream(users, tmp_path, CLOCK)
+    records = [(7, 60, CLOCK)] * 4 + [(None, 60, None)] * 3 + [(8, 60, CLOCK - DAY)]
+    with patch("schoolpulse.streaming.study.ROWS_PER_SALT", 2):
+        size, days, months, hot_users = job._tally(frame(spark, schemas.STUDY_RECORDS, records))
+    assert (size, hot_users) == (len(records), [(4, 7), (3, None)])
+    assert sorted(days) == ["2026-02-28", "2026-03-01", "undated"]
+    assert sorted(months) == ["2026-02", "2026-03", "undated"]
+
+
 def test_daily_study(users, tmp_path, deliver):
     job = streaming.DailyStudyStream(users, f"{tmp_path}/job")
     assert deliver(job, study_records=[]) == []
